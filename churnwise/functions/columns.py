@@ -69,3 +69,28 @@ def decimal(col: Column, precision: int, scale: int) -> Column:
 def score_text(col: Column) -> Column:
     """A decimal(5,2) score printed with two decimals, e.g. ``75.50``."""
     return decimal(col, 5, 2).cast(T.StringType())
+
+
+def cents_total(col: str | Column) -> Column:
+    """Aggregate: exact sum of a scale-2 decimal as whole cents (bigint)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum((c * F.lit(100)).cast(T.LongType()))
+
+
+def mean_half_up(cents: Column, n: Column, precision: int = 9) -> Column:
+    """Exact mean of cent amounts, rounded half away from zero to 2 decimals.
+
+    Works on the (cents total, count) pair in integer arithmetic, so the
+    rounding is exact for any group size; a plain ``avg`` over decimals rounds
+    twice once groups hold millions of rows.  Null when ``n`` is 0.
+    """
+    magnitude = floor_div(F.abs(cents) * 2 + n, n * 2)
+    rounded = F.signum(cents).cast(T.LongType()) * magnitude
+    return F.when(n > 0, (rounded.cast(T.DecimalType(20, 0)) / F.lit(100))
+                  .cast(T.DecimalType(precision, 2)))
+
+
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact integer division of non-negative bigints (no detour through double)."""
+    exact = (a - F.pmod(a, b)).cast(T.DecimalType(38, 0)) / b.cast(T.DecimalType(38, 0))
+    return exact.cast(T.LongType())
