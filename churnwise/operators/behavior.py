@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF, as_timestamp, cents_total, is_value, mean_half_up
-from churnwise.operators.features import primary_links
+from churnwise.operators.features import per_primary_link
 from churnwise.sources.tables import BankTables
 
 WINDOW_DAYS = 30
@@ -36,13 +36,13 @@ def derive_behavior(tables: BankTables, as_of: dt.datetime = AS_OF,
     def in_window(col: str):
         return (F.col(col) >= start) & (F.col(col) < end)
 
-    links = primary_links(tables)
     txns = (tables.txns.where(is_value("status", "success") & in_window("txn_date"))
             .groupBy("account_id").agg(F.countDistinct("txn_id").alias("_n")))
-    txn_count = (links.join(txns, "account_id").groupBy("customer_id")
+    txn_count = (per_primary_link(tables, txns).groupBy("customer_id")
                  .agg(F.sum("_n").alias("txn_count_30d")))
-    balances = (links.join(tables.accounts.where(is_value("status", "active"))
-                           .select("account_id", "balance"), "account_id")
+    active = (tables.accounts.where(is_value("status", "active"))
+              .select("account_id", "balance"))
+    balances = (per_primary_link(tables, active)
                 .groupBy("customer_id")
                 .agg(cents_total("balance").alias("_cents"), F.count("balance").alias("_nb"))
                 .select("customer_id",

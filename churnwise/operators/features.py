@@ -49,21 +49,32 @@ def _restrict(df: DataFrame, ids: DataFrame | None) -> DataFrame:
 
 
 def primary_links(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
-    """Distinct (account_id, customer_id) pairs held in the primary role.
-
-    Re-delivered holder rows are exact copies, so a distinct on the pair makes
-    each link count once.
-    """
+    """(account_id, customer_id) rows held in the primary role (copies not yet removed)."""
     links = (tables.holders.where(is_value("role", "primary"))
-             .select("account_id", "customer_id").distinct())
+             .select("account_id", "customer_id"))
     return _restrict(links, ids)
 
 
+def per_primary_link(tables: BankTables, per_account: DataFrame,
+                     ids: DataFrame | None = None) -> DataFrame:
+    """Attach per-account values to each distinct primary (account, customer) link.
+
+    ``per_account`` has one row per account_id.  The join shuffles both sides
+    on account_id; re-delivered holder copies are then collapsed by grouping on
+    (account_id, customer_id), which that partitioning already satisfies, so
+    removing the copies costs no extra shuffle.
+    """
+    values = [c for c in per_account.columns if c != "account_id"]
+    return (primary_links(tables, ids).join(per_account, "account_id")
+            .groupBy("account_id", "customer_id")
+            .agg(*[F.max(c).alias(c) for c in values]))
+
+
 def active_primary_balance(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
     """customer_id, balance_sum: sum of active primary account balances (null if none)."""
     active = (tables.accounts.where(is_value("status", "active"))
               .select("account_id", "balance"))
-    return (primary_links(tables, ids).join(active, "account_id")
+    return (per_primary_link(tables, active, ids)
             .groupBy("customer_id")
             .agg(F.sum("balance").alias("balance_sum")))
 
@@ -131,7 +142,7 @@ def model_features(tables: BankTables, ids: Ids = None, fan_out: bool = True) ->
 def primary_balance(tables: BankTables) -> DataFrame:
     """Total balance per customer over primary-role accounts, any account status."""
     accounts = tables.accounts.select("account_id", "balance")
-    return (primary_links(tables).join(accounts, "account_id")
+    return (per_primary_link(tables, accounts)
             .groupBy("customer_id")
             .agg(F.sum("balance").alias("total_balance")))
 
