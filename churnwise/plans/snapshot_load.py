@@ -12,6 +12,7 @@ version; a stopped load publishes nothing and a rerun gives the same result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,10 +41,8 @@ def _canonical(col: str, domain: tuple[str, ...]) -> Column:
 def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
     """Clean and publish every raw table; return the per-table load counts."""
     spark = store.spark
-    loaded: dict[str, DataFrame] = {}
-    quarantined: list[DataFrame] = []
-    counts: list[DataFrame] = []
-    for table in TABLE_NAMES:
+
+    def prepare(table: str) -> tuple[str, DataFrame, DataFrame, DataFrame]:
         raw = read_table(spark, raw_folder, table)
         columns = raw.columns
         grouped = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -57,11 +56,10 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
         cleaned = staged.where(ok)
         for col, domain in _domains(table):
             cleaned = cleaned.withColumn(col, _canonical(col, domain))
-        loaded[table] = cleaned.select(*columns)
-        quarantined.append(staged.where(~ok).select(
+        quarantine = staged.where(~ok).select(
             F.lit(table).alias("table_name"), F.col("_failing").alias("failing_columns"),
-            F.to_json(F.struct(*columns)).alias("row")))
-        counts.append(staged.agg(
+            F.to_json(F.struct(*columns)).alias("row"))
+        counts = staged.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
             F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
             .alias("duplicates_dropped"),
@@ -69,7 +67,15 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
         ).select(F.lit(table).alias("table_name"), "rows_read", "duplicates_dropped",
                  "rows_quarantined",
                  (F.col("rows_read") - F.col("duplicates_dropped") - F.col("rows_quarantined"))
-                 .alias("rows_loaded")))
+                 .alias("rows_loaded"))
+        return table, cleaned.select(*columns), quarantine, counts
+
+    # Tables are independent: stage them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        prepared = list(pool.map(prepare, TABLE_NAMES))
+    loaded = {table: frame for table, frame, _, _ in prepared}
+    quarantined = [q for _, _, q, _ in prepared]
+    counts = [c for _, _, _, c in prepared]
     frames = {name: df.select(*SCHEMAS[name].fieldNames()) for name, df in loaded.items()}
     frames["load_quarantine"] = reduce(DataFrame.unionByName, quarantined)
     frames["load_counts"] = reduce(DataFrame.unionByName, counts)

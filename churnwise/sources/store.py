@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ from churnwise.sources.tables import BankTables
 
 
 class SnapshotStore:
+    WRITERS = 8  # tables of one version written concurrently
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -154,13 +157,20 @@ class SnapshotStore:
         version = (base["version"] or 0) + 1
         tables = dict(base["tables"])
         run = uuid.uuid4().hex[:8]
-        for name, frame in frames.items():
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+            name, frame = item
             folder = f"{self.root}/data/{name}/v{version}-{run}"
             out = frame
             if sort_by and name in sort_by:
                 key = sort_by[name]
                 out = frame.repartitionByRange(key).sortWithinPartitions(key)
             out.write.mode("errorifexists").parquet(folder)
-            tables[name] = folder
+            return name, folder
+
+        # Independent tables are written as concurrent Spark jobs, so a
+        # multi-table version fills the cluster instead of queueing job by job.
+        with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
+            tables.update(dict(pool.map(write, frames.items())))
         self._publish(version, tables, list(marks or []))
         return version
