@@ -41,10 +41,14 @@ def risk_band(score: str | Column, missing: str | None = "Low") -> Column:
 
 
 def as_timestamp(value: dt.datetime | Column) -> Column:
-    """A timestamp literal for a run instant (or the column unchanged)."""
+    """A timestamp literal for a run instant (or the column unchanged).
+
+    Built from text, so it is read in the session time zone (UTC for every
+    job) whatever the time zone of the Python process.
+    """
     if isinstance(value, Column):
         return value
-    return F.lit(value).cast(T.TimestampType())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampType())
 
 
 def as_date(value: dt.datetime | dt.date) -> Column:

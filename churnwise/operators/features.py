@@ -49,25 +49,21 @@ def _restrict(df: DataFrame, ids: DataFrame | None) -> DataFrame:
 
 
 def primary_links(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
-    """(account_id, customer_id) rows held in the primary role (copies not yet removed)."""
+    """Distinct (account_id, customer_id) pairs held in the primary role.
+
+    Re-delivered holder rows are exact copies; the distinct collapses them in
+    the map tasks (partial aggregation) before any shuffle, so even a group of
+    copies holding a large share of the table never lands in one task.
+    """
     links = (tables.holders.where(is_value("role", "primary"))
-             .select("account_id", "customer_id"))
+             .select("account_id", "customer_id").distinct())
     return _restrict(links, ids)
 
 
 def per_primary_link(tables: BankTables, per_account: DataFrame,
                      ids: DataFrame | None = None) -> DataFrame:
-    """Attach per-account values to each distinct primary (account, customer) link.
-
-    ``per_account`` has one row per account_id.  The join shuffles both sides
-    on account_id; re-delivered holder copies are then collapsed by grouping on
-    (account_id, customer_id), which that partitioning already satisfies, so
-    removing the copies costs no extra shuffle.
-    """
-    values = [c for c in per_account.columns if c != "account_id"]
-    return (primary_links(tables, ids).join(per_account, "account_id")
-            .groupBy("account_id", "customer_id")
-            .agg(*[F.max(c).alias(c) for c in values]))
+    """Attach per-account values (one row per account_id) to each primary link."""
+    return primary_links(tables, ids).join(per_account, "account_id")
 
 
 def active_primary_balance(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:

@@ -113,11 +113,15 @@ def fk_orphans(tables: BankTables) -> DataFrame:
     """Per foreign key: child rows whose non-null value finds no parent row."""
     reports = []
     for child, child_col, parent, parent_col in FOREIGN_KEYS:
-        values = tables.table(child).select(F.col(child_col).alias("_k")).where(
-            F.col("_k").isNotNull())
+        # Child rows are counted per distinct value first (map-side partial
+        # aggregation), so a hot value costs one row in the anti join.
+        values = (tables.table(child).select(F.col(child_col).alias("_k"))
+                  .where(F.col("_k").isNotNull())
+                  .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
         parents = tables.table(parent).select(F.col(parent_col).alias("_k")).distinct()
         orphans = values.join(parents, "_k", "left_anti")
-        reports.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        reports.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType())
+                                   .alias("orphan_rows")).select(
             F.lit(f"{child}.{child_col}").alias("child"),
             F.lit(f"{parent}.{parent_col}").alias("parent"), "orphan_rows"))
     return reduce(DataFrame.unionByName, reports)

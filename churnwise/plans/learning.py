@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from churnwise.functions.columns import round_half_even
 from churnwise.operators.features import model_features
 from churnwise.operators.scoring import CHURN_THRESHOLD, encode_features
-from churnwise.session import shared_folder
+from churnwise.session import configure, shared_folder
 from churnwise.sources.tables import BankTables
 
 FEATURES = ("credit_score", "country_code", "gender_code", "age", "tenure", "balance",
@@ -101,7 +101,7 @@ _trained: dict[str, str] = {}
 
 def trained_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame, str]:
     """Train once per folder and process; the model is saved in the shared folder."""
-    tables = BankTables.from_folder(spark, folder)
+    tables = BankTables.from_folder(configure(spark), folder)
     rows = labelled_rows(tables)
     path = _trained.get(folder)
     if path is None:

@@ -7,30 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import quality
 from churnwise.operators.behavior import derive_behavior
 from churnwise.plans.scoring_runs import new_store
+from churnwise.session import configure
 from churnwise.sources.schemas import BEHAVIOR_SUMMARY
 from churnwise.sources.store import SnapshotStore
 from churnwise.sources.tables import BankTables
 
 
 def dq_customer_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_customers(BankTables.from_folder(spark, folder).customers)
+    return quality.check_customers(BankTables.from_folder(configure(spark), folder).customers)
 
 
 def dq_patch_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_customers(BankTables.from_folder(spark, folder).customers,
+    return quality.check_customers(BankTables.from_folder(configure(spark), folder).customers,
                                    partial=True)
 
 
 def dq_pk_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.pk_duplicates(BankTables.from_folder(spark, folder))
+    return quality.pk_duplicates(BankTables.from_folder(configure(spark), folder))
 
 
 def dq_enum_domains(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.enum_domains(BankTables.from_folder(spark, folder))
+    return quality.enum_domains(BankTables.from_folder(configure(spark), folder))
 
 
 def dq_fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.fk_orphans(BankTables.from_folder(spark, folder))
+    return quality.fk_orphans(BankTables.from_folder(configure(spark), folder))
 
 
 def publish_behavior(store: SnapshotStore) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import features, reporting, scoring, state
+from churnwise.session import configure
 from churnwise.sources.tables import BankTables
 
 
 def _tables(spark: SparkSession, folder: str) -> BankTables:
-    return BankTables.from_folder(spark, folder)
+    return BankTables.from_folder(configure(spark), folder)
 
 
 def _scores(tables: BankTables) -> DataFrame:

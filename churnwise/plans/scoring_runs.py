@@ -22,7 +22,7 @@ from churnwise.operators.features import Ids, id_frame, model_features
 from churnwise.operators.reporting import recent_login_ids
 from churnwise.operators.scoring import churn_scores, encode_features, run_summary
 from churnwise.operators.state import alert_actions, apply_alert_actions, merge_predictions
-from churnwise.session import shared_folder
+from churnwise.session import configure, shared_folder
 from churnwise.sources.schemas import SCHEMAS
 from churnwise.sources.store import SnapshotStore
 
@@ -37,6 +37,7 @@ class RunResult:
 
 def new_store(spark: SparkSession, raw_folder: str, label: str = "run") -> SnapshotStore:
     """A fresh snapshot store in the shared folder whose version 0 is ``raw_folder``."""
+    configure(spark)
     root = f"{shared_folder(spark)}/churnwise-stores/{label}-{uuid.uuid4().hex}"
     return SnapshotStore.create(spark, root, raw_folder)
 
