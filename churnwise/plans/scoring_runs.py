@@ -84,8 +84,8 @@ def hourly_run(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> RunResult:
     With no such customer nothing is scored or written (never a full run).
     """
     tables = store.tables()
-    recent = recent_login_ids(tables, as_of).join(
-        tables.customers.select("customer_id"), "customer_id", "left_semi")
+    recent = store.stage(recent_login_ids(tables, as_of).join(
+        tables.customers.select("customer_id"), "customer_id", "left_semi"), "recent")
     if recent.isEmpty():
         return RunResult(None, tables.predictions, tables.alerts, None)
     return score_and_publish(store, recent, as_of)

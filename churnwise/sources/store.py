@@ -14,8 +14,10 @@ version behind and simply runs again.  Unchanged tables are not copied: the
 new manifest points at their existing folders (version 0 points at the raw
 extract files).
 
-Markers recorded in a manifest (``marks``) let a streaming sink recognise a
-micro-batch it has already published and skip it on replay.
+Markers recorded in a manifest (``marks``, written ``label:batch_id``) let a
+streaming sink recognise a micro-batch it has already published and skip it
+on replay.  Every manifest carries the last published batch id per label
+forward, so the check reads one manifest however long the stream has run.
 """
 
 from __future__ import annotations
@@ -86,12 +88,14 @@ class SnapshotStore:
     def manifest(self, version: int | None = None) -> dict:
         version = self.latest() if version is None else version
         if version is None:
-            return {"version": None, "tables": {}, "marks": []}
+            return {"version": None, "tables": {}, "marks": [], "streams": {}}
         return json.loads(self._read_text(f"_commits/v{version}.json"))
 
     def has_mark(self, mark: str) -> bool:
-        """True when any published version carries ``mark``."""
-        return any(mark in self.manifest(v).get("marks", []) for v in self.versions())
+        """True when ``mark`` (``label:batch_id``) is already published."""
+        label, batch = mark.rsplit(":", 1)
+        done = self.manifest().get("streams", {}).get(label)
+        return done is not None and int(batch) <= int(done)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, base_folder: str | None = None
@@ -105,12 +109,13 @@ class SnapshotStore:
                     path = f"{base_folder.rstrip('/')}/{name}.parquet"
                     if store._fs.exists(store._path_cls(path)):
                         tables[name] = path
-            store._publish(0, tables, [])
+            store._publish(0, tables, [], {})
         return store
 
-    def _publish(self, version: int, tables: Mapping[str, str], marks: list[str]) -> None:
-        body = json.dumps({"version": version, "tables": dict(tables), "marks": marks},
-                          sort_keys=True)
+    def _publish(self, version: int, tables: Mapping[str, str], marks: list[str],
+                 streams: Mapping[str, int]) -> None:
+        body = json.dumps({"version": version, "tables": dict(tables), "marks": marks,
+                           "streams": dict(streams)}, sort_keys=True)
         staging = f"_staging/v{version}-{uuid.uuid4().hex}.json"
         self._write_text(staging, body)
         self._fs.mkdirs(self._path("_commits"))
@@ -172,5 +177,9 @@ class SnapshotStore:
         # multi-table version fills the cluster instead of queueing job by job.
         with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
             tables.update(dict(pool.map(write, frames.items())))
-        self._publish(version, tables, list(marks or []))
+        streams = dict(base.get("streams", {}))
+        for mark in marks or []:
+            label, batch = mark.rsplit(":", 1)
+            streams[label] = max(int(batch), int(streams.get(label, -1)))
+        self._publish(version, tables, list(marks or []), streams)
         return version
