@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import features, reporting, scoring, state
+from churnwise.operators import exposure, features, reporting, scoring, state
 from churnwise.session import configure
 from churnwise.sources.tables import BankTables
 
@@ -134,3 +134,12 @@ def alert_actions(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
     return state.alert_actions(tables.predictions, tables.alerts, tables.customers,
                                _scores(tables))
+
+
+# -- retention exposure --------------------------------------------------------------
+def branch_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.branch_risk(_tables(spark, folder))
+
+
+def dormant_high_value(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.dormant_high_value(_tables(spark, folder))

@@ -117,3 +117,31 @@ def test_daily_active_sketch_is_exact_for_small_days_and_close_for_large(spark):
     assert got[dt.date(2024, 1, 1)] == 57
     assert abs(got[dt.date(2024, 1, 2)] - 40000) <= 0.05 * 40000
     assert len(got) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exposure_reports_match_reference_sql(spark, data_root, folder):
+    from churnwise.operators import exposure as ex
+    path = f"{data_root}/{folder}"
+    t, con = BankTables.from_folder(spark, path), duck_connection(path)
+    assert assert_same(ex.branch_risk(t), con, ex.BRANCH_RISK_SQL) > 0
+    assert assert_same(ex.dormant_high_value(t), con, ex.DORMANT_HIGH_VALUE_SQL) > 0
+
+
+def test_dormant_high_value_by_hand(spark):
+    from churnwise.operators import exposure as ex
+    t = tables(
+        spark,
+        bank_customers=[customer(1), customer(2), customer(3)],
+        accounts=[(10, 1, "savings", D("150000.00"), "active", None),
+                  (20, 1, "savings", D("150000.00"), "active", None),
+                  (30, 2, "savings", D("150000.00"), "active", None)],
+        account_holders=[(10, 1, "primary"), (20, 2, "primary"), (30, 3, "primary")],
+        login_activity=[(1, 2, dt.datetime(2024, 1, 20))],
+        account_txns=[(1, 30, "debit", D("1.00"), dt.datetime(2023, 11, 1), "success", None)],
+    )
+    rows = {r["customer_id"]: r for r in ex.dormant_high_value(t).collect()}
+    assert sorted(rows) == [1, 3]
+    assert rows[3]["last_txn_at"] == dt.datetime(2023, 11, 1)
+    branches = {r["branch_id"]: r for r in ex.branch_risk(t).collect()}
+    assert branches[1]["accounts"] == 2 and branches[1]["customers"] == 2
