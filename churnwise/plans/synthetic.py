@@ -18,6 +18,7 @@ and 22:59, scores on the 0-100 scale.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,14 @@ from churnwise.sources.tables import BankTables
 
 SPAN_DAYS = 364  # activity falls in the year before the run instant
 
+# Population quotas of the customer generator: (value, share), shares add to 1.
+GENDER_QUOTAS = (("male", 0.55), ("female", 0.45))
+COUNTRY_QUOTAS = (("France", 0.50), ("Germany", 0.25), ("Spain", 0.25))
+PRODUCT_QUOTAS = ((1, 0.50), (2, 0.45), (3, 0.04), (4, 0.01))
+# Multipliers for the per-attribute permutations of customer positions.
+PERMUTATION_PRIMES = (7919, 104729, 1299709, 15485863, 179424673)
+NAME_SYLLABLES = ("ka", "lo", "mi", "ra", "sen", "to", "vi", "dan", "el", "ni", "or", "sa")
+
 
 def _u(cid: Column, salt: str, k: Column | int = 0) -> Column:
     """Uniform integer in [0, 1_000_000) from (customer, salt, row)."""
@@ -49,6 +58,12 @@ def _pick(u: Column, choices: list[tuple[str, float]]) -> Column:
     return expr.otherwise(F.lit(choices[-1][0]))
 
 
+def _cents(cid: Column, salt: str, low: int, high: int) -> Column:
+    """Uniform money amount in [low, high] cents, exact to the cent."""
+    cents = F.lit(low) + F.pmod(F.xxhash64(cid, F.lit(salt)), F.lit(high - low + 1))
+    return (cents.cast(T.DecimalType(20, 0)) / F.lit(100)).cast(T.DecimalType(12, 2))
+
+
 def _money(u: Column, low: float, high: float) -> Column:
     return (F.lit(low) + u.cast("double") / 1_000_000 * (high - low)).cast(T.DecimalType(12, 2))
 
@@ -61,6 +76,64 @@ def _instant(cid: Column, salt: str, k: Column | int, as_of: dt.datetime) -> Col
     return F.timestamp_seconds(base)
 
 
+def _permutation(n: int, salt: int) -> tuple[int, int]:
+    """(a, b) with gcd(a, n) = 1, so position -> (position * a + b) mod n is a bijection."""
+    for prime in PERMUTATION_PRIMES[salt:] + PERMUTATION_PRIMES[:salt]:
+        if math.gcd(prime, n) == 1:
+            return prime, (salt * 7 + 3) % max(n, 1)
+    return 1, 0
+
+
+def _quota(position: Column, n: int, quotas, salt: int) -> Column:
+    """Assign categories with exact counts: floor(n * cumulative share) cut points
+    over a bijective permutation of positions."""
+    a, b = _permutation(n, salt)
+    rank = F.pmod(position * F.lit(a) + F.lit(b), F.lit(n))
+    expr, share = None, 0.0
+    for value, weight in quotas[:-1]:
+        share += weight
+        cond = rank < F.lit(int(math.floor(n * share + 1e-9)))
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return expr.otherwise(F.lit(quotas[-1][0]))
+
+
+def generate_customers(spark: SparkSession, n: int, first_id: int = 1) -> DataFrame:
+    """A population of ``n`` customers with ids first_id .. first_id + n - 1.
+
+    Gender, country and product counts meet their quotas exactly (for
+    n = 10,000: 5,500 / 4,500 by gender, 5,000 / 2,500 / 2,500 by country,
+    5,000 / 4,500 / 400 / 100 by products) because each attribute ranks the
+    positions through its own bijective permutation and cuts the ranks at the
+    quota boundaries; no shuffle and no sort is involved.  Other fields come
+    from a per-id hash: age 18-92, salary 11.58-199,992.48, tenure 0-10,
+    credit score 350-850, created on 1 January of 2024 minus tenure.  Later
+    batches use a disjoint id range and are appended with ``unionByName``.
+    """
+    ids = spark.range(first_id, first_id + n).withColumnRenamed("id", "customer_id")
+    cid = F.col("customer_id")
+    position = cid - F.lit(first_id)
+    syllables = F.array(*[F.lit(x) for x in NAME_SYLLABLES])
+
+    def word(salt: str) -> Column:
+        parts = [F.element_at(syllables, (F.pmod(_u(cid, f"{salt}{i}"), F.lit(len(
+            NAME_SYLLABLES))) + 1).cast("int")) for i in range(3)]
+        return F.initcap(F.concat(*parts))
+
+    tenure = F.pmod(_u(cid, "tenure"), F.lit(11)).cast("int")
+    frame = ids.select(
+        cid,
+        F.concat(word("first"), F.lit(" "), word("last")).alias("name"),
+        (F.lit(18) + F.pmod(_u(cid, "age"), F.lit(75))).cast("int").alias("age"),
+        _quota(position, n, GENDER_QUOTAS, 0).alias("gender"),
+        _quota(position, n, COUNTRY_QUOTAS, 1).alias("country"),
+        _cents(cid, "salary", 1158, 19999248).alias("salary"),
+        tenure.alias("tenure"),
+        _quota(position, n, PRODUCT_QUOTAS, 2).cast("int").alias("prd_number"),
+        (F.lit(350) + F.pmod(_u(cid, "credit"), F.lit(501))).cast("int").alias("credit_score"),
+        F.make_date(F.lit(2024) - tenure, F.lit(1), F.lit(1)).alias("created_at"))
+    return frame.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["bank_customers"].fields])
+
+
 def generate(customers: DataFrame, as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
     """Synthetic related tables for the given customers (all twelve but customers)."""
     c = customers.select("customer_id").where(F.col("customer_id").isNotNull())

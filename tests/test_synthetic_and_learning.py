@@ -57,3 +57,23 @@ def test_model_training_scoring_and_held_out_evaluation(spark, sf01):
     assert scored.where("risk_score < 0 OR risk_score > 100").count() == 0
     assert scored.where("(churn_prob >= 0.6) <> (predicted_churn = 1)").count() <= \
         scored.where("abs(churn_prob - 0.6) < 0.0001").count()
+
+
+def test_customer_population_meets_quotas_exactly(spark):
+    from churnwise.plans.synthetic import generate_customers
+    first = generate_customers(spark, 10000)
+    counts = {c: dict(map(tuple, first.groupBy(c).count().collect()))
+              for c in ("gender", "country", "prd_number")}
+    assert counts["gender"] == {"male": 5500, "female": 4500}
+    assert counts["country"] == {"France": 5000, "Germany": 2500, "Spain": 2500}
+    assert counts["prd_number"] == {1: 5000, 2: 4500, 3: 400, 4: 100}
+    r = first.selectExpr("min(age)", "max(age)", "min(tenure)", "max(tenure)",
+                         "min(credit_score)", "max(credit_score)",
+                         "sum(CASE WHEN year(created_at) = 2024 - tenure THEN 0 ELSE 1 END)",
+                         "min(salary) >= 11.58 AND max(salary) <= 199992.48").first()
+    assert tuple(r)[:6] == (18, 92, 0, 10, 350, 850) and r[6] == 0 and r[7]
+    second = generate_customers(spark, 999, first_id=10001)
+    both = first.unionByName(second)
+    assert both.select("customer_id").distinct().count() == 10999
+    assert dict(map(tuple, second.groupBy("country").count().collect())) == \
+        {"France": 499, "Germany": 250, "Spain": 250}
