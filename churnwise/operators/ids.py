@@ -9,23 +9,25 @@ key, whatever the partition boundaries, so reruns assign the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def with_sequential_ids(df: DataFrame, order_col: str, start: int, id_col: str,
+def with_sequential_ids(df: DataFrame, order: str | list[Column], start: int, id_col: str,
                         partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = start + 1, start + 2, ... in ascending ``order_col`` order.
+    """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
 
-    ``order_col`` must be unique and non-null among the rows.
+    ``order`` is a column name (ascending) or a list of sort columns; it must
+    order the rows totally (no ties), which makes the ids deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .sortWithinPartitions(order_col)
+    sort_cols = [F.col(order)] if isinstance(order, str) else list(order)
+    ranged = (df.repartitionByRange(n, *sort_cols)
+              .sortWithinPartitions(*sort_cols)
               .withColumn("_mono", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mono"), _PART_SHIFT)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

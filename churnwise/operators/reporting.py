@@ -19,6 +19,7 @@ from churnwise.functions.columns import (AS_OF, HIGH_RISK, MEDIUM_RISK, as_times
                                         mean_half_up, risk_band)
 from churnwise.operators.features import (CUSTOMER_FACTS_CTE, LOAN_SUMMARY_SQL, customer_facts,
                                           loan_summary)
+from churnwise.operators.ids import with_sequential_ids
 from churnwise.sources.tables import BankTables
 
 LIST_COLUMNS = (
@@ -32,6 +33,9 @@ CARD_LOAN_COLUMNS = ("credit_limit", "card_outstanding", "card_type", "outstandi
 BANDS = ("High", "Medium", "Low")
 MAX_PAGE = 5000
 MAX_ALERT_PAGE = 100
+# Beyond this many rows before a page's end, every task of a top-k would keep
+# offset + limit rows; deeper pages rank all candidates by range partitioning.
+DEEP_PAGE = 100_000
 
 
 def check_page(limit: int, offset: int, max_limit: int = MAX_PAGE) -> None:
@@ -130,11 +134,21 @@ def _list_rows(facts: DataFrame) -> DataFrame:
 
 
 def customer_list(tables: BankTables, band: str | None = None, limit: int = 500,
-                  offset: int = 0) -> DataFrame:
-    """One page of customers ranked by stored score (desc), ties by id (asc)."""
+                  offset: int = 0, deep_page: int = DEEP_PAGE) -> DataFrame:
+    """One page of customers ranked by stored score (desc), ties by id (asc).
+
+    Shallow pages use a bounded top-k; pages ending past ``deep_page`` rank the
+    narrow (customer_id, score) candidates with a range-partitioned global rank
+    and keep ranks offset+1 .. offset+limit, so no task holds the whole prefix.
+    """
     check_page(limit, offset)
     order = (F.col("risk_score").desc(), F.col("customer_id").asc())
-    page = (_ranked_candidates(tables, band).orderBy(*order).offset(offset).limit(limit))
+    candidates = _ranked_candidates(tables, band)
+    if offset + limit <= deep_page:
+        page = candidates.orderBy(*order).offset(offset).limit(limit)
+    else:
+        ranked = with_sequential_ids(candidates, list(order), 0, "_rank")
+        page = ranked.where((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit))
     # The page holds at most ``limit`` (<= 5000) rows: a proven bound, so it is
     # broadcast into every branch of the fact build.
     page_ids = F.broadcast(page)
