@@ -40,17 +40,16 @@ def merge_predictions(predictions: DataFrame, scores: DataFrame,
                       as_of: dt.datetime = AS_OF) -> DataFrame:
     """New score table: scored customers get the new score and ``as_of``.
 
-    A full outer join on customer_id: every stored row survives unchanged
-    unless its customer was scored, and newly scored customers are added.
+    Written as (stored rows of customers not scored) UNION (scored rows): the
+    anti join lets AQE broadcast a small scored set (hourly or targeted runs)
+    and stream the stored table past it without shuffling it, which a full
+    outer join would always do; a full run degrades to one sort-merge join.
     """
-    new = new_score_rows(scores).withColumn("_scored", F.lit(True))
-    merged = predictions.join(new, "customer_id", "full_outer")
-    scored = F.coalesce(F.col("_scored"), F.lit(False))
-    return merged.select(
-        "customer_id",
-        F.when(scored, F.col("new_score")).otherwise(F.col("risk_score")).alias("risk_score"),
-        F.when(scored, as_timestamp(as_of)).otherwise(F.col("last_updated"))
-        .alias("last_updated"))
+    new = new_score_rows(scores).select(
+        "customer_id", F.col("new_score").alias("risk_score"),
+        as_timestamp(as_of).alias("last_updated"))
+    kept = predictions.join(new.select("customer_id"), "customer_id", "left_anti")
+    return kept.select("customer_id", "risk_score", "last_updated").unionByName(new)
 
 
 def _message_new(name: Column, cid: Column, country: Column, new: Column, band: Column) -> Column:
@@ -108,25 +107,22 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame,
     Everything else is copied unchanged.
     """
     raises = (actions.where(F.col("action").isin(*RAISES))
-              .select("customer_id", F.col("new_score").alias("_score"),
-                      F.col("risk_band").alias("_band"),
-                      F.col("alert_message").alias("_message"), F.lit(True).alias("_raised")))
-    clears = actions.where(F.col("action") == "clear").select("customer_id")
-    kept = alerts.join(clears, "customer_id", "left_anti")
-    merged = kept.join(raises, "customer_id", "full_outer")
-    raised = F.coalesce(F.col("_raised"), F.lit(False))
-    updated = merged.select(
-        "alert_id", "customer_id",
-        F.when(raised, F.col("_score")).otherwise(F.col("risk_score")).alias("risk_score"),
-        F.when(raised, F.col("_band")).otherwise(F.col("risk_band")).alias("risk_band"),
-        F.when(raised, F.col("_message")).otherwise(F.col("alert_message")).alias("alert_message"),
-        F.when(raised, F.lit(0)).otherwise(F.col("alert_sent")).alias("alert_sent"),
-        F.when(raised, as_timestamp(as_of)).otherwise(F.col("created_at")).alias("created_at"),
-        "actioned_at")
-    existing = updated.where(F.col("alert_id").isNotNull())
-    fresh = updated.where(F.col("alert_id").isNull()).drop("alert_id")
+              .select("customer_id", F.col("new_score").alias("risk_score"), "risk_band",
+                      "alert_message"))
+    touched = (actions.where(F.col("action").isin("clear", *RAISES))
+               .select("customer_id"))
+    # Alerts of customers the run did not touch are copied as they are.
+    untouched = alerts.join(touched, "customer_id", "left_anti")
+    previous = alerts.select("customer_id", "alert_id", "actioned_at")
+    reopened = raises.join(previous, "customer_id", "left").select(
+        "alert_id", "customer_id", "risk_score", "risk_band", "alert_message",
+        F.lit(0).alias("alert_sent"), as_timestamp(as_of).alias("created_at"), "actioned_at")
+    existing = reopened.where(F.col("alert_id").isNotNull())
+    fresh = reopened.where(F.col("alert_id").isNull()).drop("alert_id")
     numbered = with_sequential_ids(fresh, "customer_id", max_id(alerts, "alert_id"), "alert_id")
-    return existing.unionByName(numbered.select(*ALERT_COLUMNS))
+    return (untouched.select(*ALERT_COLUMNS)
+            .unionByName(existing.select(*ALERT_COLUMNS))
+            .unionByName(numbered.select(*ALERT_COLUMNS)))
 
 
 def mark_actioned(alerts: DataFrame, ids: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
