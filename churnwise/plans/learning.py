@@ -6,7 +6,7 @@ tree), trained on customers whose behaviour row carries a churn label.
 Customers are split 80/20 into training and held-out rows by a hash of their
 id, so the split is stable across runs and cluster sizes.  Positive rows are
 up-weighted by the class ratio.  Scoring keeps the rule-based scorer's output
-contract: probability rounded to 4 decimals, 0-100 risk score rounded half
+format: probability rounded to 4 decimals, 0-100 risk score rounded half
 to even, churn predicted at probability >= 0.60.
 
 Training is distributed by Spark ML (each boosting round is a set of

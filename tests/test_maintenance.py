@@ -66,6 +66,7 @@ def test_cascade_set_equals_one_at_a_time(spark):
 
 
 def test_insert_customers_assigns_fresh_ids_and_defaults_date(spark):
+    # Requests below are made up for the test.
     t = tables(spark, bank_customers=[customer(5), customer(40)])
     requests = spark.createDataFrame(
         [(3, "A", 30, "male", "UK", D("1.00"), 1, 1, 500, None),
@@ -81,6 +82,7 @@ def test_insert_customers_assigns_fresh_ids_and_defaults_date(spark):
 
 
 def test_patch_is_whitelisted_validated_and_null_keeps(spark):
+    # Names and values below are made up for the test.
     t = tables(spark, bank_customers=[customer(1, name=" Ann "), customer(2), customer(3)])
     patches = spark.createDataFrame(
         [(1, "Ann", None, 700), (2, "Bo", "m", 700), (3, None, None, None), (9, "X", None, 1)],

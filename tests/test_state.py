@@ -20,6 +20,7 @@ def _scores(spark, rows):
 
 
 def test_alert_decision_table(spark):
+    # Customers, scores and alert texts below are made up for the test.
     t = tables(
         spark,
         bank_customers=[customer(i, name=f"Person {i}", country="UK") for i in range(1, 11)],

@@ -25,7 +25,7 @@ def test_versions_publish_atomically_and_old_versions_stay_readable(spark, sf01)
     assert store.manifest()["tables"]["bank_customers"].endswith("bank_customers.parquet")
 
 
-def test_nightly_run_matches_reference_and_rerun_changes_nothing(spark, sf01, duck01):
+def test_nightly_run_matches_reference_sql_and_rerun_changes_nothing(spark, sf01, duck01):
     store = _store(spark, sf01)
     first = sr.nightly_run(store)
     scores_sql = sc.CHURN_SCORES_SQL.format(
