@@ -135,12 +135,6 @@ def cascade_delete(tables: BankTables, ids: DataFrame) -> CascadeResult:
     holders_after = drop_customers(tables.holders)
     accounts_after = tables.accounts.join(
         holders_after.select("account_id").distinct(), "account_id", "left_semi")
-    removed = (tables.accounts.select("account_id")
-               .join(accounts_after.select("account_id"), "account_id", "left_anti")
-               .join(held.withColumn("_held", F.lit(True)), "account_id", "left")
-               .select("account_id",
-                       F.when(F.col("_held"), F.lit("held_by_deleted"))
-                       .otherwise(F.lit("no_holder")).alias("reason")))
     after = {
         "churn_alerts": drop_customers(tables.alerts),
         "churn_predictions": drop_customers(tables.predictions),
@@ -155,17 +149,39 @@ def cascade_delete(tables: BankTables, ids: DataFrame) -> CascadeResult:
         "accounts": accounts_after,
         "bank_customers": drop_customers(tables.customers),
     }
+    after_tables = tables.replace(**after)
+    reports = cascade_reports(tables, after_tables, doomed)
+    return CascadeResult(after_tables, *reports)
+
+
+def cascade_reports(before: BankTables, after: BankTables, ids: DataFrame
+                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """counts, removed accounts, dangling cards and per-id outcome of a cascade.
+
+    Derived from the tables before and after the delete, so when ``after`` has
+    been written the counts read Parquet metadata instead of re-running the
+    anti joins.
+    """
+    doomed = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
+              .where(F.col("customer_id").isNotNull()).distinct())
     counts = None
     for name in CASCADE_ORDER:
-        row = _count_row(name, tables.table(name), after[name])
+        row = _count_row(name, before.table(name), after.table(name))
         counts = row if counts is None else counts.unionByName(row)
-    dangling = after["credit_cards"].join(removed.select("account_id"), "account_id",
-                                          "left_semi")
-    existed = tables.customers.select("customer_id", F.lit(True).alias("_existed"))
+    held = (before.holders.join(doomed, "customer_id", "left_semi")
+            .select("account_id").distinct().withColumn("_held", F.lit(True)))
+    removed = (before.accounts.select("account_id")
+               .join(after.accounts.select("account_id"), "account_id", "left_anti")
+               .join(held, "account_id", "left")
+               .select("account_id",
+                       F.when(F.col("_held"), F.lit("held_by_deleted"))
+                       .otherwise(F.lit("no_holder")).alias("reason")))
+    dangling = after.cards.join(removed.select("account_id"), "account_id", "left_semi")
+    existed = before.customers.select("customer_id", F.lit(True).alias("_existed"))
     deleted = (doomed.join(existed, "customer_id", "left")
                .select("customer_id", F.coalesce(F.col("_existed"), F.lit(False))
                        .alias("deleted")))
-    return CascadeResult(tables.replace(**after), counts, removed, dangling, deleted)
+    return counts, removed, dangling, deleted
 
 
 def _count_row(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
-from churnwise.operators.maintenance import (CascadeResult, cascade_delete, insert_customers,
-                                             patch_customers, seed_behavior, validate_requests)
+from churnwise.operators.maintenance import (CASCADE_ORDER, CascadeResult, cascade_delete,
+                                             cascade_reports, insert_customers, patch_customers,
+                                             seed_behavior, validate_requests)
 from churnwise.plans.scoring_runs import RunResult, score_and_publish
 from churnwise.sources.schemas import BANK_CUSTOMERS
 from churnwise.sources.store import SnapshotStore
+from churnwise.sources.tables import BankTables
 
 log = logging.getLogger(__name__)
 
@@ -91,20 +93,22 @@ class CascadeOutcome:
 
 
 def delete_customers(store: SnapshotStore, ids: DataFrame) -> CascadeOutcome:
-    """Cascade-delete ``ids`` and publish every changed table as one version."""
-    tables = store.tables()
+    """Cascade-delete ``ids`` and publish every changed table as one version.
+
+    The surviving tables are written once; the per-table counts and reports
+    are then derived from the written files (row counts from Parquet
+    metadata), and tables and reports are published together.
+    """
+    before = store.tables()
     doomed = store.stage(ids.select(F.col(ids.columns[0]).alias("customer_id")), "doomed")
-    result: CascadeResult = cascade_delete(tables, doomed)
-    frames = {name: result.tables.table(name) for name in
-              ("churn_alerts", "churn_predictions", "behavior_summary", "login_activity",
-               "support_tickets", "loan_payments", "loans", "credit_cards", "account_txns",
-               "account_holders", "accounts", "bank_customers")}
-    # Reports are computed from the pre-delete version before it is superseded.
-    frames.update({"cascade_counts": result.counts,
-                   "cascade_removed_accounts": result.removed_accounts,
-                   "cascade_dangling_cards": result.dangling_cards,
-                   "cascade_deleted": result.deleted})
-    version = store.commit(frames)
+    result: CascadeResult = cascade_delete(before, doomed)
+    written = store.write_tables({name: result.tables.table(name) for name in CASCADE_ORDER})
+    after = BankTables.from_frames(store.spark, {
+        name: store.read_folder(name, folder) for name, folder in written.items()})
+    counts, removed, dangling, deleted = cascade_reports(before, after, doomed)
+    version = store.commit({"cascade_counts": counts, "cascade_removed_accounts": removed,
+                            "cascade_dangling_cards": dangling, "cascade_deleted": deleted},
+                           written=written)
     return CascadeOutcome(version, store.read_any("cascade_deleted", version),
                           store.read_any("cascade_counts", version),
                           store.read_any("cascade_removed_accounts", version),

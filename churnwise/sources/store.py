@@ -151,12 +151,34 @@ class SnapshotStore:
         frame.write.mode("errorifexists").parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
+    def write_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write tables (concurrently) into unpublished folders; return name -> folder.
+
+        Pass the result to :meth:`commit` as ``written`` to publish the folders
+        as they are, after deriving reports from them.
+        """
+        run = uuid.uuid4().hex[:8]
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+            name, frame = item
+            folder = f"{self.root}/data/{name}/w-{run}"
+            frame.write.mode("errorifexists").parquet(folder)
+            return name, folder
+
+        with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
+            return dict(pool.map(write, frames.items()))
+
+    def read_folder(self, name: str, folder: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(folder)
+
     def commit(self, frames: Mapping[str, DataFrame], marks: list[str] | None = None,
-               sort_by: Mapping[str, str] | None = None) -> int:
+               sort_by: Mapping[str, str] | None = None,
+               written: Mapping[str, str] | None = None) -> int:
         """Write the given tables as one new version; return its number.
 
         ``sort_by`` names a column per table to range-partition and sort the
         files by, which keeps Parquet min/max statistics tight for point lookups.
+        ``written`` adds tables already written by :meth:`write_tables`.
         """
         base = self.manifest()
         version = (base["version"] or 0) + 1
@@ -177,6 +199,7 @@ class SnapshotStore:
         # multi-table version fills the cluster instead of queueing job by job.
         with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
             tables.update(dict(pool.map(write, frames.items())))
+        tables.update(dict(written or {}))
         streams = dict(base.get("streams", {}))
         for mark in marks or []:
             label, batch = mark.rsplit(":", 1)
