@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import is_value
+from churnwise.sources.schemas import TABLE_NAMES
 from churnwise.sources.tables import BankTables
 
 FEATURE_COLUMNS = (
@@ -269,3 +270,20 @@ FROM loans l LEFT JOIN paid p ON p.loan_id = l.loan_id
 WHERE lower(trim(l.status)) = 'active' AND l.customer_id IS NOT NULL
 GROUP BY l.customer_id
 """
+
+
+FEATURE_VIEW = "vw_model_features"
+
+
+def register_views(tables: BankTables, feature_view: str = FEATURE_VIEW) -> list[str]:
+    """Register the bank tables and the model-feature view as temporary views.
+
+    SQL users can then write ``SELECT * FROM vw_model_features WHERE
+    customer_id IN (...)``; Catalyst pushes the id filter through the view's
+    aggregation onto the customer-keyed branches.  Re-registering replaces the
+    previous definitions.  Returns the registered names.
+    """
+    for name in TABLE_NAMES:
+        tables.table(name).createOrReplaceTempView(name)
+    model_features(tables).createOrReplaceTempView(feature_view)
+    return [*TABLE_NAMES, feature_view]

@@ -85,3 +85,14 @@ def test_feature_plan_pre_aggregates_without_cartesian(spark, sf01):
         .executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_feature_view_answers_sql(spark, sf01):
+    t = BankTables.from_folder(spark, sf01)
+    names = fe.register_views(t)
+    assert "vw_model_features" in names and "bank_customers" in names
+    ids = [r[0] for r in t.customers.orderBy("customer_id").limit(3).collect()]
+    via_sql = spark.sql("SELECT * FROM vw_model_features WHERE customer_id IN "
+                        f"({', '.join(map(str, ids))})")
+    direct = fe.model_features(t, ids)
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, direct.collect()))
