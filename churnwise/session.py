@@ -30,6 +30,43 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+MB = 1 << 20
+
+
+def scale_settings(input_bytes: int, target_partition_mb: int = 256,
+                   scan_partition_mb: int = 512, broadcast_mb: int = 64) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of Parquet input.
+
+    Scan splits of ``scan_partition_mb`` keep read tasks in the hundreds of
+    thousands at 100 TB rather than millions; the initial shuffle partition
+    count gives roughly ``target_partition_mb`` per reducer for a shuffle as
+    large as the input (AQE then coalesces smaller shuffles toward the same
+    advisory size, so no reducer has to spill a multi-gigabyte partition);
+    partitions over 4x the advisory size and over 1 GB count as skewed and are
+    split.  Broadcasts stay capped at ``broadcast_mb`` and are decided by AQE
+    from measured sizes.
+    """
+    initial = max(1, min(200_000, -(-input_bytes // (target_partition_mb * MB))))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_mb * MB),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_mb * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * MB),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_mb * MB),
+        "spark.sql.autoBroadcastJoinThreshold": str(10 * MB),
+    }
+
+
+def configure_for_input(spark: SparkSession, input_bytes: int, **sizes: int) -> SparkSession:
+    """Apply the job settings and the partition sizing for ``input_bytes``."""
+    configure(spark)
+    for key, value in scale_settings(input_bytes, **sizes).items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "churnwise") -> SparkSession:
     """A local session sized for development and tests (web UI off)."""

@@ -10,3 +10,14 @@ def test_cli_lists_and_runs_a_job(spark, sf01, capsys):
     out = os.path.join(spark.sparkContext.getCheckpointDir(), "cli-country-risk")
     assert main(["country_risk", sf01, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_scale_settings_size_partitions_from_input():
+    from churnwise.session import scale_settings
+    tb = 1 << 40
+    big = scale_settings(100 * tb)
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 512 << 20
+    small = scale_settings(10 << 30)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 1
