@@ -19,11 +19,6 @@ from churnwise.functions.columns import is_value
 from churnwise.sources.schemas import TABLE_NAMES
 from churnwise.sources.tables import BankTables
 
-FEATURE_COLUMNS = (
-    "customer_id", "credit_score", "country", "gender", "age", "tenure", "balance",
-    "products_number", "credit_card", "active_member", "estimated_salary",
-)
-
 Ids = Iterable[int] | DataFrame | None
 
 

@@ -28,8 +28,6 @@ LIST_COLUMNS = (
     "txn_count_30d", "avg_balance", "complaint_count", "login_frequency",
     "risk_score", "risk_band", "score_updated_at",
 )
-CARD_LOAN_COLUMNS = ("credit_limit", "card_outstanding", "card_type", "outstanding_loans",
-                     "total_loans")
 BANDS = ("High", "Medium", "Low")
 MAX_PAGE = 5000
 MAX_ALERT_PAGE = 100

@@ -46,11 +46,6 @@ def _norm(value):
     return value
 
 
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    records = frame.astype(object).where(frame.notna(), None).to_dict("records")
-    return [tuple(_norm(r[c]) for c in frame.columns) for r in records]
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     return df.columns, [tuple(_norm(v) for v in r) for r in rows]

@@ -106,17 +106,24 @@ def test_percentiles_of_no_scores_are_null(spark):
 
 def test_daily_active_sketch_is_exact_for_small_days_and_close_for_large(spark):
     from churnwise.sources.schemas import SCHEMAS
-    day1, day2 = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 2, 9)
-    rows = [(i, i % 57, day1) for i in range(300)]            # 57 customers
-    rows += [(1000 + i, i, day2) for i in range(40000)]        # 40,000 customers
-    rows += [(99999, 5, None)]
-    logins = spark.createDataFrame(rows, SCHEMAS["login_activity"])
+    base = dt.datetime(2023, 1, 1, 9)
+    rows, login_id = [], 0
+    for k in range(1, 151):                                   # day k: k customers, twice each
+        for c in range(k):
+            for _ in range(2):
+                rows.append((login_id, k * 1000 + c, base + dt.timedelta(days=k)))
+                login_id += 1
+    big_day = dt.datetime(2024, 1, 2, 9)
+    rows += [(10**7 + i, i, big_day) for i in range(40000)]   # 40,000 customers
+    rows += [(10**8, 5, None)]
+    logins = spark.createDataFrame(rows, SCHEMAS["login_activity"]).repartition(8)
     t = BankTables.from_frames(spark, {"login_activity": logins})
     got = {r["login_day"]: r["active_customers"]
            for r in rp.approx_daily_active_customers(t).collect()}
-    assert got[dt.date(2024, 1, 1)] == 57
-    assert abs(got[dt.date(2024, 1, 2)] - 40000) <= 0.05 * 40000
-    assert len(got) == 2
+    for k in range(1, 151):
+        assert got[(base + dt.timedelta(days=k)).date()] == k
+    assert abs(got[big_day.date()] - 40000) <= 0.05 * 40000
+    assert len(got) == 151
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
