@@ -12,6 +12,7 @@ version; a stopped load publishes nothing and a rerun gives the same result.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -39,10 +40,17 @@ def _canonical(col: str, domain: tuple[str, ...]) -> Column:
 
 
 def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
-    """Clean and publish every raw table; return the per-table load counts."""
+    """Clean and publish every raw table; return the per-table load counts.
+
+    Each table is grouped on all columns once and written once, partitioned
+    by a quarantine flag: the clean partition is published as the table
+    itself (read back with the declared schema, which leaves the bookkeeping
+    columns behind), the other partition feeds the quarantine table, and the
+    counts come from the same files.
+    """
     spark = store.spark
 
-    def prepare(table: str) -> tuple[str, DataFrame, DataFrame, DataFrame]:
+    def prepare(table: str) -> tuple[str, str, DataFrame, DataFrame]:
         raw = read_table(spark, raw_folder, table)
         columns = raw.columns
         grouped = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -51,35 +59,42 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
             bad = F.col(col).isNotNull() & _canonical(col, domain).isNull()
             failing.append(F.when(bad, F.lit(col)))
         fails = F.array_compact(F.array(*failing)) if failing else F.array().cast("array<string>")
-        staged = store.stage(grouped.withColumn("_failing", fails), f"load-{table}")
+        flagged = grouped.withColumn("_failing", fails)
         ok = F.size("_failing") == 0
-        cleaned = staged.where(ok)
-        for col, domain in _domains(table):
-            cleaned = cleaned.withColumn(col, _canonical(col, domain))
-        quarantine = staged.where(~ok).select(
+        enum_cols = {col: domain for col, domain in _domains(table)}
+        # Enumerated values take the domain spelling on loaded rows only;
+        # quarantined rows keep their values as delivered.
+        out = flagged.select(
+            *[F.when(ok, _canonical(c, enum_cols[c])).otherwise(F.col(c)).alias(c)
+              if c in enum_cols else F.col(c) for c in columns],
+            "_copies", "_failing", (~ok).alias("_quarantined"))
+        folder = f"{store.root}/data/{table}/load-{uuid.uuid4().hex[:8]}"
+        out.write.partitionBy("_quarantined").parquet(folder)
+        clean = f"{folder}/_quarantined=false"
+        if not store.exists(clean):
+            spark.createDataFrame([], SCHEMAS[table]).write.parquet(clean)
+        staged = spark.read.schema(out.schema).parquet(folder)
+        quarantine = staged.where(F.col("_quarantined")).select(
             F.lit(table).alias("table_name"), F.col("_failing").alias("failing_columns"),
             F.to_json(F.struct(*columns)).alias("row"))
         counts = staged.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
             F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
             .alias("duplicates_dropped"),
-            F.count(F.when(~ok, 1)).alias("rows_quarantined"),
+            F.count(F.when(F.col("_quarantined"), 1)).alias("rows_quarantined"),
         ).select(F.lit(table).alias("table_name"), "rows_read", "duplicates_dropped",
                  "rows_quarantined",
                  (F.col("rows_read") - F.col("duplicates_dropped") - F.col("rows_quarantined"))
                  .alias("rows_loaded"))
-        return table, cleaned.select(*columns), quarantine, counts
+        return table, clean, quarantine, counts
 
-    # Tables are independent: stage them as concurrent Spark jobs.
+    # Tables are independent: load them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
         prepared = list(pool.map(prepare, TABLE_NAMES))
-    loaded = {table: frame for table, frame, _, _ in prepared}
-    quarantined = [q for _, _, q, _ in prepared]
-    counts = [c for _, _, _, c in prepared]
-    frames = {name: df.select(*SCHEMAS[name].fieldNames()) for name, df in loaded.items()}
-    frames["load_quarantine"] = reduce(DataFrame.unionByName, quarantined)
-    frames["load_counts"] = reduce(DataFrame.unionByName, counts)
-    version = store.commit(frames)
+    written = {table: clean for table, clean, _, _ in prepared}
+    frames = {"load_quarantine": reduce(DataFrame.unionByName, [q for *_, q, _ in prepared]),
+              "load_counts": reduce(DataFrame.unionByName, [c for *_, c in prepared])}
+    version = store.commit(frames, written=written)
     return store.read_any("load_counts", version)
 
 

@@ -168,6 +168,9 @@ class SnapshotStore:
         with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
             return dict(pool.map(write, frames.items()))
 
+    def exists(self, folder: str) -> bool:
+        return bool(self._fs.exists(self._path_cls(folder)))
+
     def read_folder(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(folder)
 

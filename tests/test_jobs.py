@@ -92,3 +92,17 @@ def test_onboarding_and_patch_rescore(spark, sf01):
     changed = {c for c in after if c not in before or tuple(after[c]) != tuple(before[c])}
     assert changed == set(ids)
     assert all(after[c]["last_updated"] == dt.datetime(2024, 1, 31) for c in ids)
+
+
+def test_snapshot_load_of_an_empty_table(spark, sf01):
+    import os
+    from churnwise.sources.schemas import SCHEMAS, TABLE_NAMES
+    folder = os.path.join(spark.sparkContext.getCheckpointDir(), f"empty-{uuid.uuid4().hex}")
+    for name in TABLE_NAMES:
+        src = spark.read.schema(SCHEMAS[name]).parquet(f"{sf01}/{name}.parquet")
+        (src.limit(0) if name == "churn_alerts" else src).write.parquet(f"{folder}/{name}.parquet")
+    store = _store(spark, folder)
+    counts = {r["table_name"]: r for r in load_snapshot(store, folder).collect()}
+    assert counts["churn_alerts"]["rows_read"] == 0 and counts["churn_alerts"]["rows_loaded"] == 0
+    assert store.read("churn_alerts").count() == 0
+    assert store.read("bank_customers").count() == counts["bank_customers"]["rows_loaded"]
