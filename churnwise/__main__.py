@@ -44,6 +44,7 @@ JOBS = {
     "alert_actions": reads.alert_actions,
     "branch_risk": reads.branch_risk,
     "dormant_high_value": reads.dormant_high_value,
+    "alert_aging": reads.alert_aging,
     "customer_360": publish.customer_360,
     "predictions_upsert": publish.predictions_upsert,
     "alerts_after_scoring": publish.alerts_after_scoring,

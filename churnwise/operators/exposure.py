@@ -165,3 +165,40 @@ LEFT JOIN churn_predictions p ON p.customer_id = r.customer_id
 WHERE (ll.last_login_at IS NULL OR ll.last_login_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')
   AND (lt.last_txn_at IS NULL OR lt.last_txn_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')
 """
+
+
+AGE_BUCKETS = ((1, "0-1 days"), (7, "2-7 days"), (30, "8-30 days"))
+
+
+def alert_aging(tables: BankTables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Open alerts by risk band and age (days since raised, as of ``as_of``).
+
+    One row per (risk_band, age_bucket) with open alerts: how many, and when
+    the oldest was raised.  Alerts without a creation time form 'unknown'.
+    """
+    age = F.datediff(as_timestamp(as_of), F.col("created_at"))
+    bucket = F.when(F.col("created_at").isNull(), F.lit("unknown"))
+    for limit, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= limit, F.lit(label))
+    bucket = bucket.otherwise(F.lit("31+ days"))
+    return (tables.alerts.where(F.col("alert_sent") == 0)
+            .groupBy("risk_band", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("open_alerts"),
+                 F.min("created_at").alias("oldest_created_at")))
+
+
+ALERT_AGING_SQL = """
+SELECT risk_band,
+       CASE WHEN created_at IS NULL THEN 'unknown'
+            WHEN date_diff('day', CAST(timezone('UTC', created_at) AS DATE), DATE '2024-01-31') <= 1
+              THEN '0-1 days'
+            WHEN date_diff('day', CAST(timezone('UTC', created_at) AS DATE), DATE '2024-01-31') <= 7
+              THEN '2-7 days'
+            WHEN date_diff('day', CAST(timezone('UTC', created_at) AS DATE), DATE '2024-01-31') <= 30
+              THEN '8-30 days'
+            ELSE '31+ days' END AS age_bucket,
+       CAST(COUNT(*) AS BIGINT) AS open_alerts,
+       MIN(created_at) AS oldest_created_at
+FROM churn_alerts WHERE alert_sent = 0
+GROUP BY 1, 2
+"""

@@ -143,3 +143,7 @@ def branch_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def dormant_high_value(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.dormant_high_value(_tables(spark, folder))
+
+
+def alert_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.alert_aging(_tables(spark, folder))

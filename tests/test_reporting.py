@@ -161,3 +161,12 @@ def test_deep_pages_equal_top_k_pages(spark, sf01, duck01):
         assert_same(deep, duck01, rp.customer_list_sql(band, limit, offset), ordered=True)
         shallow = rp.customer_list(t, band, limit, offset)
         assert [tuple(r) for r in deep.collect()] == [tuple(r) for r in shallow.collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alert_aging_matches_reference_sql(spark, data_root, folder):
+    from churnwise.operators import exposure as ex
+    path = f"{data_root}/{folder}"
+    rows = assert_same(ex.alert_aging(BankTables.from_folder(spark, path)),
+                       duck_connection(path), ex.ALERT_AGING_SQL)
+    assert rows > 0
