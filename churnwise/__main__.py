@@ -63,6 +63,7 @@ JOBS = {
     "churn_model_train": learning.churn_model_train,
     "churn_scores_model": learning.churn_scores_model,
     "churn_model_eval": learning.churn_model_eval,
+    "model_vs_rules": learning.model_vs_rules,
     "synth_bank_tables": synthetic.synth_bank_tables,
 }
 

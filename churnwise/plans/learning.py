@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.columns import round_half_even
+from churnwise.functions.columns import risk_band, round_half_even
 from churnwise.operators.features import model_features
-from churnwise.operators.scoring import CHURN_THRESHOLD, encode_features
+from churnwise.operators.scoring import CHURN_THRESHOLD, churn_scores, encode_features
 from churnwise.session import configure, shared_folder
 from churnwise.sources.tables import BankTables
 
@@ -138,3 +138,23 @@ def churn_scores_model(spark: SparkSession, folder: str) -> DataFrame:
 def churn_model_eval(spark: SparkSession, folder: str) -> DataFrame:
     model, rows, _ = trained_model(spark, folder)
     return evaluate(model, rows)
+
+
+def compare_scorers(rules: DataFrame, model: DataFrame) -> DataFrame:
+    """Per customer: rule-based and model scores and bands, and whether the bands agree."""
+    r = rules.select("customer_id", F.col("risk_score").alias("rule_score"),
+                     F.col("predicted_churn").alias("rule_churn"))
+    m = model.select("customer_id", F.col("risk_score").alias("model_score"),
+                     F.col("predicted_churn").alias("model_churn"))
+    joined = r.join(m, "customer_id")
+    return joined.select(
+        "customer_id", "rule_score", "model_score",
+        risk_band("rule_score").alias("rule_band"), risk_band("model_score").alias("model_band"),
+        "rule_churn", "model_churn",
+        (risk_band("rule_score") == risk_band("model_score")).alias("bands_agree"))
+
+
+def model_vs_rules(spark: SparkSession, folder: str) -> DataFrame:
+    model, _, _ = trained_model(spark, folder)
+    encoded = encode_features(model_features(BankTables.from_folder(spark, folder)))
+    return compare_scorers(churn_scores(encoded), score_with_model(model, encoded))

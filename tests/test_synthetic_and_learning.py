@@ -77,3 +77,16 @@ def test_customer_population_meets_quotas_exactly(spark):
     assert both.select("customer_id").distinct().count() == 10999
     assert dict(map(tuple, second.groupBy("country").count().collect())) == \
         {"France": 499, "Germany": 250, "Spain": 250}
+
+
+def test_compare_scorers_lines_up_both_scores(spark, sf01):
+    t = BankTables.from_folder(spark, sf01)
+    enc = sc.encode_features(fe.model_features(t))
+    rules = sc.churn_scores(enc)
+    rows = learning.labelled_rows(t)
+    model = learning.train_model(rows, dict(maxIter=3, maxDepth=2, seed=3))
+    both = learning.compare_scorers(rules, learning.score_with_model(model, enc))
+    assert both.count() == rules.count()
+    assert both.where("bands_agree <> (rule_band = model_band)").count() == 0
+    joined = both.join(rules, "customer_id").where("rule_score <> risk_score")
+    assert joined.count() == 0
