@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF, as_date
 from churnwise.operators.ids import max_id, with_sequential_ids
-from churnwise.operators.quality import check_customers
+from churnwise.operators.quality import check_customers, failed_rules
 from churnwise.sources.schemas import BANK_CUSTOMERS, BEHAVIOR_SUMMARY
 from churnwise.sources.tables import BankTables
 
@@ -40,8 +40,8 @@ def insert_customers(customers: DataFrame, requests: DataFrame,
     ``requests`` holds ``request_id`` (unique) and the customer fields.  New
     customer ids are max(existing id) + 1, + 2, ... in request_id order.
     """
-    checked = validate_requests(requests).where("accepted").select("request_id")
-    accepted = requests.join(checked, "request_id", "left_semi")
+    # Validation is a per-row expression: filter in place, no join back.
+    accepted = requests.where(F.size(failed_rules(partial=False)) == 0)
     numbered = with_sequential_ids(accepted, "request_id", max_id(customers, "customer_id"),
                                    "customer_id")
     return numbered.select(
@@ -80,13 +80,10 @@ def patch_customers(customers: DataFrame, patches: DataFrame) -> PatchResult:
     cols = {c: (F.col(c) if c in patches.columns else F.lit(None).cast(
         BANK_CUSTOMERS[c].dataType)).alias(c) for c in PATCHABLE}
     shaped = patches.select(F.col("customer_id").cast(T.LongType()), *cols.values())
-    checked = check_customers(shaped, partial=True)
     any_field = F.lit(False)
     for c in PATCHABLE:
         any_field = any_field | F.col(c).isNotNull()
-    accepted = (shaped.join(checked.where("valid").select("customer_id"), "customer_id",
-                            "left_semi")
-                .where(any_field)
+    accepted = (shaped.where((F.size(failed_rules(partial=True)) == 0) & any_field)
                 .select("customer_id", *[F.col(c).alias(f"_new_{c}") for c in PATCHABLE],
                         F.lit(True).alias("_patched")))
     joined = customers.join(accepted, "customer_id", "left")
