@@ -106,3 +106,27 @@ def test_snapshot_load_of_an_empty_table(spark, sf01):
     assert counts["churn_alerts"]["rows_read"] == 0 and counts["churn_alerts"]["rows_loaded"] == 0
     assert store.read("churn_alerts").count() == 0
     assert store.read("bank_customers").count() == counts["bank_customers"]["rows_loaded"]
+
+
+def test_hot_keys_give_exact_results(spark):
+    # Made-up skewed tables: account 1 carries a third of all transactions,
+    # customer 1 a third of all logins, and one holder row is delivered 500 times.
+    from churnwise.operators.features import model_features
+    from churnwise.operators.quality import fk_orphans
+    n = 3000
+    rows = dict(
+        bank_customers=[customer(i) for i in range(1, 301)],
+        accounts=[(a, 1, "savings", D("10.00"), "active", None) for a in range(1, 301)],
+        account_holders=[(1, 1, "primary")] * 500 + [(a, a, "primary") for a in range(2, 301)],
+        account_txns=[(i, 1 if i % 3 == 0 else (i % 299) + 2, "debit", D("1.00"),
+                       T0, "success", None) for i in range(n)],
+        login_activity=[(i, 1 if i % 3 == 0 else (i % 299) + 2, T0) for i in range(n)],
+    )
+    t = tables(spark, **{k: v for k, v in rows.items()})
+    derived = {r["customer_id"]: r for r in derive_behavior(t).collect()}
+    assert derived[1]["txn_count_30d"] == n // 3 and derived[1]["login_frequency"] == n // 3
+    assert sum(r["txn_count_30d"] for r in derived.values()) == n
+    features = {r["customer_id"]: r for r in model_features(t).collect()}
+    assert features[1]["balance"] == D("10.00")
+    orphans = {r["child"]: r["orphan_rows"] for r in fk_orphans(t).collect()}
+    assert orphans["account_txns.account_id"] == 0
