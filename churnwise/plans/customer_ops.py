@@ -52,6 +52,7 @@ def onboard_customers(store: SnapshotStore, requests: DataFrame,
     behavior = seed_behavior(tables.behavior, inserted.select("customer_id"))
     version = store.commit({"bank_customers": customers, "behavior_summary": behavior,
                             "onboarding_outcomes": outcomes})
+    store.release_staged()
     return OnboardingResult(version, store.read_any("onboarding_outcomes", version),
                             store.read("bank_customers", version),
                             store.read("behavior_summary", version))
@@ -79,6 +80,7 @@ def patch_and_rescore(store: SnapshotStore, patches: DataFrame,
     except Exception:
         # The update stands even when the rescore fails; the next run picks it up.
         log.exception("rescoring after customer update failed")
+    store.release_staged()
     return PatchRescoreResult(version, run, store.read("bank_customers", version),
                               store.read("churn_predictions"))
 
@@ -109,6 +111,7 @@ def delete_customers(store: SnapshotStore, ids: DataFrame) -> CascadeOutcome:
     version = store.commit({"cascade_counts": counts, "cascade_removed_accounts": removed,
                             "cascade_dangling_cards": dangling, "cascade_deleted": deleted},
                            written=written)
+    store.release_staged()
     return CascadeOutcome(version, store.read_any("cascade_deleted", version),
                           store.read_any("cascade_counts", version),
                           store.read_any("cascade_removed_accounts", version),

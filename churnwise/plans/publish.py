@@ -34,6 +34,7 @@ def publish_predictions_upsert(store: SnapshotStore, ids: Ids = None,
     merged = merge_predictions(tables.predictions, _staged_scores(store, ids), as_of)
     version = store.commit({"churn_predictions": merged},
                            sort_by={"churn_predictions": "customer_id"})
+    store.release_staged()
     return store.read("churn_predictions", version)
 
 
@@ -45,6 +46,7 @@ def publish_alerts_after_scoring(store: SnapshotStore, ids: Ids = None,
     scores = _staged_scores(store, ids)
     actions = alert_actions(tables.predictions, tables.alerts, tables.customers, scores)
     version = store.commit({"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of)})
+    store.release_staged()
     return store.read("churn_alerts", version)
 
 

@@ -39,8 +39,9 @@ def publish_behavior(store: SnapshotStore) -> DataFrame:
     derived = store.stage(derive_behavior(store.tables()), "behavior")
     typed = derived.select(*[derived[f.name].cast(f.dataType).alias(f.name)
                              for f in BEHAVIOR_SUMMARY.fields])
-    store.commit({"behavior_summary": typed})
-    return derived
+    version = store.commit({"behavior_summary": typed, "behavior_derived": derived})
+    store.release_staged()
+    return store.read_any("behavior_derived", version)
 
 
 def behavior_derived(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime
         {"churn_predictions": predictions, "churn_alerts": alerts,
          "run_summary": run_summary(scores)},
         marks=marks, sort_by={"churn_predictions": "customer_id"})
+    store.release_staged()
     return RunResult(version, store.read("churn_predictions", version),
                      store.read("churn_alerts", version), store.read_any("run_summary", version))
 
@@ -87,6 +88,7 @@ def hourly_run(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> RunResult:
     recent = store.stage(recent_login_ids(tables, as_of).join(
         tables.customers.select("customer_id"), "customer_id", "left_semi"), "recent")
     if recent.isEmpty():
+        store.release_staged()
         return RunResult(None, tables.predictions, tables.alerts, None)
     return score_and_publish(store, recent, as_of)
 

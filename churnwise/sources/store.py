@@ -43,6 +43,7 @@ class SnapshotStore:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(conf)
+        self._staged: list[str] = []
 
     # -- file system helpers -------------------------------------------------
     def _path(self, relative: str):
@@ -148,9 +149,20 @@ class SnapshotStore:
         lost executor) read the written files instead of recomputing them.
         """
         folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        self._staged.append(folder)
         frame.write.mode("errorifexists").parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
+    def release_staged(self) -> None:
+        """Remove the staging folders this store object wrote, once consumed.
+
+        Call it after the version that read them is published; DataFrames read
+        from staged folders must not be used afterwards.  Only folders created
+        by :meth:`stage` in this process are removed.
+        """
+        while self._staged:
+            self._fs.delete(self._path_cls(self._staged.pop()), True)
+
     def write_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write tables (concurrently) into unpublished folders; return name -> folder.
 

@@ -49,6 +49,7 @@ def run_alert_maintenance(store: SnapshotStore, scores: DataFrame, checkpoint: s
         store.commit({"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
                       "churn_predictions": merge_predictions(tables.predictions, staged, as_of)},
                      marks=[mark])
+        store.release_staged()
 
     query = (scores.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)

@@ -108,6 +108,7 @@ def run_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str,
         due = store.stage(due, f"due-{batch_id}")
         if due.isEmpty():
             store.commit({}, marks=[mark])
+            store.release_staged()
             return
         score_and_publish(store, due, as_of, marks=[mark])
 

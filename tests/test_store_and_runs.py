@@ -66,3 +66,13 @@ def test_cascade_publishes_one_version(spark, sf01):
     counts = {r["table_name"]: r for r in out.counts.collect()}
     assert len(counts) == 12
     assert store.read("bank_customers").count() == counts["bank_customers"]["rows_after"]
+
+
+def test_staged_folders_are_removed_after_publishing(spark, sf01):
+    import os
+    store = _store(spark, sf01)
+    sr.nightly_run(store)
+    staging = os.path.join(store.root.replace("file:", ""), "_staging")
+    leftovers = [f for f in os.listdir(staging) if not f.endswith(".json")] \
+        if os.path.isdir(staging) else []
+    assert leftovers == []
