@@ -46,14 +46,22 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def hourly_counts(logins: DataFrame) -> DataFrame:
-    """Streaming count of distinct customers per one-hour window (update mode)."""
-    pairs = (logins.where(F.col("login_time").isNotNull())
-             .select(F.window("login_time", "1 hour").start.alias("window_start"),
-                     "customer_id")
-             .dropDuplicates(["window_start", "customer_id"]))
-    return pairs.groupBy("window_start").agg(
-        F.count("customer_id").alias("active_customers"))
+def hourly_counts(logins: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Streaming count of distinct customers per one-hour window (update mode).
+
+    Without ``max_lateness`` every login counts however late it arrives and
+    the (hour, customer) state is kept for good.  With a horizon such as
+    ``"3 days"`` the state of hours older than the watermark is dropped, which
+    bounds it, and logins arriving later than that are no longer counted.
+    """
+    rows = logins.where(F.col("login_time").isNotNull())
+    if max_lateness:
+        rows = rows.withWatermark("login_time", max_lateness)
+    pairs = (rows.select(F.window("login_time", "1 hour").alias("window"), "customer_id")
+             .dropDuplicates(["window", "customer_id"]))
+    return (pairs.groupBy("window")
+            .agg(F.count("customer_id").alias("active_customers"))
+            .select(F.col("window.start").alias("window_start"), "active_customers"))
 
 
 def _merge_hourly(store: SnapshotStore, label: str):
@@ -71,10 +79,11 @@ def _merge_hourly(store: SnapshotStore, label: str):
 
 
 def run_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
-                      label: str = "hourly-active") -> DataFrame:
+                      label: str = "hourly-active", max_lateness: str | None = None
+                      ) -> DataFrame:
     """Drive the hourly count over everything available now; return the table."""
     _use_rocksdb(store.spark)
-    query = (hourly_counts(logins).writeStream.outputMode("update")
+    query = (hourly_counts(logins, max_lateness).writeStream.outputMode("update")
              .foreachBatch(_merge_hourly(store, label))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

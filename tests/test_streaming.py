@@ -89,3 +89,11 @@ def test_alert_stream_end_state_does_not_depend_on_the_split(spark, sf01):
             t.predictions, t.alerts, t.customers, scores))
         assert results[-1] == sorted(map(tuple, full.collect()), key=repr)
     assert results[0] == results[1]
+
+
+def test_hourly_active_with_a_lateness_horizon(spark, sf01, duck01):
+    store = _store(spark, sf01)
+    out = sl.run_hourly_active(store, sl.login_stream(spark, sf01), f"{store.root}/_ck",
+                               max_lateness="3 days")
+    # One file is one micro-batch, so nothing is late here: the counts stay exact.
+    assert assert_same(out, duck01, sl.HOURLY_ACTIVE_SQL) > 0
