@@ -76,3 +76,16 @@ def test_staged_folders_are_removed_after_publishing(spark, sf01):
     leftovers = [f for f in os.listdir(staging) if not f.endswith(".json")] \
         if os.path.isdir(staging) else []
     assert leftovers == []
+
+
+def test_customer_360_is_published_for_point_lookups(spark, sf01, duck01):
+    from churnwise.operators.reporting import customer_360_sql
+    from churnwise.plans.publish import publish_customer_360
+    store = _store(spark, sf01)
+    table = publish_customer_360(store)
+    assert assert_same(table, duck01, customer_360_sql()) == 1000
+    cid = table.orderBy("customer_id").first()["customer_id"]
+    lookup = table.where(f"customer_id = {cid}")
+    assert lookup.count() == 1
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(customer_id," in plan
