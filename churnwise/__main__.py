@@ -65,6 +65,8 @@ JOBS = {
     "churn_model_eval": learning.churn_model_eval,
     "model_vs_rules": learning.model_vs_rules,
     "synth_bank_tables": synthetic.synth_bank_tables,
+    "synth_customers": synthetic.synth_customers,
+    "synth_customer_quotas": synthetic.synth_customer_quotas,
 }
 
 

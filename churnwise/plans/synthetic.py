@@ -33,10 +33,11 @@ from churnwise.sources.tables import BankTables
 
 SPAN_DAYS = 364  # activity falls in the year before the run instant
 
-# Population quotas of the customer generator: (value, share), shares add to 1.
-GENDER_QUOTAS = (("male", 0.55), ("female", 0.45))
-COUNTRY_QUOTAS = (("France", 0.50), ("Germany", 0.25), ("Spain", 0.25))
-PRODUCT_QUOTAS = ((1, 0.50), (2, 0.45), (3, 0.04), (4, 0.01))
+# Population quotas of the customer generator: (value, share in basis points),
+# shares add to 10,000.
+GENDER_QUOTAS = (("male", 5500), ("female", 4500))
+COUNTRY_QUOTAS = (("France", 5000), ("Germany", 2500), ("Spain", 2500))
+PRODUCT_QUOTAS = ((1, 5000), (2, 4500), (3, 400), (4, 100))
 # Multipliers for the per-attribute permutations of customer positions.
 PERMUTATION_PRIMES = (7919, 104729, 1299709, 15485863, 179424673)
 NAME_SYLLABLES = ("ka", "lo", "mi", "ra", "sen", "to", "vi", "dan", "el", "ni", "or", "sa")
@@ -85,14 +86,14 @@ def _permutation(n: int, salt: int) -> tuple[int, int]:
 
 
 def _quota(position: Column, n: int, quotas, salt: int) -> Column:
-    """Assign categories with exact counts: floor(n * cumulative share) cut points
-    over a bijective permutation of positions."""
+    """Assign categories with exact counts: n * cumulative share // 10,000 cut
+    points over a bijective permutation of positions (integer arithmetic)."""
     a, b = _permutation(n, salt)
     rank = F.pmod(position * F.lit(a) + F.lit(b), F.lit(n))
-    expr, share = None, 0.0
+    expr, share = None, 0
     for value, weight in quotas[:-1]:
         share += weight
-        cond = rank < F.lit(int(math.floor(n * share + 1e-9)))
+        cond = rank < F.lit(n * share // 10_000)
         expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     return expr.otherwise(F.lit(quotas[-1][0]))
 
@@ -239,3 +240,49 @@ def synth_bank_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Generate related tables for every customer of ``folder``'s customer table."""
     store = new_store(spark, folder, "synth")
     return publish_synthetic(store, BankTables.from_folder(spark, folder).customers)
+
+
+def population_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic population as large as ``folder``'s customer table, with ids
+    above its largest id (for load tests next to the real customers)."""
+    customers = BankTables.from_folder(spark, folder).customers
+    size = customers.agg(F.count(F.lit(1)).alias("n"),
+                         F.max("customer_id").alias("top")).first()
+    return generate_customers(spark, int(size["n"]), int(size["top"] or 0) + 1)
+
+
+def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return population_like(spark, folder)
+
+
+def quota_counts(population: DataFrame) -> DataFrame:
+    """attribute, value, customers for the quota attributes of a population."""
+    parts = [population.groupBy(F.col(c).cast("string").alias("value")).count()
+             .select(F.lit(label).alias("attribute"), "value",
+                     F.col("count").alias("customers"))
+             for label, c in (("gender", "gender"), ("country", "country"),
+                              ("products", "prd_number"))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def synth_customer_quotas(spark: SparkSession, folder: str) -> DataFrame:
+    return quota_counts(population_like(spark, folder))
+
+
+def _quota_sql(attribute: str, quotas) -> str:
+    rows, share = [], 0
+    for i, (value, weight) in enumerate(quotas):
+        low = f"(n * {share} // 10000)" if i else "0"
+        share += weight
+        high = f"(n * {share} // 10000)" if i < len(quotas) - 1 else "n"
+        rows.append(f"SELECT '{attribute}' AS attribute, '{value}' AS value, "
+                    f"CAST({high} - {low} AS BIGINT) AS customers FROM c WHERE {high} - {low} > 0")
+    return "\nUNION ALL\n".join(rows)
+
+
+# Reference SQL (DuckDB): exact quota counts for a population of the customer table's size.
+SYNTH_CUSTOMER_QUOTAS_SQL = ("WITH c AS (SELECT COUNT(*) AS n FROM bank_customers)\n"
+                             + "\nUNION ALL\n".join([
+                                 _quota_sql("gender", GENDER_QUOTAS),
+                                 _quota_sql("country", COUNTRY_QUOTAS),
+                                 _quota_sql("products", PRODUCT_QUOTAS)]))
