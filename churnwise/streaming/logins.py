@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
@@ -78,16 +79,21 @@ def _merge_hourly(store: SnapshotStore, label: str):
     return sink
 
 
-def run_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
-                      label: str = "hourly-active", max_lateness: str | None = None
-                      ) -> DataFrame:
-    """Drive the hourly count over everything available now; return the table."""
+def start_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
+                        label: str = "hourly-active", max_lateness: str | None = None,
+                        every: str | None = "1 minute") -> StreamingQuery:
+    """Start the hourly count as a long-running query (micro-batch ``every``);
+    ``every=None`` processes what is available now and stops."""
     _use_rocksdb(store.spark)
-    query = (hourly_counts(logins, max_lateness).writeStream.outputMode("update")
-             .foreachBatch(_merge_hourly(store, label))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (hourly_counts(logins, max_lateness).writeStream.outputMode("update")
+              .foreachBatch(_merge_hourly(store, label))
+              .option("checkpointLocation", checkpoint))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def hourly_active_table(store: SnapshotStore) -> DataFrame:
+    """The published hourly counts with their window bounds."""
     table = store.read_any(HOURLY_TABLE)
     if table is None:
         table = store.spark.createDataFrame(
@@ -98,15 +104,26 @@ def run_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
         "active_customers")
 
 
+def run_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
+                      label: str = "hourly-active", max_lateness: str | None = None
+                      ) -> DataFrame:
+    """Drive the hourly count over everything available now; return the table."""
+    start_hourly_active(store, logins, checkpoint, label, max_lateness,
+                        every=None).awaitTermination()
+    return hourly_active_table(store)
+
+
 def stream_hourly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder, "hourly-active")
     return run_hourly_active(store, login_stream(spark, folder),
                              f"{store.root}/_checkpoints/hourly-active")
 
 
-def run_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str,
-                      as_of: dt.datetime = AS_OF, label: str = "login-rescore") -> DataFrame:
-    """Rescore the customers of each login micro-batch; return the final scores."""
+def start_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str,
+                        as_of: dt.datetime = AS_OF, label: str = "login-rescore",
+                        every: str | None = "1 minute") -> StreamingQuery:
+    """Start login-driven rescoring as a long-running query (micro-batch ``every``);
+    ``every=None`` processes what is available now and stops."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         mark = f"{label}:{batch_id}"
         if store.has_mark(mark):
@@ -121,10 +138,16 @@ def run_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str,
             return
         score_and_publish(store, due, as_of, marks=[mark])
 
-    query = (logins.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (logins.writeStream.foreachBatch(sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
+def run_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str,
+                      as_of: dt.datetime = AS_OF, label: str = "login-rescore") -> DataFrame:
+    """Rescore the customers of each login micro-batch; return the final scores."""
+    start_login_rescore(store, logins, checkpoint, as_of, label, every=None).awaitTermination()
     return store.read("churn_predictions")
 
 

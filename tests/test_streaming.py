@@ -97,3 +97,14 @@ def test_hourly_active_with_a_lateness_horizon(spark, sf01, duck01):
                                max_lateness="3 days")
     # One file is one micro-batch, so nothing is late here: the counts stay exact.
     assert assert_same(out, duck01, sl.HOURLY_ACTIVE_SQL) > 0
+
+
+def test_long_running_hourly_query_processes_and_stops(spark, sf01, duck01):
+    store = _store(spark, sf01)
+    query = sl.start_hourly_active(store, sl.login_stream(spark, sf01), f"{store.root}/_ck",
+                                   every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert assert_same(sl.hourly_active_table(store), duck01, sl.HOURLY_ACTIVE_SQL) > 0
