@@ -20,10 +20,14 @@ from churnwise.sources.schemas import TABLE_NAMES
 from churnwise.sources.tables import BankTables
 
 Ids = Iterable[int] | DataFrame | None
+# An explicit id list up to this size becomes an IN filter, which Catalyst pushes
+# into every customer-keyed Parquet scan; larger selections stay DataFrames.
+LITERAL_IDS = 10_000
+Selection = DataFrame | tuple[int, ...] | None
 
 
-def id_frame(tables: BankTables, ids: Ids) -> DataFrame | None:
-    """Normalise an id selection to a one-column DataFrame, or None for "all".
+def id_frame(tables: BankTables, ids: Ids) -> Selection:
+    """Normalise an id selection: None for "all", a tuple of ids, or a DataFrame.
 
     An absent or empty selection means every customer.  A DataFrame selection
     is tested for emptiness with a one-row probe, never collected.
@@ -33,18 +37,26 @@ def id_frame(tables: BankTables, ids: Ids) -> DataFrame | None:
     if isinstance(ids, DataFrame):
         frame = ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
         return None if frame.isEmpty() else frame
-    values = sorted({int(i) for i in ids})
+    values = tuple(sorted({int(i) for i in ids}))
     if not values:
         return None
+    if len(values) <= LITERAL_IDS:
+        return values
     schema = T.StructType([T.StructField("customer_id", T.LongType(), False)])
     return tables.spark.createDataFrame([(v,) for v in values], schema)
 
 
-def _restrict(df: DataFrame, ids: DataFrame | None) -> DataFrame:
-    return df if ids is None else df.join(ids, "customer_id", "left_semi")
+def restrict(df: DataFrame, ids: Selection) -> DataFrame:
+    """Keep rows whose customer_id is selected (IN filter or semi join)."""
+    if ids is None:
+        return df
+    if isinstance(ids, tuple):
+        return df.where(F.col("customer_id").isin(*ids))
+    return df.join(ids, "customer_id", "left_semi")
+
 
 
-def primary_links(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
+def primary_links(tables: BankTables, ids: Selection = None) -> DataFrame:
     """Distinct (account_id, customer_id) pairs held in the primary role.
 
     Re-delivered holder rows are exact copies; the distinct collapses them in
@@ -53,16 +65,16 @@ def primary_links(tables: BankTables, ids: DataFrame | None = None) -> DataFrame
     """
     links = (tables.holders.where(is_value("role", "primary"))
              .select("account_id", "customer_id").distinct())
-    return _restrict(links, ids)
+    return restrict(links, ids)
 
 
 def per_primary_link(tables: BankTables, per_account: DataFrame,
-                     ids: DataFrame | None = None) -> DataFrame:
+                     ids: Selection = None) -> DataFrame:
     """Attach per-account values (one row per account_id) to each primary link."""
     return primary_links(tables, ids).join(per_account, "account_id")
 
 
-def active_primary_balance(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
+def active_primary_balance(tables: BankTables, ids: Selection = None) -> DataFrame:
     """customer_id, balance_sum: sum of active primary account balances (null if none)."""
     active = (tables.accounts.where(is_value("status", "active"))
               .select("account_id", "balance"))
@@ -71,9 +83,9 @@ def active_primary_balance(tables: BankTables, ids: DataFrame | None = None) ->
             .agg(F.sum("balance").alias("balance_sum")))
 
 
-def active_card_facts(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
+def active_card_facts(tables: BankTables, ids: Selection = None) -> DataFrame:
     """customer_id, active_cards, credit_limit, card_outstanding, card_type over active cards."""
-    cards = _restrict(tables.cards.where(is_value("status", "active")), ids)
+    cards = restrict(tables.cards.where(is_value("status", "active")), ids)
     return (cards.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("active_cards"),
                  F.max("credit_limit").alias("credit_limit"),
@@ -87,7 +99,7 @@ def _fan_out(balance_sum: Column, active_cards: Column) -> Column:
     return (balance_sum * multiplier).cast(T.DecimalType(22, 2))
 
 
-def customer_facts(tables: BankTables, ids: DataFrame | None = None,
+def customer_facts(tables: BankTables, ids: Selection = None,
                    fan_out: bool = True) -> DataFrame:
     """One row per customer with the derived facts every report shares.
 
@@ -95,10 +107,10 @@ def customer_facts(tables: BankTables, ids: DataFrame | None = None,
     summed), ``balance`` (0 instead of null), ``credit_card``, ``active_member``,
     the behaviour metrics and the active-card details.
     """
-    customers = _restrict(tables.customers, ids)
+    customers = restrict(tables.customers, ids)
     balances = active_primary_balance(tables, ids)
     cards = active_card_facts(tables, ids)
-    behavior = _restrict(tables.behavior, ids).select(
+    behavior = restrict(tables.behavior, ids).select(
         "customer_id", "txn_count_30d", "avg_balance", "complaint_count", "login_frequency")
     joined = (customers.join(balances, "customer_id", "left")
               .join(cards, "customer_id", "left")

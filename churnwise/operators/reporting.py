@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from churnwise.functions.columns import (AS_OF, HIGH_RISK, MEDIUM_RISK, as_timestamp, cents_total,
                                         mean_half_up, risk_band)
-from churnwise.operators.features import (CUSTOMER_FACTS_CTE, LOAN_SUMMARY_SQL, customer_facts,
-                                          loan_summary)
+from churnwise.operators.features import (CUSTOMER_FACTS_CTE, LOAN_SUMMARY_SQL, Ids, Selection,
+                                          customer_facts, id_frame, loan_summary, restrict)
 from churnwise.operators.ids import with_sequential_ids
 from churnwise.sources.tables import BankTables
 
@@ -155,14 +155,11 @@ def customer_list(tables: BankTables, band: str | None = None, limit: int = 500,
             .orderBy(*order))
 
 
-def customer_360(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
+def customer_360(tables: BankTables, ids: Selection = None) -> DataFrame:
     """Every customer's list row plus active-card details and active-loan totals."""
     facts = customer_facts(tables, ids)
-    scores = _stored_scores(tables)
-    loans = loan_summary(tables)
-    if ids is not None:
-        scores = scores.join(ids, "customer_id", "left_semi")
-        loans = loans.join(ids, "customer_id", "left_semi")
+    scores = restrict(_stored_scores(tables), ids)
+    loans = restrict(loan_summary(tables), ids)
     joined = (facts.join(scores, "customer_id", "left")
               .join(loans, "customer_id", "left")
               .withColumn("risk_score", F.coalesce(F.col("stored_score"), F.lit(0))
@@ -175,18 +172,19 @@ def customer_360(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
 
 
 def customer_detail(tables: BankTables, customer_id: int) -> DataFrame:
-    """The customer-360 row of one customer, or no row for an unknown id."""
-    ids = tables.spark.createDataFrame(
-        [(int(customer_id),)], T.StructType([T.StructField("customer_id", T.LongType(), False)]))
-    return customer_360(tables, F.broadcast(ids))
+    """The customer-360 row of one customer, or no row for an unknown id.
+
+    The id becomes an equality filter pushed into every customer-keyed scan.
+    """
+    return customer_360(tables, (int(customer_id),))
 
 
-def customer_card(tables: BankTables, ids: DataFrame | None = None) -> DataFrame:
+def customer_card(tables: BankTables, ids: Ids = None) -> DataFrame:
     """All stored customer fields, balance (null when nothing summed), raw score."""
-    facts = customer_facts(tables, ids)
-    scores = tables.predictions.select("customer_id", "risk_score", "last_updated")
-    if ids is not None:
-        scores = scores.join(ids, "customer_id", "left_semi")
+    selected = id_frame(tables, ids)
+    facts = customer_facts(tables, selected)
+    scores = restrict(tables.predictions.select("customer_id", "risk_score", "last_updated"),
+                      selected)
     return (facts.join(scores, "customer_id", "left")
             .select("customer_id", "name", "age", "gender", "country", "salary", "tenure",
                     "prd_number", "credit_score", "created_at",
