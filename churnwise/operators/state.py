@@ -145,12 +145,15 @@ def normalize_scores(predictions: DataFrame) -> DataFrame:
 
     Decimal rounding is half away from zero.  Not idempotent: scores still
     below 1.01 after one pass are rescaled again by a second pass, so the job
-    runs only when asked for.
+    runs only when asked for.  A malformed score of -10 or less, whose
+    rescaled value would not fit decimal(5,2), is left as stored instead of
+    failing the whole job.
     """
     s = F.col("risk_score")
+    rescale = (s < F.lit(1.01).cast(SCORE)) & (s > F.lit(-10).cast(SCORE))
     return predictions.select(
         "customer_id",
-        F.when(s < F.lit(1.01).cast(SCORE), F.round(s * F.lit(100), 2).cast(SCORE))
+        F.when(rescale, F.round(s * F.lit(100), 2).cast(SCORE))
         .otherwise(s).alias("risk_score"),
         "last_updated")
 
@@ -231,7 +234,8 @@ FROM merged
 
 SCORES_NORMALIZED_SQL = """
 SELECT customer_id,
-       CASE WHEN risk_score < 1.01 THEN CAST(round(risk_score * 100, 2) AS DECIMAL(5,2))
+       CASE WHEN risk_score < 1.01 AND risk_score > -10
+            THEN CAST(round(risk_score * 100, 2) AS DECIMAL(5,2))
             ELSE risk_score END AS risk_score,
        last_updated
 FROM churn_predictions

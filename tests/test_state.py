@@ -124,3 +124,10 @@ def test_state_transitions_match_reference_sql(spark, sf01, duck01):
                        st.ALERTS_AFTER_SCORING_SQL.format(actions=actions_sql)) > 0
     assert assert_same(st.normalize_scores(t.predictions), duck01,
                        st.SCORES_NORMALIZED_SQL) > 0
+
+
+def test_normalize_leaves_unrepresentable_scores_alone(spark):
+    # A made-up malformed score that cannot be rescaled into decimal(5,2).
+    t = tables(spark, churn_predictions=[(1, D("-50.00"), T0), (2, D("-0.50"), T0)])
+    rows = {r["customer_id"]: r["risk_score"] for r in st.normalize_scores(t.predictions).collect()}
+    assert rows == {1: D("-50.00"), 2: D("-50.00")}
