@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -55,13 +56,18 @@ def train_model(rows: DataFrame, settings: dict | None = None) -> PipelineModel:
     counts = train.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos, n = float(counts["pos"] or 0.0), float(counts["n"] or 0.0)
     ratio = (n - pos) / pos if pos > 0 else 1.0
+    # Persisted once: the fit makes several passes (label metadata, instance
+    # extraction), which would otherwise each re-run the feature joins.
     weighted = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(ratio))
-                                .otherwise(F.lit(1.0)))
+                                .otherwise(F.lit(1.0))).persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         **(settings or GBT_SETTINGS))
-    return Pipeline(stages=[assembler, gbt]).fit(weighted)
+    try:
+        return Pipeline(stages=[assembler, gbt]).fit(weighted)
+    finally:
+        weighted.unpersist()
 
 
 def score_with_model(model: PipelineModel, encoded: DataFrame) -> DataFrame:
