@@ -202,3 +202,60 @@ SELECT risk_band,
 FROM churn_alerts WHERE alert_sent = 0
 GROUP BY 1, 2
 """
+
+
+def txn_velocity_drop(tables: BankTables, as_of: dt.datetime = AS_OF,
+                      days: int = 30) -> DataFrame:
+    """Customers whose successful transactions on primary accounts in the last
+    ``days`` fell to half or less of the ``days`` before (and were not zero).
+
+    Transactions are counted per account and window first (distinct txn_id,
+    so re-delivered copies count once), then summed over each customer's
+    primary accounts: the busiest account is reduced in its own map tasks.
+    """
+    end = as_timestamp(as_of)
+    mid = as_timestamp(as_of - dt.timedelta(days=days))
+    start = as_timestamp(as_of - dt.timedelta(days=2 * days))
+    t = F.col("txn_date")
+    txns = (tables.txns.where(is_value("status", "success") & (t >= start) & (t < end))
+            .groupBy("account_id")
+            .agg(F.countDistinct(F.when(t >= mid, F.col("txn_id"))).alias("_recent"),
+                 F.countDistinct(F.when(t < mid, F.col("txn_id"))).alias("_prior")))
+    per_customer = (per_primary_link(tables, txns).groupBy("customer_id")
+                    .agg(F.sum("_recent").alias("txns_recent"),
+                         F.sum("_prior").alias("txns_prior")))
+    return (per_customer
+            .where((F.col("txns_prior") > 0) & (F.col("txns_recent") * 2 <= F.col("txns_prior")))
+            .join(tables.customers.select("customer_id"), "customer_id", "left_semi")
+            .select("customer_id", F.col("txns_prior").cast(T.LongType()).alias("txns_prior"),
+                    F.col("txns_recent").cast(T.LongType()).alias("txns_recent"),
+                    (F.col("txns_recent") / F.col("txns_prior")).alias("ratio")))
+
+
+TXN_VELOCITY_DROP_SQL = """
+WITH links AS (
+  SELECT DISTINCT account_id, customer_id FROM account_holders
+  WHERE lower(trim(role)) = 'primary'
+), t AS (
+  SELECT account_id,
+         COUNT(DISTINCT CASE WHEN txn_date >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                             THEN txn_id END) AS recent,
+         COUNT(DISTINCT CASE WHEN txn_date < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                             THEN txn_id END) AS prior
+  FROM account_txns
+  WHERE lower(trim(status)) = 'success'
+    AND txn_date >= TIMESTAMPTZ '2023-12-02 00:00:00+00'
+    AND txn_date < TIMESTAMPTZ '2024-01-31 00:00:00+00'
+  GROUP BY account_id
+), c AS (
+  SELECT l.customer_id, SUM(t.recent) AS recent, SUM(t.prior) AS prior
+  FROM links l JOIN t ON t.account_id = l.account_id
+  GROUP BY l.customer_id
+)
+SELECT c.customer_id, CAST(c.prior AS BIGINT) AS txns_prior,
+       CAST(c.recent AS BIGINT) AS txns_recent,
+       CAST(c.recent AS DOUBLE) / c.prior AS ratio
+FROM c
+WHERE c.prior > 0 AND c.recent * 2 <= c.prior
+  AND c.customer_id IN (SELECT customer_id FROM bank_customers)
+"""

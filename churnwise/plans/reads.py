@@ -147,3 +147,7 @@ def dormant_high_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_aging(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.alert_aging(_tables(spark, folder))
+
+
+def txn_velocity_drop(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.txn_velocity_drop(_tables(spark, folder))

@@ -170,3 +170,12 @@ def test_alert_aging_matches_reference_sql(spark, data_root, folder):
     rows = assert_same(ex.alert_aging(BankTables.from_folder(spark, path)),
                        duck_connection(path), ex.ALERT_AGING_SQL)
     assert rows > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_txn_velocity_drop_matches_reference_sql(spark, data_root, folder):
+    from churnwise.operators import exposure as ex
+    path = f"{data_root}/{folder}"
+    rows = assert_same(ex.txn_velocity_drop(BankTables.from_folder(spark, path)),
+                       duck_connection(path), ex.TXN_VELOCITY_DROP_SQL)
+    assert rows > 0
