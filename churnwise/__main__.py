@@ -46,6 +46,7 @@ JOBS = {
     "dormant_high_value": reads.dormant_high_value,
     "alert_aging": reads.alert_aging,
     "txn_velocity_drop": reads.txn_velocity_drop,
+    "retention_call_list": reads.retention_call_list,
     "customer_360": publish.customer_360,
     "predictions_upsert": publish.predictions_upsert,
     "alerts_after_scoring": publish.alerts_after_scoring,

@@ -259,3 +259,68 @@ FROM c
 WHERE c.prior > 0 AND c.recent * 2 <= c.prior
   AND c.customer_id IN (SELECT customer_id FROM bank_customers)
 """
+
+
+def retention_call_list(tables: BankTables, limit: int = 100,
+                        as_of: dt.datetime = AS_OF) -> DataFrame:
+    """High-risk customers (stored score >= 75) ranked by active primary balance
+    at stake (highest first, ties by id), with their open alert, last login and
+    last ticket before ``as_of``: the list the retention team calls first.
+
+    Balances are summed only for high-risk customers (semi join on their
+    ids); the page of at most ``limit`` ids is chosen by a bounded top-k and
+    only that page is enriched, through a broadcast of the page.
+    """
+    if not 1 <= limit <= 5000:
+        raise ValueError(f"limit must be between 1 and 5000, got {limit}")
+    end = as_timestamp(as_of)
+    high = (tables.predictions.where(F.col("risk_score") >= HIGH_RISK)
+            .select("customer_id", "risk_score")
+            .join(tables.customers.select("customer_id", "name", "country"), "customer_id"))
+    stake = active_primary_balance(tables, high.select("customer_id"))
+    ranked = (high.join(stake, "customer_id", "left")
+              .withColumn("balance_at_stake", F.coalesce(F.col("balance_sum"), F.lit(0))
+                          .cast(T.DecimalType(22, 2))))
+    order = (F.col("balance_at_stake").desc(), F.col("customer_id").asc())
+    page = F.broadcast(ranked.orderBy(*order).limit(limit))
+    ids = page.select("customer_id")
+    alerts = (tables.alerts.where(F.col("alert_sent") == 0).join(ids, "customer_id", "left_semi")
+              .select("customer_id", F.col("alert_id").alias("open_alert_id"),
+                      F.col("created_at").alias("alert_raised_at")))
+    logins = (tables.logins.where(F.col("login_time") < end).join(ids, "customer_id", "left_semi")
+              .groupBy("customer_id").agg(F.max("login_time").alias("last_login_at")))
+    tickets = (tables.tickets.where(F.col("created_at") < end)
+               .join(ids, "customer_id", "left_semi")
+               .groupBy("customer_id").agg(F.max("created_at").alias("last_ticket_at")))
+    return (page.join(alerts, "customer_id", "left").join(logins, "customer_id", "left")
+            .join(tickets, "customer_id", "left")
+            .select("customer_id", "name", "country", "risk_score", "balance_at_stake",
+                    "open_alert_id", "alert_raised_at", "last_login_at", "last_ticket_at")
+            .orderBy(*order))
+
+
+RETENTION_CALL_LIST_SQL = """
+WITH links AS (
+  SELECT DISTINCT account_id, customer_id FROM account_holders
+  WHERE lower(trim(role)) = 'primary'
+), bal AS (
+  SELECT l.customer_id, SUM(a.balance) AS s
+  FROM links l JOIN accounts a ON a.account_id = l.account_id
+  WHERE lower(trim(a.status)) = 'active' GROUP BY l.customer_id
+), page AS (
+  SELECT p.customer_id, c.name, c.country, p.risk_score,
+         CAST(COALESCE(bal.s, 0) AS DECIMAL(22,2)) AS balance_at_stake
+  FROM churn_predictions p JOIN bank_customers c ON c.customer_id = p.customer_id
+  LEFT JOIN bal ON bal.customer_id = p.customer_id
+  WHERE p.risk_score >= 75
+  ORDER BY balance_at_stake DESC, p.customer_id ASC
+  LIMIT 100
+)
+SELECT page.*, a.alert_id AS open_alert_id, a.created_at AS alert_raised_at,
+       (SELECT MAX(login_time) FROM login_activity g WHERE g.customer_id = page.customer_id
+          AND g.login_time < TIMESTAMPTZ '2024-01-31 00:00:00+00') AS last_login_at,
+       (SELECT MAX(created_at) FROM support_tickets k WHERE k.customer_id = page.customer_id
+          AND k.created_at < TIMESTAMPTZ '2024-01-31 00:00:00+00') AS last_ticket_at
+FROM page LEFT JOIN churn_alerts a ON a.customer_id = page.customer_id AND a.alert_sent = 0
+ORDER BY page.balance_at_stake DESC, page.customer_id ASC
+"""

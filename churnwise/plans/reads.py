@@ -151,3 +151,7 @@ def alert_aging(spark: SparkSession, folder: str) -> DataFrame:
 
 def txn_velocity_drop(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.txn_velocity_drop(_tables(spark, folder))
+
+
+def retention_call_list(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.retention_call_list(_tables(spark, folder))

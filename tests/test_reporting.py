@@ -179,3 +179,14 @@ def test_txn_velocity_drop_matches_reference_sql(spark, data_root, folder):
     rows = assert_same(ex.txn_velocity_drop(BankTables.from_folder(spark, path)),
                        duck_connection(path), ex.TXN_VELOCITY_DROP_SQL)
     assert rows > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retention_call_list_matches_reference_sql(spark, data_root, folder):
+    from churnwise.operators import exposure as ex
+    path = f"{data_root}/{folder}"
+    rows = assert_same(ex.retention_call_list(BankTables.from_folder(spark, path)),
+                       duck_connection(path), ex.RETENTION_CALL_LIST_SQL, ordered=True)
+    assert rows > 0
+    with pytest.raises(ValueError):
+        ex.retention_call_list(BankTables.from_folder(spark, path), limit=0)
