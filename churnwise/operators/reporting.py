@@ -435,3 +435,12 @@ SELECT CASE WHEN p.risk_score IS NULL THEN 'None' WHEN p.risk_score >= 75 THEN '
 FROM ({scores}) s LEFT JOIN churn_predictions p ON p.customer_id = s.customer_id
 GROUP BY 1, 2
 """
+
+
+def dashboard_json_sql(limit: int = 500, offset: int = 0) -> str:
+    """Reference SQL of the JSON records; compare as JSON values, not as text."""
+    members = ", ".join(
+        f"'{c}': " + (f"strftime(timezone('UTC', {c}), '%Y-%m-%d %H:%M:%S')"
+                      if c == "score_updated_at" else c) for c in LIST_COLUMNS)
+    return (f"SELECT customer_id, CAST(to_json({{{members}}}) AS VARCHAR) AS record "
+            f"FROM ({customer_list_sql(None, limit, offset)})")

@@ -190,3 +190,11 @@ def test_retention_call_list_matches_reference_sql(spark, data_root, folder):
     assert rows > 0
     with pytest.raises(ValueError):
         ex.retention_call_list(BankTables.from_folder(spark, path), limit=0)
+
+
+def test_dashboard_json_records_equal_reference_as_json(spark, sf01, duck01):
+    import json
+    spark_rows = {r["customer_id"]: json.loads(r["record"]) for r in
+                  rp.dashboard_json_rows(BankTables.from_folder(spark, sf01)).collect()}
+    duck_rows = {k: json.loads(v) for k, v in duck01.sql(rp.dashboard_json_sql()).fetchall()}
+    assert spark_rows == duck_rows and len(spark_rows) == 500
