@@ -89,3 +89,24 @@ def test_customer_360_is_published_for_point_lookups(spark, sf01, duck01):
     assert lookup.count() == 1
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(customer_id," in plan
+
+
+def test_stopped_run_exposes_nothing_and_rerun_matches_clean_run(spark, sf01, monkeypatch):
+    store = _store(spark, sf01)
+    before = store.versions()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(store, "_publish", stop)
+    try:
+        sr.nightly_run(store)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert store.versions() == before            # nothing partial became visible
+    rerun = sr.nightly_run(store)
+    clean = sr.nightly_run(_store(spark, sf01))
+    assert sorted(map(tuple, rerun.predictions.collect())) == \
+        sorted(map(tuple, clean.predictions.collect()))
+    assert sorted(map(tuple, rerun.alerts.collect())) == sorted(map(tuple, clean.alerts.collect()))
