@@ -199,25 +199,31 @@ class SnapshotStore:
         version = (base["version"] or 0) + 1
         tables = dict(base["tables"])
         run = uuid.uuid4().hex[:8]
+        planned = {name: f"{self.root}/data/{name}/v{version}-{run}" for name in frames}
 
-        def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        def write(item: tuple[str, DataFrame]) -> None:
             name, frame = item
-            folder = f"{self.root}/data/{name}/v{version}-{run}"
             out = frame
             if sort_by and name in sort_by:
                 key = sort_by[name]
                 out = frame.repartitionByRange(key).sortWithinPartitions(key)
-            out.write.mode("errorifexists").parquet(folder)
-            return name, folder
+            out.write.mode("errorifexists").parquet(planned[name])
 
-        # Independent tables are written as concurrent Spark jobs, so a
-        # multi-table version fills the cluster instead of queueing job by job.
-        with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
-            tables.update(dict(pool.map(write, frames.items())))
-        tables.update(dict(written or {}))
-        streams = dict(base.get("streams", {}))
-        for mark in marks or []:
-            label, batch = mark.rsplit(":", 1)
-            streams[label] = max(int(batch), int(streams.get(label, -1)))
-        self._publish(version, tables, list(marks or []), streams)
+        try:
+            # Independent tables are written as concurrent Spark jobs, so a
+            # multi-table version fills the cluster instead of queueing job by job.
+            with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
+                list(pool.map(write, frames.items()))
+            tables.update(planned)
+            tables.update(dict(written or {}))
+            streams = dict(base.get("streams", {}))
+            for mark in marks or []:
+                label, batch = mark.rsplit(":", 1)
+                streams[label] = max(int(batch), int(streams.get(label, -1)))
+            self._publish(version, tables, list(marks or []), streams)
+        except BaseException:
+            # Nothing was published: remove the folders written for this version.
+            for folder in [*planned.values(), *(written or {}).values()]:
+                self._fs.delete(self._path_cls(folder), True)
+            raise
         return version

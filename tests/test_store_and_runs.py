@@ -110,3 +110,21 @@ def test_stopped_run_exposes_nothing_and_rerun_matches_clean_run(spark, sf01, mo
     assert sorted(map(tuple, rerun.predictions.collect())) == \
         sorted(map(tuple, clean.predictions.collect()))
     assert sorted(map(tuple, rerun.alerts.collect())) == sorted(map(tuple, clean.alerts.collect()))
+
+
+def test_stopped_run_leaves_no_folders_of_its_own(spark, sf01, monkeypatch):
+    import os
+    store = _store(spark, sf01)
+    monkeypatch.setattr(store, "_publish", lambda *a, **k: (_ for _ in ()).throw(
+        RuntimeError("stopped before publishing")))
+    try:
+        sr.nightly_run(store)
+    except RuntimeError:
+        pass
+    root = store.root.replace("file:", "")
+    data = os.path.join(root, "data")
+    staged = os.path.join(root, "_staging")
+    assert not os.path.isdir(data) or all(not os.listdir(os.path.join(data, d))
+                                          for d in os.listdir(data))
+    assert not os.path.isdir(staged) or \
+        [f for f in os.listdir(staged) if not f.endswith(".json")] == []
