@@ -10,7 +10,9 @@ the manifest of version N under a temporary name and renames it into
 ``_commits``.  Readers only follow manifests, so they see either the whole
 previous version or the whole new one, never a partial write; the previous
 version stays readable throughout.  A job stopped before its rename leaves no
-version behind and simply runs again.  Unchanged tables are not copied: the
+version behind and simply runs again; when the stop is an error inside the
+job, the folders it wrote for the version are removed.  (A killed driver can
+leave unpublished folders behind; no manifest references them.)  Unchanged tables are not copied: the
 new manifest points at their existing folders (version 0 points at the raw
 extract files).
 
