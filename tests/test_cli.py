@@ -21,3 +21,14 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 << 30)
     assert int(small["spark.sql.shuffle.partitions"]) == 40
     assert int(scale_settings(1)["spark.sql.shuffle.partitions"]) == 1
+
+
+def test_jdbc_tables_are_read_only_when_used(spark):
+    import pytest
+    from churnwise.sources.tables import BankTables
+    # A made-up URL: nothing listens there, and nothing is contacted until a table is used.
+    tables = BankTables.from_jdbc(spark, "jdbc:postgresql://127.0.0.1:1/none",
+                                  {"user": "reader", "driver": "org.postgresql.Driver"})
+    from churnwise.operators import features
+    with pytest.raises(Exception):
+        features.model_features(tables).count()
