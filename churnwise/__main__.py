@@ -3,6 +3,10 @@
 Runs one job over a folder of ``<table>.parquet`` extracts with a local Spark
 session (or the session of ``spark-submit``) and either writes the result as
 Parquet or prints its first rows.  ``python -m churnwise --list`` lists jobs.
+
+With ``--store PATH`` the stateful jobs (load, behaviour, nightly, hourly,
+customer 360, legacy rescale) run against a persistent snapshot store whose
+first version is the raw folder, so scheduled runs build on each other.
 """
 
 from __future__ import annotations
@@ -72,6 +76,20 @@ JOBS = {
 }
 
 
+def _store_jobs():
+    from churnwise.plans.quality_jobs import publish_behavior
+    from churnwise.plans.snapshot_load import load_snapshot
+    return {
+        "bank_snapshot_load": lambda store, folder: load_snapshot(store, folder),
+        "behavior_derived": lambda store, folder: publish_behavior(store),
+        "nightly_full_scoring": lambda store, folder: scoring_runs.nightly_run(store).predictions,
+        "hourly_incremental_scoring":
+            lambda store, folder: scoring_runs.hourly_run(store).predictions,
+        "customer_360": lambda store, folder: publish.publish_customer_360(store),
+        "scores_normalized": lambda store, folder: publish.publish_scores_normalized(store),
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m churnwise", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -79,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--store", help="persistent snapshot store for the stateful jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -90,7 +109,15 @@ def main(argv: list[str] | None = None) -> int:
     from churnwise.session import configure, local_session
     active = SparkSession.getActiveSession()
     spark = configure(active) if active else local_session()
-    result = JOBS[args.job](spark, args.folder)
+    if args.store:
+        from churnwise.sources.store import SnapshotStore
+        jobs = _store_jobs()
+        if args.job not in jobs:
+            parser.error(f"--store applies to {', '.join(sorted(jobs))}")
+        store = SnapshotStore.create(spark, args.store, args.folder)
+        result = jobs[args.job](store, args.folder)
+    else:
+        result = JOBS[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

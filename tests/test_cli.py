@@ -32,3 +32,12 @@ def test_jdbc_tables_are_read_only_when_used(spark):
     from churnwise.operators import features
     with pytest.raises(Exception):
         features.model_features(tables).count()
+
+
+def test_cli_store_runs_build_on_each_other(spark, sf01):
+    from churnwise.sources.store import SnapshotStore
+    root = os.path.join(spark.sparkContext.getCheckpointDir(), "cli-store")
+    assert main(["nightly_full_scoring", sf01, "--store", root, "--show", "1"]) == 0
+    assert main(["hourly_incremental_scoring", sf01, "--store", root, "--show", "1"]) == 0
+    versions = SnapshotStore(spark, root).versions()
+    assert versions[0] == 0 and len(versions) >= 3
