@@ -46,6 +46,20 @@ def id_frame(tables: BankTables, ids: Ids) -> Selection:
     return tables.spark.createDataFrame([(v,) for v in values], schema)
 
 
+def ids_frame(spark, ids: Iterable[int] | DataFrame) -> DataFrame:
+    """Requested ids as a one-column ``customer_id`` DataFrame (nulls dropped).
+
+    Accepts a DataFrame (its first column) or any iterable of ids; repeats are
+    kept, as the caller sent them.
+    """
+    if isinstance(ids, DataFrame):
+        frame = ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
+    else:
+        schema = T.StructType([T.StructField("customer_id", T.LongType(), True)])
+        frame = spark.createDataFrame([(None if i is None else int(i),) for i in ids], schema)
+    return frame.where(F.col("customer_id").isNotNull())
+
+
 def restrict(df: DataFrame, ids: Selection) -> DataFrame:
     """Keep rows whose customer_id is selected (IN filter or semi join)."""
     if ids is None:

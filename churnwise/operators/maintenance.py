@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF, as_date
+from churnwise.operators.features import ids_frame
 from churnwise.operators.ids import max_id, with_sequential_ids
 from churnwise.operators.quality import check_customers, failed_rules
 from churnwise.sources.schemas import BANK_CUSTOMERS, BEHAVIOR_SUMMARY
@@ -50,10 +51,12 @@ def insert_customers(customers: DataFrame, requests: DataFrame,
         F.coalesce(F.col("created_at"), as_date(as_of)).alias("created_at"))
 
 
-def seed_behavior(behavior: DataFrame, ids: DataFrame) -> DataFrame:
-    """New behaviour table: a zeroed row for each id that has none (insert-ignore)."""
-    wanted = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct())
+def seed_behavior(behavior: DataFrame, ids) -> DataFrame:
+    """New behaviour table: a zeroed row for each id that has none (insert-ignore).
+
+    ``ids`` is a DataFrame (first column) or a list of customer ids.
+    """
+    wanted = ids_frame(behavior.sparkSession, ids).distinct()
     missing = wanted.join(behavior.select("customer_id"), "customer_id", "left_anti")
     zero_money = F.lit(0).cast(T.DecimalType(12, 2))
     zeros = missing.select(
@@ -109,7 +112,7 @@ CASCADE_ORDER = ("churn_alerts", "churn_predictions", "behavior_summary", "login
                  "account_holders", "accounts", "bank_customers")
 
 
-def cascade_delete(tables: BankTables, ids: DataFrame) -> CascadeResult:
+def cascade_delete(tables: BankTables, ids) -> CascadeResult:
     """Delete customers with every dependent row, then sweep holderless accounts.
 
     Dependents go in order: alerts, scores, behaviour, logins, tickets, loan
@@ -118,10 +121,9 @@ def cascade_delete(tables: BankTables, ids: DataFrame) -> CascadeResult:
     account without any remaining holder, and the customers.  The sweep is
     recomputed from the surviving holders, so deleting a set equals deleting
     its members one at a time.  Cards left pointing at a removed account are
-    reported, not deleted.
+    reported, not deleted.  ``ids`` is a DataFrame (first column) or a list.
     """
-    doomed = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct())
+    doomed = ids_frame(tables.spark, ids).distinct()
 
     def drop_customers(df: DataFrame) -> DataFrame:
         return df.join(doomed, "customer_id", "left_anti")
@@ -151,7 +153,7 @@ def cascade_delete(tables: BankTables, ids: DataFrame) -> CascadeResult:
     return CascadeResult(after_tables, *reports)
 
 
-def cascade_reports(before: BankTables, after: BankTables, ids: DataFrame
+def cascade_reports(before: BankTables, after: BankTables, ids
                     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """counts, removed accounts, dangling cards and per-id outcome of a cascade.
 
@@ -159,8 +161,7 @@ def cascade_reports(before: BankTables, after: BankTables, ids: DataFrame
     been written the counts read Parquet metadata instead of re-running the
     anti joins.
     """
-    doomed = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct())
+    doomed = ids_frame(before.spark, ids).distinct()
     counts = None
     for name in CASCADE_ORDER:
         row = _count_row(name, before.table(name), after.table(name))

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from churnwise.functions.columns import (AS_OF, HIGH_RISK, MEDIUM_RISK, as_timestamp, cents_total,
                                         mean_half_up, risk_band)
 from churnwise.operators.features import (CUSTOMER_FACTS_CTE, LOAN_SUMMARY_SQL, Ids, Selection,
-                                          customer_facts, id_frame, loan_summary, restrict)
+                                          customer_facts, id_frame, ids_frame, loan_summary,
+                                          restrict)
 from churnwise.operators.ids import with_sequential_ids
 from churnwise.sources.tables import BankTables
 
@@ -249,10 +250,9 @@ def recent_login_ids(tables: BankTables, as_of: dt.datetime = AS_OF) -> DataFram
             .select("customer_id").distinct())
 
 
-def customers_exist(tables: BankTables, ids: DataFrame) -> DataFrame:
+def customers_exist(tables: BankTables, ids: Ids) -> DataFrame:
     """For each distinct requested id: does a customer with that id exist?"""
-    wanted = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct())
+    wanted = ids_frame(tables.spark, ids).distinct()
     known = tables.customers.select("customer_id", F.lit(True).alias("_known"))
     return (wanted.join(known, "customer_id", "left")
             .select("customer_id",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF, HIGH_RISK, MEDIUM_RISK, as_timestamp, score_text
+from churnwise.operators.features import ids_frame
 from churnwise.operators.ids import max_id, with_sequential_ids
 
 SCORE = T.DecimalType(5, 2)
@@ -125,10 +126,10 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame,
             .unionByName(numbered.select(*ALERT_COLUMNS)))
 
 
-def mark_actioned(alerts: DataFrame, ids: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Open alerts of the given customers become actioned at ``as_of``."""
-    chosen = (ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct()
+def mark_actioned(alerts: DataFrame, ids, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Open alerts of the given customers (DataFrame or list of ids) become
+    actioned at ``as_of``."""
+    chosen = (ids_frame(alerts.sparkSession, ids).distinct()
               .withColumn("_chosen", F.lit(True)))
     j = alerts.join(chosen, "customer_id", "left")
     hit = F.coalesce(F.col("_chosen"), F.lit(False)) & F.coalesce(F.col("alert_sent") == 0,

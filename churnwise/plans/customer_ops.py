@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
+from churnwise.operators.features import ids_frame
 from churnwise.operators.maintenance import (CASCADE_ORDER, CascadeResult, cascade_delete,
                                              cascade_reports, insert_customers, patch_customers,
                                              seed_behavior, validate_requests)
@@ -94,7 +95,7 @@ class CascadeOutcome:
     dangling_cards: DataFrame
 
 
-def delete_customers(store: SnapshotStore, ids: DataFrame) -> CascadeOutcome:
+def delete_customers(store: SnapshotStore, ids) -> CascadeOutcome:
     """Cascade-delete ``ids`` and publish every changed table as one version.
 
     The surviving tables are written once; the per-table counts and reports
@@ -102,7 +103,7 @@ def delete_customers(store: SnapshotStore, ids: DataFrame) -> CascadeOutcome:
     metadata), and tables and reports are published together.
     """
     before = store.tables()
-    doomed = store.stage(ids.select(F.col(ids.columns[0]).alias("customer_id")), "doomed")
+    doomed = store.stage(ids_frame(store.spark, ids), "doomed")
     result: CascadeResult = cascade_delete(before, doomed)
     written = store.write_tables({name: result.tables.table(name) for name in CASCADE_ORDER})
     after = BankTables.from_frames(store.spark, {

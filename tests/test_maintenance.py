@@ -107,3 +107,18 @@ def test_behavior_seed_is_insert_ignore_and_idempotent(spark):
     assert once.count() == 3
     assert sorted(map(tuple, seed_behavior(once, ids).collect())) == \
         sorted(map(tuple, once.collect()))
+
+
+def test_bulk_operations_accept_plain_id_lists(spark):
+    from churnwise.operators.reporting import customers_exist
+    from churnwise.operators.state import mark_actioned
+    t = _bank(spark)
+    exist = {r["customer_id"]: r["customer_exists"]
+             for r in customers_exist(t, [1, 1, 99, None]).collect()}
+    assert exist == {1: True, 99: False}
+    marked = {r["alert_id"]: r["alert_sent"] for r in mark_actioned(t.alerts, [1]).collect()}
+    assert marked == {1: 1}
+    assert seed_behavior(t.behavior, [3]).where("customer_id = 3").count() == 1
+    listed = cascade_delete(t, [2, 77])
+    framed = cascade_delete(t, spark.createDataFrame([(2,), (77,)], "customer_id long"))
+    assert _snapshot(listed.tables) == _snapshot(framed.tables)
