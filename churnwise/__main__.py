@@ -98,6 +98,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--store", help="persistent snapshot store for the stateful jobs")
+    parser.add_argument("--auto-size", action="store_true",
+                        help="size scan and shuffle partitions from the input folder's size")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -106,9 +108,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folder")
     from pyspark.sql import SparkSession
 
-    from churnwise.session import configure, local_session
+    from churnwise.session import configure, configure_for_input, input_bytes, local_session
     active = SparkSession.getActiveSession()
     spark = configure(active) if active else local_session()
+    if args.auto_size:
+        configure_for_input(spark, input_bytes(spark, args.folder))
     if args.store:
         from churnwise.sources.store import SnapshotStore
         jobs = _store_jobs()

@@ -59,6 +59,14 @@ def scale_settings(input_bytes: int, target_partition_mb: int = 256,
     }
 
 
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under ``folder`` (any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
 def configure_for_input(spark: SparkSession, input_bytes: int, **sizes: int) -> SparkSession:
     """Apply the job settings and the partition sizing for ``input_bytes``."""
     configure(spark)

@@ -41,3 +41,19 @@ def test_cli_store_runs_build_on_each_other(spark, sf01):
     assert main(["hourly_incremental_scoring", sf01, "--store", root, "--show", "1"]) == 0
     versions = SnapshotStore(spark, root).versions()
     assert versions[0] == 0 and len(versions) >= 3
+
+
+def test_auto_size_measures_the_input(spark, sf01):
+    from churnwise.session import input_bytes, scale_settings
+    size = input_bytes(spark, sf01)
+    assert size > 1 << 20
+    saved = {k: spark.conf.get(k, None) for k in scale_settings(size)}
+    try:
+        assert main(["dashboard_stats", sf01, "--auto-size", "--show", "1"]) == 0
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(512 << 20)
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
