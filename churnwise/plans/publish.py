@@ -89,3 +89,35 @@ def scores_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return publish_customer_360(new_store(spark, folder, "c360"))
+
+
+def score_version_drift(store: SnapshotStore, before: int, after: int) -> DataFrame:
+    """Stored-score bands per country in two published versions, side by side.
+
+    One row per (country, risk_band) present in either version: customers in
+    the band before and after, and the change.  Scores are banded as stored
+    (null = Low); customers are matched to their country in the later version.
+    """
+    from pyspark.sql import functions as F
+
+    from churnwise.functions.columns import risk_band
+    people = store.read("bank_customers", after).select("customer_id", "country")
+
+    def bands(version: int, tag: str) -> DataFrame:
+        return (store.read("churn_predictions", version)
+                .join(people, "customer_id")
+                .groupBy(F.col("country").alias(f"{tag}_country"),
+                         risk_band("risk_score").alias(f"{tag}_band"))
+                .agg(F.count(F.lit(1)).alias(f"customers_{tag}")))
+
+    old, new = bands(before, "before"), bands(after, "after")
+    keys = (F.col("before_country").eqNullSafe(F.col("after_country"))
+            & (F.col("before_band") == F.col("after_band")))
+    joined = old.join(new, keys, "full_outer")
+    zero = F.lit(0).cast("bigint")
+    b = F.coalesce(F.col("customers_before"), zero)
+    a = F.coalesce(F.col("customers_after"), zero)
+    return joined.select(
+        F.coalesce(F.col("before_country"), F.col("after_country")).alias("country"),
+        F.coalesce(F.col("before_band"), F.col("after_band")).alias("risk_band"),
+        b.alias("customers_before"), a.alias("customers_after"), (a - b).alias("change"))

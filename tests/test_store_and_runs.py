@@ -128,3 +128,17 @@ def test_stopped_run_leaves_no_folders_of_its_own(spark, sf01, monkeypatch):
                                           for d in os.listdir(data))
     assert not os.path.isdir(staged) or \
         [f for f in os.listdir(staged) if not f.endswith(".json")] == []
+
+
+def test_score_version_drift_accounts_for_every_scored_customer(spark, sf01):
+    from churnwise.plans.publish import score_version_drift
+    store = _store(spark, sf01)
+    run = sr.nightly_run(store)
+    drift = score_version_drift(store, 0, run.version)
+    from pyspark.sql import functions as F
+    totals = drift.agg(F.sum("customers_before"), F.sum("customers_after")).first()
+    customers = store.read("bank_customers").select("customer_id")
+    before = store.read("churn_predictions", 0).join(customers, "customer_id").count()
+    after = store.read("churn_predictions", run.version).join(customers, "customer_id").count()
+    assert (totals[0], totals[1]) == (before, after)
+    assert drift.where("change <> customers_after - customers_before").count() == 0
