@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.text import run_hashes
+
 SHINGLE = 5
 BANDS = 16
 CONTAINMENT = 0.8
@@ -48,12 +50,6 @@ def _tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+"), "")
 
 
-def _shingle_hashes(tokens: str) -> Column:
-    count = F.size(tokens) - SHINGLE + 1
-    return F.when(count >= 1, F.transform(F.sequence(F.lit(1), count),
-                                          lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE))))
-
-
 def _shingles(tokens: str) -> Column:
     count = F.size(tokens) - SHINGLE + 1
     return F.when(count >= 1, F.transform(
@@ -70,8 +66,8 @@ def notice_minima(spark, notices=NOTICES) -> DataFrame:
     """One row per notice and band: the minimum, its shingle and its place."""
     frame = (spark.createDataFrame(list(notices), "license string, notice string")
              .withColumn("tokens", _tokens(F.col("notice")))
-             .withColumn("hashes", _shingle_hashes("tokens"))
-             .where(F.col("hashes").isNotNull()))
+             .withColumn("hashes", run_hashes("tokens", SHINGLE))
+             .where(F.size("hashes") > 0))
     return (frame.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
             .withColumn("m", F.array_min(_ranked(F.col("hashes"), F.col("band"))))
             .select("license", "notice", "band", F.size("hashes").alias("length"),
@@ -94,7 +90,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "minimum long, anchor long, place int")
     anchors = sorted({r["anchor"] for r in rows})
     hashed = (docs.select(F.col(doc_id).alias("doc_id"), _tokens(F.col(text)).alias("w"))
-              .withColumn("h", _shingle_hashes("w")))
+              .withColumn("h", run_hashes("w", SHINGLE)))
     hits = hashed.withColumn("at", F.filter(
         F.transform("h", lambda h, i: F.when(h.isin(*anchors), i)), lambda i: i.isNotNull()))
     # The outer form keeps Spark from testing the texts once more before the explode.

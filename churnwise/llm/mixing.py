@@ -27,6 +27,7 @@ from churnwise.llm.text import stage, words
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
+LONG = 4             # times its source's mean size, from which a document is settled first
 
 
 def source_targets(sizes: dict, weights=WEIGHTS, most: int = MAX_COPIES) -> dict:
@@ -124,23 +125,39 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     targets = source_targets({r["source"]: r["words"] for r in totals}, weights, most)
     spark = docs.sparkSession
     plan = spark.createDataFrame(
-        [(r["source"], int(r["words"]), float(targets[r["source"]]),
+        [(r["source"], int(r["words"]), r["n"], float(targets[r["source"]]),
           targets[r["source"]] / r["words"] if r["words"] else 0.0) for r in totals],
-        "source string, source_size long, target double, ratio double")
+        "source string, source_size long, rows long, target double, ratio double")
     planned = (sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"]))
                .drop(plan["source"]))
+    largest = max([r["n"] for r in totals], default=0)
+    # Long documents first: the others then make up for what their rounding left over.
+    long_ = F.col("size") > LONG * F.col("source_size") / F.col("rows")
+    first = stage(_rounded(planned.where(long_), largest), "mix-long")
+    used = first.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("used"),
+                                       F.sum("size").alias("long_size"))
+    rest = planned.where(~long_).join(
+        F.broadcast(used.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")),
+        "left").drop("s")
+    left = F.col("target") - F.coalesce("used", F.lit(0))
+    size = F.col("source_size") - F.coalesce("long_size", F.lit(0))
+    ratio = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.try_divide(left, size)))
+    second = _rounded(rest.withColumn("ratio", F.coalesce(ratio, F.lit(0.0))), largest)
+    return first.unionByName(second).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies", "row_key")
+
+
+def _rounded(planned: DataFrame, largest: int) -> DataFrame:
+    """Whole copies per document for its source's ratio."""
     whole = F.floor(F.col("ratio") + 1e-12)
     share = F.greatest(F.col("ratio") - whole, F.lit(0.0))
     open_ = (planned.where((F.col("size") > 0) & (share > 1e-12))
              .select("source", "row_key", "size", share.alias("p")).dropDuplicates(["row_key"]))
-    largest = max([r["n"] for r in totals], default=0)
-    extra = pivotal_round(open_, largest)
     copies = F.when(F.col("size") > 0, whole + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return (planned.join(extra, "row_key", "left")
-            .withColumn("copies", copies.cast("int"))
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken"), "source", "copies",
-                    "row_key"))
+    return (planned.join(pivotal_round(open_, largest), "row_key", "left")
+            .select("doc_id", "source", "size", "source_size", "target", "row_key",
+                    copies.cast("int").alias("copies")))
 
 
 def apply_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.text import words
+from churnwise.llm.text import run_hashes, words
 
 WINDOW = 8  # words per window when looking for repeated passages
 MIN_WORDS = 20
@@ -43,16 +43,12 @@ def statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     base = docs.select(F.col(doc_id).alias("doc_id"), t.alias("t"), words(t).alias("w"))
     lines = F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     stop = F.filter("w", lambda x: F.lower(x).isin(*STOP_WORDS))
-    # A window is compared by the 64-bit hash of its words.
-    windows = F.when(F.size("w") >= WINDOW,
-                     F.transform(F.sequence(F.lit(1), F.size("w") - WINDOW + 1),
-                                 lambda i: F.xxhash64(F.slice("w", i, WINDOW))))
     counted = base.select(
         "doc_id", F.size("w").cast("long").alias("n_words"),
         F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("t", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"), F.size(stop).cast("long").alias("n_stop_words"),
-        F.coalesce(windows, F.array().cast("array<long>")).alias("h"))
+        run_hashes("w", WINDOW).alias("h"))  # a window is compared by its hash
     # Only documents that repeat a window pay for sorting their windows.
     repeats = F.size(F.array_distinct("h")) < F.size("h")
     ordered = counted.withColumn("s", F.when(repeats, F.sort_array(F.transform(

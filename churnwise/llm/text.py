@@ -18,6 +18,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
+def run_hashes(tokens: str, length: int) -> Column:
+    """A 64-bit hash of the ``length`` tokens from each place on; empty for fewer tokens.
+
+    Tokens are read one by one because a slice would copy the whole array each time.
+    """
+    count = F.size(tokens) - length + 1
+    return F.when(count >= 1, F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda i: F.xxhash64(*(F.get(tokens, i + k) for k in range(length))))
+    ).otherwise(F.array().cast("array<long>"))
+
+
 def work_folder(spark, label: str) -> str:
     """A fresh folder name under the session's shared checkpoint folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
