@@ -151,7 +151,8 @@ def _anchor_lists(texts: DataFrame, buckets: int) -> DataFrame:
     packed = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
                         ("anchors", pa.binary())])
     lists = pa.schema([("key", pa.int64()), ("anchors", pa.binary())])
-    return (texts.select("key", "text")
+    # All columns, so that the exchange below equals the other passes' and is reused.
+    return (texts.select("key", "text", "doc_id")
             .mapInArrow(collect, "bucket int, keys binary, counts binary, anchors binary")
             .repartition(buckets, "bucket").mapInArrow(repeated, "key long, anchors binary")
             .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
