@@ -20,9 +20,8 @@ from churnwise.sources.schemas import TABLE_NAMES
 from churnwise.sources.tables import BankTables
 
 Ids = Iterable[int] | DataFrame | None
-# An explicit id list up to this size becomes an IN filter, which Catalyst pushes
-# into every customer-keyed Parquet scan; larger selections stay DataFrames.
-LITERAL_IDS = 10_000
+# An explicit id list becomes an IN filter, which Catalyst pushes into every
+# customer-keyed Parquet scan; a selection that Spark computes stays a DataFrame.
 Selection = DataFrame | tuple[int, ...] | None
 
 
@@ -38,12 +37,7 @@ def id_frame(tables: BankTables, ids: Ids) -> Selection:
         frame = ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
         return None if frame.isEmpty() else frame
     values = tuple(sorted({int(i) for i in ids}))
-    if not values:
-        return None
-    if len(values) <= LITERAL_IDS:
-        return values
-    schema = T.StructType([T.StructField("customer_id", T.LongType(), False)])
-    return tables.spark.createDataFrame([(v,) for v in values], schema)
+    return values or None
 
 
 def ids_frame(spark, ids: Iterable[int] | DataFrame) -> DataFrame:

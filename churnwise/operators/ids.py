@@ -5,6 +5,10 @@ Instead the rows are range-partitioned on the ordering key and sorted inside
 each partition; per-partition row counts (one small row per partition) give
 each partition its starting offset.  The result equals a global rank by the
 key, whatever the partition boundaries, so reruns assign the same ids.
+
+Spark draws range boundaries from a sample, so partitioning twice can place rows
+differently.  The partitioned rows are therefore written once to the shared
+checkpoint folder, and both the counts and the ids come from those files.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.session import shared_folder
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -24,12 +30,14 @@ def with_sequential_ids(df: DataFrame, order: str | list[Column], start: int, id
     order the rows totally (no ties), which makes the ids deterministic.
     """
     spark = df.sparkSession
+    shared_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(order)] if isinstance(order, str) else list(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_mono", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mono"), _PART_SHIFT)))
+              .withColumn("_part", F.shiftright(F.col("_mono"), _PART_SHIFT))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded side, safe to broadcast.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,6 @@ from churnwise.functions.columns import (AS_OF, HIGH_RISK, MEDIUM_RISK, as_times
 from churnwise.operators.features import (CUSTOMER_FACTS_CTE, LOAN_SUMMARY_SQL, Ids, Selection,
                                           customer_facts, id_frame, ids_frame, loan_summary,
                                           restrict)
-from churnwise.operators.ids import with_sequential_ids
 from churnwise.sources.tables import BankTables
 
 LIST_COLUMNS = (
@@ -32,9 +31,9 @@ LIST_COLUMNS = (
 BANDS = ("High", "Medium", "Low")
 MAX_PAGE = 5000
 MAX_ALERT_PAGE = 100
-# Beyond this many rows before a page's end, every task of a top-k would keep
-# offset + limit rows; deeper pages rank all candidates by range partitioning.
-DEEP_PAGE = 100_000
+# Width of the id ranges that a page's candidates are counted in; a task ranks at
+# most this many customers of one score.
+PAGE_RANGE = 50_000
 
 
 def check_page(limit: int, offset: int, max_limit: int = MAX_PAGE) -> None:
@@ -132,22 +131,46 @@ def _list_rows(facts: DataFrame) -> DataFrame:
     return facts.select(*_list_columns())
 
 
+def _page(candidates: DataFrame, limit: int, offset: int) -> DataFrame:
+    """The candidates ranked offset + 1 to offset + limit.
+
+    Candidates are counted per score, then per id range of the scores that the page
+    touches.  Only rows of the touched ranges are ranked, each from the number of
+    rows before its range.  There are at most as many scores as decimal(5,2) has
+    values and as many touched ranges as the page has rows, so both are broadcast.
+    """
+    def touched(counts: DataFrame, start: Column, window) -> DataFrame:
+        before = start + F.coalesce(F.sum("_n").over(
+            window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        return (counts.withColumn("_before", before)
+                .where((F.col("_before") < offset + limit)
+                       & (F.col("_before") + F.col("_n") > offset)).drop("_n"))
+
+    ranged = candidates.withColumn("_range", F.floor(F.col("customer_id") / PAGE_RANGE))
+    scores = touched(ranged.groupBy("risk_score").agg(F.count(F.lit(1)).alias("_n")), F.lit(0),
+                     Window.orderBy(F.col("risk_score").desc()))
+    inside = ranged.join(F.broadcast(scores), "risk_score")
+    ranges = touched(inside.groupBy("risk_score", "_range", "_before")
+                     .agg(F.count(F.lit(1)).alias("_n")), F.col("_before"),
+                     Window.partitionBy("risk_score").orderBy("_range"))
+    rank = F.col("_before") + F.row_number().over(
+        Window.partitionBy("risk_score", "_range").orderBy("customer_id"))
+    return (ranged.join(F.broadcast(ranges), ["risk_score", "_range"])
+            .withColumn("_rank", rank)
+            .where((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit))
+            .select(*candidates.columns))
+
+
 def customer_list(tables: BankTables, band: str | None = None, limit: int = 500,
-                  offset: int = 0, deep_page: int = DEEP_PAGE) -> DataFrame:
+                  offset: int = 0) -> DataFrame:
     """One page of customers ranked by stored score (desc), ties by id (asc).
 
-    Shallow pages use a bounded top-k; pages ending past ``deep_page`` rank the
-    narrow (customer_id, score) candidates with a range-partitioned global rank
-    and keep ranks offset+1 .. offset+limit, so no task holds the whole prefix.
+    The cost does not depend on how deep the page lies (see :func:`_page`).
     """
     check_page(limit, offset)
     order = (F.col("risk_score").desc(), F.col("customer_id").asc())
     candidates = _ranked_candidates(tables, band)
-    if offset + limit <= deep_page:
-        page = candidates.orderBy(*order).offset(offset).limit(limit)
-    else:
-        ranked = with_sequential_ids(candidates, list(order), 0, "_rank")
-        page = ranked.where((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit))
+    page = _page(candidates, limit, offset)
     # The page holds at most ``limit`` (<= 5000) rows: a proven bound, so it is
     # broadcast into every branch of the fact build.
     page_ids = F.broadcast(page)

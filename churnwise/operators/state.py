@@ -146,15 +146,18 @@ def normalize_scores(predictions: DataFrame) -> DataFrame:
 
     Decimal rounding is half away from zero.  Not idempotent: scores still
     below 1.01 after one pass are rescaled again by a second pass, so the job
-    runs only when asked for.  A malformed score of -10 or less, whose
-    rescaled value would not fit decimal(5,2), is left as stored instead of
-    failing the whole job.
+    runs only when asked for.  A score of -10 or less cannot be rescaled
+    within decimal(5,2): it stops the job with a message that names the customer.
     """
     s = F.col("risk_score")
-    rescale = (s < F.lit(1.01).cast(SCORE)) & (s > F.lit(-10).cast(SCORE))
+    rescale = s < F.lit(1.01).cast(SCORE)
+    impossible = F.raise_error(F.concat(
+        F.lit("risk_score "), s.cast("string"), F.lit(" of customer "),
+        F.col("customer_id").cast("string"), F.lit(" does not fit the 0-100 scale")))
     return predictions.select(
         "customer_id",
-        F.when(rescale, F.round(s * F.lit(100), 2).cast(SCORE))
+        F.when(s <= F.lit(-10).cast(SCORE), impossible.cast(SCORE))
+        .when(rescale, F.round(s * F.lit(100), 2).cast(SCORE))
         .otherwise(s).alias("risk_score"),
         "last_updated")
 

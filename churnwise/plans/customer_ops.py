@@ -42,18 +42,19 @@ class OnboardingResult:
 def onboard_customers(store: SnapshotStore, requests: DataFrame,
                       as_of: dt.datetime = AS_OF) -> OnboardingResult:
     """Insert accepted requests and seed their behaviour rows in one version."""
-    tables = store.tables()
-    inserted = store.stage(insert_customers(tables.customers, requests, as_of), "inserted")
-    outcomes = (validate_requests(requests)
-                .join(inserted.select("request_id", F.col("customer_id")
-                                      .alias("new_customer_id")), "request_id", "left")
-                .select("request_id", "accepted", "failed_rules", "new_customer_id"))
-    customers = tables.customers.unionByName(
-        inserted.select(*BANK_CUSTOMERS.fieldNames()))
-    behavior = seed_behavior(tables.behavior, inserted.select("customer_id"))
-    version = store.commit({"bank_customers": customers, "behavior_summary": behavior,
-                            "onboarding_outcomes": outcomes})
-    store.release_staged()
+    def insert(base: int) -> int:
+        tables = store.tables(base)
+        inserted = store.stage(insert_customers(tables.customers, requests, as_of), "inserted")
+        outcomes = (validate_requests(requests)
+                    .join(inserted.select("request_id", F.col("customer_id")
+                                          .alias("new_customer_id")), "request_id", "left")
+                    .select("request_id", "accepted", "failed_rules", "new_customer_id"))
+        customers = tables.customers.unionByName(inserted.select(*BANK_CUSTOMERS.fieldNames()))
+        behavior = seed_behavior(tables.behavior, inserted.select("customer_id"))
+        return store.commit({"bank_customers": customers, "behavior_summary": behavior,
+                             "onboarding_outcomes": outcomes}, since=base)
+
+    version = store.run(insert)
     return OnboardingResult(version, store.read_any("onboarding_outcomes", version),
                             store.read("bank_customers", version),
                             store.read("behavior_summary", version))
@@ -70,18 +71,21 @@ class PatchRescoreResult:
 def patch_and_rescore(store: SnapshotStore, patches: DataFrame,
                       as_of: dt.datetime = AS_OF) -> PatchRescoreResult:
     """Publish the patched customers, then rescore exactly the updated ids."""
-    tables = store.tables()
-    result = patch_customers(tables.customers, patches)
-    updated = store.stage(result.updated_ids, "updated_ids")
-    version = store.commit({"bank_customers": result.customers})
-    run = None
     try:
-        if not updated.isEmpty():
-            run = score_and_publish(store, updated, as_of)
-    except Exception:
-        # The update stands even when the rescore fails; the next run picks it up.
-        log.exception("rescoring after customer update failed")
-    store.release_staged()
+        base = store.latest()
+        result = patch_customers(store.tables(base).customers, patches)
+        updated = store.stage(result.updated_ids, "updated_ids")
+        version = store.run(lambda now: store.commit({"bank_customers": patch_customers(
+            store.tables(now).customers, patches).customers}, since=now))
+        run = None
+        try:
+            if not updated.isEmpty():
+                run = score_and_publish(store, updated, as_of)
+        except Exception:
+            # The update stands even when the rescore fails; the next run picks it up.
+            log.exception("rescoring after customer update failed")
+    finally:
+        store.release_staged()
     return PatchRescoreResult(version, run, store.read("bank_customers", version),
                               store.read("churn_predictions"))
 
@@ -102,17 +106,19 @@ def delete_customers(store: SnapshotStore, ids) -> CascadeOutcome:
     are then derived from the written files (row counts from Parquet
     metadata), and tables and reports are published together.
     """
-    before = store.tables()
-    doomed = store.stage(ids_frame(store.spark, ids), "doomed")
-    result: CascadeResult = cascade_delete(before, doomed)
-    written = store.write_tables({name: result.tables.table(name) for name in CASCADE_ORDER})
-    after = BankTables.from_frames(store.spark, {
-        name: store.read_folder(name, folder) for name, folder in written.items()})
-    counts, removed, dangling, deleted = cascade_reports(before, after, doomed)
-    version = store.commit({"cascade_counts": counts, "cascade_removed_accounts": removed,
-                            "cascade_dangling_cards": dangling, "cascade_deleted": deleted},
-                           written=written)
-    store.release_staged()
+    def delete(base: int) -> int:
+        before = store.tables(base)
+        doomed = store.stage(ids_frame(store.spark, ids), "doomed")
+        result: CascadeResult = cascade_delete(before, doomed)
+        written = store.write_tables({n: result.tables.table(n) for n in CASCADE_ORDER})
+        after = BankTables.from_frames(store.spark, {
+            name: store.read_folder(name, folder) for name, folder in written.items()})
+        counts, removed, dangling, deleted = cascade_reports(before, after, doomed)
+        return store.commit({"cascade_counts": counts, "cascade_removed_accounts": removed,
+                             "cascade_dangling_cards": dangling, "cascade_deleted": deleted},
+                            written=written, since=base)
+
+    version = store.run(delete)
     return CascadeOutcome(version, store.read_any("cascade_deleted", version),
                           store.read_any("cascade_counts", version),
                           store.read_any("cascade_removed_accounts", version),

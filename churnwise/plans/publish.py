@@ -15,14 +15,14 @@ from churnwise.functions.columns import AS_OF
 from churnwise.operators.features import Ids, id_frame, model_features
 from churnwise.operators.reporting import customer_360 as build_customer_360
 from churnwise.operators.scoring import churn_scores, encode_features
-from churnwise.operators.state import (alert_actions, apply_alert_actions, mark_actioned,
+from churnwise.operators.state import (apply_alert_actions, mark_actioned,
                                        merge_predictions, normalize_scores)
-from churnwise.plans.scoring_runs import ensure_alert_table, new_store
+from churnwise.plans.scoring_runs import ensure_alert_table, new_store, stage_actions
 from churnwise.sources.store import SnapshotStore
+from churnwise.sources.tables import BankTables
 
 
-def _staged_scores(store: SnapshotStore, ids: Ids = None) -> DataFrame:
-    tables = store.tables()
+def _staged_scores(store: SnapshotStore, tables: BankTables, ids: Ids) -> DataFrame:
     scores = churn_scores(encode_features(model_features(tables, id_frame(tables, ids))))
     return store.stage(scores, "scores")
 
@@ -30,37 +30,42 @@ def _staged_scores(store: SnapshotStore, ids: Ids = None) -> DataFrame:
 def publish_predictions_upsert(store: SnapshotStore, ids: Ids = None,
                                as_of: dt.datetime = AS_OF) -> DataFrame:
     """Merge a scoring run into the stored scores and publish them."""
-    tables = store.tables()
-    merged = merge_predictions(tables.predictions, _staged_scores(store, ids), as_of)
-    version = store.commit({"churn_predictions": merged},
-                           sort_by={"churn_predictions": "customer_id"})
-    store.release_staged()
-    return store.read("churn_predictions", version)
+    def upsert(base: int) -> int:
+        tables = store.tables(base)
+        scores = _staged_scores(store, tables, ids)
+        return store.commit(
+            {"churn_predictions": merge_predictions(tables.predictions, scores, as_of)},
+            sort_by={"churn_predictions": "customer_id"}, since=base)
+
+    return store.read("churn_predictions", store.run(upsert))
 
 
 def publish_alerts_after_scoring(store: SnapshotStore, ids: Ids = None,
                                  as_of: dt.datetime = AS_OF) -> DataFrame:
     """Apply a scoring run's alert decisions and publish the alert table."""
     ensure_alert_table(store)
-    tables = store.tables()
-    scores = _staged_scores(store, ids)
-    actions = alert_actions(tables.predictions, tables.alerts, tables.customers, scores)
-    version = store.commit({"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of)})
-    store.release_staged()
-    return store.read("churn_alerts", version)
+
+    def decide(base: int) -> int:
+        tables = store.tables(base)
+        actions = stage_actions(store, tables, _staged_scores(store, tables, ids))
+        return store.commit({"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of)},
+                            since=base, reads=["churn_predictions"])
+
+    return store.read("churn_alerts", store.run(decide))
 
 
 def publish_scores_normalized(store: SnapshotStore) -> DataFrame:
     """Rescale old 0-1 scores to 0-100 and publish (run only on request)."""
-    version = store.commit({"churn_predictions": normalize_scores(store.tables().predictions)})
+    version = store.run(lambda base: store.commit(
+        {"churn_predictions": normalize_scores(store.tables(base).predictions)}, since=base))
     return store.read("churn_predictions", version)
 
 
 def publish_alerts_mark_actioned(store: SnapshotStore, ids: DataFrame,
                                  as_of: dt.datetime = AS_OF) -> DataFrame:
     """Mark the open alerts of ``ids`` as actioned and publish the alert table."""
-    marked = mark_actioned(store.tables().alerts, ids, as_of)
-    version = store.commit({"churn_alerts": marked})
+    version = store.run(lambda base: store.commit(
+        {"churn_alerts": mark_actioned(store.tables(base).alerts, ids, as_of)}, since=base))
     return store.read("churn_alerts", version)
 
 

@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
 from churnwise.operators.features import Ids, id_frame, model_features
@@ -25,6 +26,7 @@ from churnwise.operators.state import alert_actions, apply_alert_actions, merge_
 from churnwise.session import configure, shared_folder
 from churnwise.sources.schemas import SCHEMAS
 from churnwise.sources.store import SnapshotStore
+from churnwise.sources.tables import BankTables
 
 
 @dataclass
@@ -49,24 +51,32 @@ def ensure_alert_table(store: SnapshotStore) -> None:
         store.commit({"churn_alerts": empty})
 
 
+def stage_actions(store: SnapshotStore, tables: BankTables, scores: DataFrame) -> DataFrame:
+    """The alert decisions that change something, computed once for all their readers."""
+    actions = alert_actions(tables.predictions, tables.alerts, tables.customers, scores)
+    return store.stage(actions.where(F.col("action") != "none"), "actions")
+
+
 def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime = AS_OF,
                       marks: list[str] | None = None) -> RunResult:
     """Score the selected customers (all when ``ids`` is absent or empty) and publish."""
     ensure_alert_table(store)
-    tables = store.tables()
-    selected = id_frame(tables, ids)
-    try:
-        scores = churn_scores(encode_features(model_features(tables, selected)))
-        scores = store.stage(scores, "scores")
-        predictions = merge_predictions(tables.predictions, scores, as_of)
-        actions = alert_actions(tables.predictions, tables.alerts, tables.customers, scores)
-        alerts = apply_alert_actions(tables.alerts, actions, as_of)
-        version = store.commit(
-            {"churn_predictions": predictions, "churn_alerts": alerts,
-             "run_summary": run_summary(scores)},
-            marks=marks, sort_by={"churn_predictions": "customer_id"})
-    finally:
-        store.release_staged()
+
+    def score(base: int) -> int:
+        tables = store.tables(base)
+        selected = id_frame(tables, ids)
+        scores = store.stage(churn_scores(encode_features(model_features(tables, selected))),
+                             "scores")
+        actions = stage_actions(store, tables, scores)
+        # Only a full run sorts the stored scores anew.
+        return store.commit(
+            {"churn_predictions": merge_predictions(tables.predictions, scores, as_of),
+             "churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
+             "run_summary": run_summary(scores)}, marks=marks,
+            sort_by={"churn_predictions": "customer_id"} if selected is None else None,
+            since=base, reads=["bank_customers"])
+
+    version = store.run(score)
     return RunResult(version, store.read("churn_predictions", version),
                      store.read("churn_alerts", version), store.read_any("run_summary", version))
 
@@ -87,12 +97,14 @@ def hourly_run(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> RunResult:
     With no such customer nothing is scored or written (never a full run).
     """
     tables = store.tables()
-    recent = store.stage(recent_login_ids(tables, as_of).join(
-        tables.customers.select("customer_id"), "customer_id", "left_semi"), "recent")
-    if recent.isEmpty():
+    try:
+        recent = store.stage(recent_login_ids(tables, as_of).join(
+            tables.customers.select("customer_id"), "customer_id", "left_semi"), "recent")
+        if recent.isEmpty():
+            return RunResult(None, tables.predictions, tables.alerts, None)
+        return score_and_publish(store, recent, as_of)
+    finally:
         store.release_staged()
-        return RunResult(None, tables.predictions, tables.alerts, None)
-    return score_and_publish(store, recent, as_of)
 
 
 # (spark, folder) entry points: each run starts a fresh store over the raw folder.

@@ -46,7 +46,7 @@ def scale_settings(input_bytes: int, target_partition_mb: int = 256,
     split.  Broadcasts stay capped at ``broadcast_mb`` and are decided by AQE
     from measured sizes.
     """
-    initial = max(1, min(200_000, -(-input_bytes // (target_partition_mb * MB))))
+    initial = max(1, -(-input_bytes // (target_partition_mb * MB)))
     return {
         "spark.sql.files.maxPartitionBytes": str(scan_partition_mb * MB),
         "spark.sql.shuffle.partitions": str(initial),

@@ -26,8 +26,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,15 @@ from churnwise.sources.schemas import SCHEMAS, TABLE_NAMES
 from churnwise.sources.tables import BankTables
 
 
+T = TypeVar("T")
+
+
+class StaleRead(RuntimeError):
+    """A table that a job read was changed by another job before it published."""
+
+
 class SnapshotStore:
+    ATTEMPTS = 5  # runs of a job that other jobs keep overtaking
     WRITERS = 8  # tables of one version written concurrently
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,6 +103,16 @@ class SnapshotStore:
             return {"version": None, "tables": {}, "marks": [], "streams": {}}
         return json.loads(self._read_text(f"_commits/v{version}.json"))
 
+    def stream_mark(self, label: str, batch_id: int) -> str:
+        """The mark of a micro-batch of the streaming query that runs this code.
+
+        It holds the id that Spark keeps in the query's checkpoint.  A query started
+        with a new checkpoint counts its batches from 0 again and has another id, so
+        its batches are not taken for replays.
+        """
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return f"{label}/{query}:{batch_id}"
+
     def has_mark(self, mark: str) -> bool:
         """True when ``mark`` (``label:batch_id``) is already published."""
         label, batch = mark.rsplit(":", 1)
@@ -124,7 +143,7 @@ class SnapshotStore:
         self._fs.mkdirs(self._path("_commits"))
         target = self._path(f"_commits/v{version}.json")
         if not self._fs.rename(self._path(staging), target):
-            raise RuntimeError(f"version {version} was published concurrently")
+            raise StaleRead(f"version {version} was published concurrently")
 
     # -- reading and writing tables -------------------------------------------
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -155,14 +174,15 @@ class SnapshotStore:
         frame.write.mode("errorifexists").parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
-    def release_staged(self) -> None:
+    def release_staged(self, earlier: int = 0) -> None:
         """Remove the staging folders this store object wrote, once consumed.
 
         Call it after the version that read them is published; DataFrames read
-        from staged folders must not be used afterwards.  Only folders created
+        from staged folders must not be used afterwards.  The first ``earlier``
+        folders stay.  Only folders created
         by :meth:`stage` in this process are removed.
         """
-        while self._staged:
+        while len(self._staged) > earlier:
             self._fs.delete(self._path_cls(self._staged.pop()), True)
 
     def write_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -188,11 +208,31 @@ class SnapshotStore:
     def read_folder(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(folder)
 
+    def run(self, job: Callable[[int], T]) -> T:
+        """Run ``job(version)`` on the latest version, again if another job overtook it.
+
+        What the job staged is removed after every attempt.
+        """
+        earlier = len(self._staged)
+        for attempt in range(1, self.ATTEMPTS + 1):
+            try:
+                return job(self.latest())
+            except StaleRead:
+                if attempt == self.ATTEMPTS:
+                    raise
+            finally:
+                self.release_staged(earlier)
+
     def commit(self, frames: Mapping[str, DataFrame], marks: list[str] | None = None,
                sort_by: Mapping[str, str] | None = None,
-               written: Mapping[str, str] | None = None) -> int:
+               written: Mapping[str, str] | None = None, since: int | None = None,
+               reads: Iterable[str] = ()) -> int:
         """Write the given tables as one new version; return its number.
 
+        ``since`` is the version the job read.  If one of the tables it writes, or
+        of the tables named in ``reads``, has changed after that version, nothing is
+        published and :class:`StaleRead` is raised; :meth:`run` then starts again.
+
         ``sort_by`` names a column per table to range-partition and sort the
         files by, which keeps Parquet min/max statistics tight for point lookups.
         ``written`` adds tables already written by :meth:`write_tables`.
@@ -216,6 +256,14 @@ class SnapshotStore:
             # multi-table version fills the cluster instead of queueing job by job.
             with ThreadPoolExecutor(max_workers=max(1, min(self.WRITERS, len(frames)))) as pool:
                 list(pool.map(write, frames.items()))
+            base = self.manifest()
+            version, tables = (base["version"] or 0) + 1, dict(base["tables"])
+            if since is not None:
+                old = self.manifest(since)["tables"]
+                changed = {n for n in {*planned, *(written or {}), *reads}
+                           if old.get(n) != tables.get(n)}
+                if changed:
+                    raise StaleRead(f"changed after version {since}: {sorted(changed)}")
             tables.update(planned)
             tables.update(dict(written or {}))
             streams = dict(base.get("streams", {}))

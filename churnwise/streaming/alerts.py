@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF
-from churnwise.operators.state import alert_actions, apply_alert_actions, merge_predictions
-from churnwise.plans.scoring_runs import ensure_alert_table
+from churnwise.operators.state import apply_alert_actions, merge_predictions
+from churnwise.plans.scoring_runs import ensure_alert_table, stage_actions
 from churnwise.sources.store import SnapshotStore
 
 SCORE_ROW = T.StructType([
@@ -40,16 +40,20 @@ def run_alert_maintenance(store: SnapshotStore, scores: DataFrame, checkpoint: s
     ensure_alert_table(store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{label}:{batch_id}"
+        mark = store.stream_mark(label, batch_id)
         if store.has_mark(mark):
             return
-        tables = store.tables()
-        staged = store.stage(batch, f"scores-{batch_id}")
-        actions = alert_actions(tables.predictions, tables.alerts, tables.customers, staged)
-        store.commit({"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
-                      "churn_predictions": merge_predictions(tables.predictions, staged, as_of)},
-                     marks=[mark])
-        store.release_staged()
+
+        def apply(base: int) -> int:
+            tables = store.tables(base)
+            staged = store.stage(batch, f"scores-{batch_id}")
+            actions = stage_actions(store, tables, staged)
+            return store.commit(
+                {"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
+                 "churn_predictions": merge_predictions(tables.predictions, staged, as_of)},
+                marks=[mark], since=base)
+
+        store.run(apply)
 
     query = (scores.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)

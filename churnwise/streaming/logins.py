@@ -67,7 +67,7 @@ def hourly_counts(logins: DataFrame, max_lateness: str | None = None) -> DataFra
 
 def _merge_hourly(store: SnapshotStore, label: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{label}:{batch_id}"
+        mark = store.stream_mark(label, batch_id)
         if store.has_mark(mark):
             return
         current = store.read_any(HOURLY_TABLE)
@@ -125,18 +125,20 @@ def start_login_rescore(store: SnapshotStore, logins: DataFrame, checkpoint: str
     """Start login-driven rescoring as a long-running query (micro-batch ``every``);
     ``every=None`` processes what is available now and stops."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{label}:{batch_id}"
+        mark = store.stream_mark(label, batch_id)
         if store.has_mark(mark):
             return
         tables = store.tables()
         due = (batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
                .join(tables.customers.select("customer_id"), "customer_id", "left_semi"))
-        due = store.stage(due, f"due-{batch_id}")
-        if due.isEmpty():
-            store.commit({}, marks=[mark])
+        try:
+            due = store.stage(due, f"due-{batch_id}")
+            if due.isEmpty():
+                store.commit({}, marks=[mark])
+            else:
+                score_and_publish(store, due, as_of, marks=[mark])
+        finally:
             store.release_staged()
-            return
-        score_and_publish(store, due, as_of, marks=[mark])
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (logins.writeStream.foreachBatch(sink)

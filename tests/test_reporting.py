@@ -154,13 +154,11 @@ def test_dormant_high_value_by_hand(spark):
     assert branches[1]["accounts"] == 2 and branches[1]["customers"] == 2
 
 
-def test_deep_pages_equal_top_k_pages(spark, sf01, duck01):
+def test_pages_match_reference_sql(spark, sf01, duck01):
     t = BankTables.from_folder(spark, sf01)
     for band, limit, offset in ((None, 37, 100), ("Low", 500, 400), (None, 5, 995)):
-        deep = rp.customer_list(t, band, limit, offset, deep_page=0)
-        assert_same(deep, duck01, rp.customer_list_sql(band, limit, offset), ordered=True)
-        shallow = rp.customer_list(t, band, limit, offset)
-        assert [tuple(r) for r in deep.collect()] == [tuple(r) for r in shallow.collect()]
+        page = rp.customer_list(t, band, limit, offset)
+        assert_same(page, duck01, rp.customer_list_sql(band, limit, offset), ordered=True)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -126,8 +126,8 @@ def test_state_transitions_match_reference_sql(spark, sf01, duck01):
                        st.SCORES_NORMALIZED_SQL) > 0
 
 
-def test_normalize_leaves_unrepresentable_scores_alone(spark):
-    # A made-up malformed score that cannot be rescaled into decimal(5,2).
-    t = tables(spark, churn_predictions=[(1, D("-50.00"), T0), (2, D("-0.50"), T0)])
+def test_normalize_rescales_small_negative_scores(spark):
+    # Made-up malformed scores: -0.50 still fits decimal(5,2) after rescaling.
+    t = tables(spark, churn_predictions=[(1, D("-9.99"), T0), (2, D("-0.50"), T0)])
     rows = {r["customer_id"]: r["risk_score"] for r in st.normalize_scores(t.predictions).collect()}
-    assert rows == {1: D("-50.00"), 2: D("-50.00")}
+    assert rows == {1: D("-999.00"), 2: D("-50.00")}
