@@ -30,6 +30,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.llm.bwt import equal_strings
 from churnwise.llm.tokens import blocks_of, texts_of
@@ -152,7 +153,7 @@ def _anchor_lists(texts: DataFrame, buckets: int) -> DataFrame:
                         ("anchors", pa.binary())])
     lists = pa.schema([("key", pa.int64()), ("anchors", pa.binary())])
     # All columns, so that the exchange below equals the other passes' and is reused.
-    return (texts.select("key", "text", "doc_id")
+    return (texts.select("key", "text", "doc_id", "rest")
             .mapInArrow(collect, "bucket int, keys binary, counts binary, anchors binary")
             .repartition(buckets, "bucket").mapInArrow(repeated, "key long, anchors binary")
             .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
@@ -286,17 +287,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = max(at, span[1])
             kept.append(b"".join([*left, raw[a + at:b]]))
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "row_hash": batch["key"], "n_bytes": n,
-            "n_removed": removed, "n_spans": runs, "kept": pa.array(kept, pa.binary())})
+            "doc_id": batch["doc_id"], "n_bytes": n,
+            "n_removed": removed, "n_spans": runs, "kept": pa.array(kept, pa.binary()),
+            "rest": batch["rest"]})
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: doc_id, row_hash, n_bytes, n_removed, n_spans (maximal runs cut out)
-    and the ``kept`` bytes.  ``row_hash`` is the hash of id and text."""
+    """Per document: doc_id, n_bytes, n_removed, n_spans (maximal runs cut out), the
+    ``kept`` bytes, and ``rest``, a struct of the other columns of ``docs``."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
-        F.xxhash64(F.col(doc_id).cast("long"), F.coalesce(text, F.lit(""))).alias("key"))
+        F.xxhash64(F.col(doc_id).cast("long"), F.coalesce(text, F.lit(""))).alias("key"),
+        F.struct(*(c for c in docs.columns if c != text)).alias("rest"))
     order_id = F.coalesce("doc_id", F.lit(LAST_ID))
     digests = rows.select("key", order_id.alias("order_id"),
                           F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
@@ -308,15 +311,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = rows.repartition(parts, "key").join(copies, "key", "left")
     originals = texts.where(F.col("copy").isNull())
     around = (originals.join(_anchor_lists(originals, parts), "key")
-              .select("key", order_id.alias("order_id"), "text", "anchors")
+              .select("key", order_id.alias("order_id"), "text", "anchors", "rest")
               .mapInArrow(_surroundings, "anchor long, part binary, keys binary, ids binary, "
                                          "starts binary"))
     spans = (around.repartition(parts, "anchor")
              .mapInArrow(_repeats, "key long, start long, stop long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return (texts.join(spans, "key", "left").select("doc_id", "key", "text", "copy", "spans")
-            .mapInArrow(_cut, "doc_id long, row_hash long, n_bytes long, n_removed long, "
-                              "n_spans long, kept binary"))
+    result = (T.StructType().add("doc_id", "long").add("n_bytes", "long")
+              .add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+              .add(rows.schema["rest"]))
+    return (texts.join(spans, "key", "left")
+            .select("doc_id", "text", "copy", "spans", "rest").mapInArrow(_cut, result))
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -331,11 +336,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    found = (remove_repeats(docs, doc_id, text).dropDuplicates(["row_hash"])
-             .select(F.col("row_hash").alias("_row"), decoded("kept").alias("_kept")))
-    row = F.xxhash64(F.col(doc_id).cast("long"), F.coalesce(text, F.lit("")))
-    changed = {text: F.col("_kept")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.char_length("_kept").cast(docs.schema["n_chars"].dataType)
-    return (docs.withColumn("_row", row).drop(text).join(found, "_row")
-            .withColumns(changed).select(*docs.columns))
+    cut = (remove_repeats(docs, doc_id, text).select("rest", decoded("kept").alias("kept")))
+    columns = {c: F.col("rest")[c] for c in docs.columns if c != text} | {text: F.col("kept")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("kept").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
