@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20       # text handled at once, which bounds a task's memory
-KNOWN_PIECES = 1_000_000     # pieces remembered before starting afresh
+BLOCK_BYTES = 2 << 20       # text handled at once, which bounds a task's memory
+KNOWN_PIECES = 400_000      # pieces remembered before starting afresh
 
 #: Byte classes: visible ASCII, ASCII letters, and first bytes of visible characters.
 _BYTE = np.arange(256)
