@@ -43,6 +43,7 @@ def test_feature_build_shuffles_each_input_once(at_scale, sf01):
     assert plan.count("SortMergeJoin") == 4
 
 
-def test_pages_use_bounded_top_k_and_broadcast_page(at_scale, sf01):
+def test_pages_rank_only_touched_ranges_and_broadcast_page(at_scale, sf01):
     plan = _plan(rp.customer_list(BankTables.from_folder(at_scale, sf01), "Low"))
-    assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
+    # Rows are numbered inside one score's id range, never over all candidates.
+    assert "row_number()" in plan and "_range" in plan and "BroadcastExchange" in plan
