@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.text import stage
-from churnwise.llm.tokens import blocks_of, encoder, texts_of
+from churnwise.llm.text import arrow_rows, stage
+from churnwise.llm.tokens import blocks_of, encoder, small_batches, texts_of
 
 CAPACITY = 1024
 
@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, task = encoder(definition), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = texts_of(batch.column(1))
             for a, b in blocks_of(offsets):
                 ids, lengths = code.encode(data[offsets[a]:offsets[b]],
@@ -132,7 +132,8 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, doc_id: str
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    pieces = stage(token_pieces(docs, definition, capacity, doc_id, text, with_ids), "pieces")
+    with arrow_rows(docs.sparkSession):
+        pieces = stage(token_pieces(docs, definition, capacity, doc_id, text, with_ids), "pieces")
     per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["length"]: r["n"] for r in
               per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # <= capacity rows

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20       # text handled at once, which bounds a task's memory
+BLOCK_BYTES = 1 << 20       # text handled at once, which bounds a task's memory
+BATCH_ROWS = 500            # rows of a batch whose texts are copied at once
 KNOWN_PIECES = 400_000      # pieces remembered before starting afresh
 
 #: Byte classes: visible ASCII, ASCII letters, and first bytes of visible characters.
@@ -63,6 +65,15 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch],
+                  rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that only few texts are copied at once."""
+    pa.default_memory_pool().release_unused()   # what earlier tasks of this worker left
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def blocks_of(offsets: np.ndarray, size: int = BLOCK_BYTES):
     """Row ranges whose texts together have about ``size`` bytes (one row at least)."""
     first = 0
