@@ -209,8 +209,8 @@ def txn_velocity_drop(tables: BankTables, as_of: dt.datetime = AS_OF,
     """Customers whose successful transactions on primary accounts in the last
     ``days`` fell to half or less of the ``days`` before (and were not zero).
 
-    Transactions are counted per account and window first (distinct txn_id,
-    so re-delivered copies count once), then summed over each customer's
+    Re-delivered copies of a transaction are dropped first.  Transactions are
+    then counted per account and window, and summed over each customer's
     primary accounts: the busiest account is reduced in its own map tasks.
     """
     end = as_timestamp(as_of)
@@ -218,9 +218,10 @@ def txn_velocity_drop(tables: BankTables, as_of: dt.datetime = AS_OF,
     start = as_timestamp(as_of - dt.timedelta(days=2 * days))
     t = F.col("txn_date")
     txns = (tables.txns.where(is_value("status", "success") & (t >= start) & (t < end))
+            .select("txn_id", "account_id", "txn_date").dropDuplicates(["txn_id"])
             .groupBy("account_id")
-            .agg(F.countDistinct(F.when(t >= mid, F.col("txn_id"))).alias("_recent"),
-                 F.countDistinct(F.when(t < mid, F.col("txn_id"))).alias("_prior")))
+            .agg(F.count(F.when(t >= mid, 1)).alias("_recent"),
+                 F.count(F.when(t < mid, 1)).alias("_prior")))
     per_customer = (per_primary_link(tables, txns).groupBy("customer_id")
                     .agg(F.sum("_recent").alias("txns_recent"),
                          F.sum("_prior").alias("txns_prior")))

@@ -88,24 +88,20 @@ def enum_domains(tables: BankTables) -> DataFrame:
         by_table.setdefault(table, []).append((col, domain))
     reports = []
     for table, columns in by_table.items():
-        aggs = []
+        counts = []
         for col, domain in columns:
             value = F.col(col)
             folded_domain = [d.lower() for d in domain]
-            aggs += [
-                F.count(F.when(value.isNull(), 1)).alias(f"{col}__null"),
-                F.count(F.when(value.isNotNull() & ~value.isin(*domain), 1)).alias(f"{col}__bad"),
+            counts.append(F.struct(
+                F.lit(col).alias("column_name"),
+                F.count(F.when(value.isNull(), 1)).alias("null_rows"),
+                F.count(F.when(value.isNotNull() & ~value.isin(*domain), 1)).alias("bad_rows"),
                 F.count(F.when(value.isNotNull()
                                & ~F.lower(F.trim(value)).isin(*folded_domain), 1))
-                .alias(f"{col}__folded"),
-            ]
-        counts = tables.table(table).agg(*aggs)
-        for col, _ in columns:
-            reports.append(counts.select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.col(f"{col}__null").alias("null_rows"),
-                F.col(f"{col}__bad").alias("bad_rows"),
-                F.col(f"{col}__folded").alias("bad_rows_folded")))
+                .alias("bad_rows_folded")))
+        # One row with all columns' counts, so each table is scanned once.
+        reports.append(tables.table(table).agg(F.array(*counts).alias("counts"))
+                       .select(F.lit(table).alias("table_name"), F.inline("counts")))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -16,6 +16,7 @@ aggregations over the partitioned rows); scoring is a map-only transform.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from churnwise.functions.columns import risk_band, round_half_even
 from churnwise.operators.features import model_features
 from churnwise.operators.scoring import CHURN_THRESHOLD, churn_scores, encode_features
+from churnwise.plans.scoring_runs import Scorer, new_store, nightly_run
 from churnwise.session import configure, shared_folder
 from churnwise.sources.tables import BankTables
 
@@ -102,22 +104,42 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
                     ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
-_trained: dict[str, str] = {}
+_trained: dict[tuple, str] = {}
 
 
 def trained_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame, str]:
-    """Train once per folder and process; the model is saved in the shared folder."""
+    """Train once per process and content of the labelled rows; the model is saved in
+    the shared folder."""
     tables = BankTables.from_folder(configure(spark), folder)
     rows = labelled_rows(tables)
-    path = _trained.get(folder)
+    content = tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast(
+        "decimal(38,0)"))).first())
+    path = _trained.get(content)
     if path is None:
         model = train_model(rows)
         path = f"{shared_folder(spark)}/churnwise-models/gbt-{uuid.uuid4().hex}"
         model.write().save(path)
-        _trained[folder] = path
+        _trained[content] = path
     return PipelineModel.load(path), rows, path
 
 
+def model_scorer(path: str | None) -> Scorer:
+    """The scorer of the model saved at ``path``; the rules when there is no model."""
+    if path is None:
+        return churn_scores
+    return partial(score_with_model, PipelineModel.load(path))
+
+
+def nightly_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly run with a trained model, or with the rules when the training labels do
+    not hold both churned and remaining customers."""
+    rows = labelled_rows(BankTables.from_folder(configure(spark), folder))
+    seen = rows.where(~F.col("held_out")).agg(F.min("label"), F.max("label")).first()
+    path = trained_model(spark, folder)[2] if seen[0] != seen[1] else None
+    store = new_store(spark, folder, "nightly-model")
+    return nightly_run(store, scorer=model_scorer(path)).predictions
+
+
 def churn_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """One row describing the trained model: where it is, its settings and row counts."""
     model, rows, path = trained_model(spark, folder)

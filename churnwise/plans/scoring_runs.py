@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from churnwise.sources.schemas import SCHEMAS
 from churnwise.sources.store import SnapshotStore
 from churnwise.sources.tables import BankTables
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class RunResult:
@@ -58,15 +61,18 @@ def stage_actions(store: SnapshotStore, tables: BankTables, scores: DataFrame) -
 
 
 def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime = AS_OF,
-                      marks: list[str] | None = None) -> RunResult:
-    """Score the selected customers (all when ``ids`` is absent or empty) and publish."""
+                      marks: list[str] | None = None, scorer: Scorer = churn_scores) -> RunResult:
+    """Score the selected customers (all when ``ids`` is absent or empty) and publish.
+
+    ``scorer`` turns encoded features into scores: the rules unless a trained
+    model is given (see ``learning.model_scorer``).
+    """
     ensure_alert_table(store)
 
     def score(base: int) -> int:
         tables = store.tables(base)
         selected = id_frame(tables, ids)
-        scores = store.stage(churn_scores(encode_features(model_features(tables, selected))),
-                             "scores")
+        scores = store.stage(scorer(encode_features(model_features(tables, selected))), "scores")
         actions = stage_actions(store, tables, scores)
         # Only a full run sorts the stored scores anew.
         return store.commit(
@@ -81,9 +87,10 @@ def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime
                      store.read("churn_alerts", version), store.read_any("run_summary", version))
 
 
-def nightly_run(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> RunResult:
+def nightly_run(store: SnapshotStore, as_of: dt.datetime = AS_OF,
+                scorer: Scorer = churn_scores) -> RunResult:
     """Score every customer."""
-    return score_and_publish(store, None, as_of)
+    return score_and_publish(store, None, as_of, scorer=scorer)
 
 
 def targeted_run(store: SnapshotStore, ids: Ids, as_of: dt.datetime = AS_OF) -> RunResult:
