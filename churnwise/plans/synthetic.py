@@ -1,16 +1,17 @@
 """Generate related synthetic bank tables for a customer population.
 
-For every customer row the generator derives, with no shuffle at all, one
-account with its primary holder, one credit card, 10-15 transactions, one
+For every customer row the generator derives one account with its primary
+holder and in one case of six a secondary one, one credit card, 10-15 transactions, one
 loan with one payment, 1-2 support tickets, 2-4 logins, a behaviour row and a
 score.  Every value is a pure function of (customer_id, table, row number)
 through a 64-bit hash, so the output is identical on every run and cluster
-size, and each customer's rows are produced in the task that reads it.
+size.  Customers are numbered once; secondary holders and counter-accounts are
+other customers' numbers, looked up with a join of just the rows that have one.
 Row counts per customer come from ``explode(sequence(1, n))``.
 
 Invariants: card outstanding <= 85 % of the limit, ~92 % of cards active,
-transaction types weighted 35/45/20 (credit/debit/transfer) with a
-counter-account on transfers only, 90 % of transactions successful, tickets
+transaction types weighted 35/45/20 (credit/debit/transfer) unless told
+otherwise, with another generated account as counter-account on transfers only, 90 % of transactions successful, tickets
 resolved 1-3 days after creation exactly when closed, logins between 07:00
 and 22:59, scores on the 0-100 scale.
 """
@@ -26,11 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF, as_timestamp
+from churnwise.operators.ids import max_id, with_sequential_ids
 from churnwise.plans.scoring_runs import new_store
 from churnwise.sources.schemas import SCHEMAS
 from churnwise.sources.store import SnapshotStore
 from churnwise.sources.tables import BankTables
 
+TXN_TYPES = (("credit", 0.35), ("debit", 0.45), ("transfer", 0.20))
+LATER_TXN_TYPES = (("credit", 0.30), ("debit", 0.50), ("transfer", 0.20))
 SPAN_DAYS = 364  # activity falls in the year before the run instant
 
 # Population quotas of the customer generator: (value, share in basis points),
@@ -135,9 +139,28 @@ def generate_customers(spark: SparkSession, n: int, first_id: int = 1) -> DataFr
     return frame.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["bank_customers"].fields])
 
 
-def generate(customers: DataFrame, as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
-    """Synthetic related tables for the given customers (all twelve but customers)."""
-    c = customers.select("customer_id").where(F.col("customer_id").isNotNull())
+def _with_other(rows: DataFrame, numbered: DataFrame, n: int, salt: str,
+                k: Column | int = 0) -> DataFrame:
+    """Add ``other``: a customer drawn from all but the row's own."""
+    number = F.pmod(F.col("number") + 1 + F.pmod(
+        F.xxhash64("customer_id", F.lit(salt), k if isinstance(k, Column) else F.lit(k)),
+        F.lit(n - 1)), F.lit(n))
+    others = numbered.select(F.col("customer_id").alias("other"),
+                             F.col("number").alias("other_number"))
+    return rows.withColumn("other_number", number).join(others, "other_number")
+
+
+def generate(customers: DataFrame, as_of: dt.datetime = AS_OF,
+             txn_types: tuple[tuple[str, float], ...] = TXN_TYPES,
+             amounts: tuple[int, int] = (10, 50_000)) -> dict[str, DataFrame]:
+    """Synthetic related tables for the given customers (all twelve but customers).
+
+    A lone customer has nobody to share or transfer with, so its transfers are debits.
+    """
+    c = with_sequential_ids(
+        customers.select("customer_id").where(F.col("customer_id").isNotNull()),
+        "customer_id", -1, "number")
+    n = max_id(c, "number") + 1
     cid = F.col("customer_id")
     acct = cid * 10 + 1
     accounts = c.select(
@@ -148,6 +171,11 @@ def generate(customers: DataFrame, as_of: dt.datetime = AS_OF) -> dict[str, Data
         F.date_sub(F.lit(as_of.date()), F.pmod(_u(cid, "aday"), F.lit(3650)).cast("int"))
         .alias("created_at"))
     holders = c.select(acct.alias("account_id"), cid, F.lit("primary").alias("role"))
+    if n > 1:
+        shared = _with_other(c.where(_u(cid, "joint") < F.lit(1_000_000 // 6)), c, n, "holder")
+        holders = holders.unionByName(shared.select(
+            acct.alias("account_id"), F.col("other").alias("customer_id"),
+            F.lit("secondary").alias("role")))
     limit = _money(_u(cid, "limit"), 10_000, 500_000)
     cards = c.select(
         (cid * 10 + 2).alias("card_id"), cid, acct.alias("account_id"),
@@ -160,17 +188,22 @@ def generate(customers: DataFrame, as_of: dt.datetime = AS_OF) -> dict[str, Data
         F.date_add(F.lit(as_of.date()), F.pmod(_u(cid, "exp"), F.lit(1500)).cast("int"))
         .alias("expiry_date"))
     n_txn = F.lit(10) + F.pmod(_u(cid, "ntxn"), F.lit(6))
-    t = c.select(cid, F.explode(F.sequence(F.lit(1), n_txn.cast("int"))).alias("k"))
+    t = c.select(cid, "number", F.explode(F.sequence(F.lit(1), n_txn.cast("int"))).alias("k"))
     k = F.col("k")
-    txn_type = _pick(_u(cid, "ttype", k), [("credit", 0.35), ("debit", 0.45),
-                                           ("transfer", 0.20)])
+    t = t.withColumn("txn_type", _pick(_u(cid, "ttype", k), list(txn_types)))
+    transfer = F.col("txn_type") == "transfer"
+    if n > 1:
+        t = t.where(~transfer).withColumn("other", F.lit(None).cast("long")).unionByName(
+            _with_other(t.where(transfer), c, n, "counter", k).drop("other_number"))
+    else:
+        t = (t.withColumn("txn_type", F.when(transfer, F.lit("debit")).otherwise(
+            F.col("txn_type"))).withColumn("other", F.lit(None).cast("long")))
     txns = t.select(
-        (cid * 100 + k).alias("txn_id"), acct.alias("account_id"), txn_type.alias("txn_type"),
-        _money(_u(cid, "tamt", k), 10, 50_000).alias("amount"),
+        (cid * 100 + k).alias("txn_id"), acct.alias("account_id"), "txn_type",
+        _money(_u(cid, "tamt", k), *amounts).alias("amount"),
         _instant(cid, "tts", k, as_of).alias("txn_date"),
         _pick(_u(cid, "tstat", k), [("success", 0.9), ("failed", 0.1)]).alias("status"),
-        F.when(txn_type == "transfer",
-               (F.pmod(_u(cid, "tref", k), F.lit(1_000_000)) * 10 + 1)).alias("reference_account"))
+        (F.col("other") * 10 + 1).alias("reference_account"))
     loans = c.select(
         (cid * 10 + 3).alias("loan_id"), cid,
         _pick(_u(cid, "ltype"), [("home", 0.3), ("car", 0.3), ("personal", 0.3),
@@ -255,6 +288,35 @@ def synth_customers(spark: SparkSession, folder: str) -> DataFrame:
     return population_like(spark, folder)
 
 
+def synth_bank_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of an invented bank that grows by a second batch of customers.
+
+    Each batch has as many customers as ``folder``.  The second one has other
+    transaction weights and is appended to the tables of the first.
+    """
+    store = new_store(spark, folder, "synth-batches")
+    real = store.tables().customers
+    size, first = real.count(), max_id(real, "customer_id") + 1
+    names = ("accounts", "account_holders", "account_txns")
+    version = None
+    for batch, types in enumerate((TXN_TYPES, LATER_TXN_TYPES)):
+        people = generate_customers(spark, size, first + batch * size)
+        made = generate(people, dt.datetime(2024, 12, 31), types, (500, 50_001))
+        new = {"bank_customers": people} | {name: made[name] for name in names}
+        if version is not None:
+            new = {name: store.read(name, version).unionByName(df) for name, df in new.items()}
+        version = store.commit(new)
+    holders = store.read("account_holders", version)
+    primary = holders.where("role = 'primary'").select("account_id", "customer_id")
+    second = holders.where("role = 'secondary'").select(
+        "account_id", F.col("customer_id").alias("secondary_customer_id"))
+    return (store.read("account_txns", version).join(primary, "account_id")
+            .join(second, "account_id", "left")
+            .select(F.when(F.col("customer_id") < first + size, 1).otherwise(2).alias("batch"),
+                    "txn_id", "account_id", "customer_id", "secondary_customer_id", "txn_type",
+                    "amount", "txn_date", "status", "reference_account"))
+
+
 def quota_counts(population: DataFrame) -> DataFrame:
     """attribute, value, customers for the quota attributes of a population."""
     parts = [population.groupBy(F.col(c).cast("string").alias("value")).count()

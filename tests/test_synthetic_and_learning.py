@@ -12,7 +12,14 @@ def test_generated_tables_keep_their_invariants(spark, sf01):
     g = generate(customers)
     n = customers.count()
     assert g["accounts"].count() == n and g["credit_cards"].count() == n
-    assert g["account_holders"].where("role <> 'primary'").count() == 0
+    holders = g["account_holders"]
+    primary = holders.where("role = 'primary'")
+    assert primary.count() == primary.select("account_id").distinct().count() == n
+    second = holders.where("role <> 'primary'")
+    assert 0.1 < second.count() / n < 0.25
+    assert second.select("account_id").distinct().count() == second.count()
+    assert second.join(customers, "customer_id", "left_anti").count() == 0
+    assert second.join(primary, ["account_id", "customer_id"]).count() == 0
     cards = g["credit_cards"]
     assert cards.where("outstanding_balance > credit_limit * 0.85").count() == 0
     active = cards.where("status = 'active'").count() / n
