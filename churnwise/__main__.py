@@ -5,8 +5,13 @@ session (or the session of ``spark-submit``) and either writes the result as
 Parquet or prints its first rows.  ``python -m churnwise --list`` lists jobs.
 
 With ``--store PATH`` the stateful jobs (load, behaviour, nightly, hourly,
-customer 360, legacy rescale) run against a persistent snapshot store whose
+customer 360, legacy rescale, daily build) run against a persistent snapshot store whose
 first version is the raw folder, so scheduled runs build on each other.
+
+Everyday operations need ``--store`` and ``--rows PATH``, a Parquet folder with
+the customer ids (first column), creation requests or partial updates:
+score_customers, action_alerts, create_customers, update_customers and
+delete_customers.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from churnwise.plans import (learning, publish, quality_jobs, reads,
+from churnwise.plans import (customer_ops, daily_build, learning, publish, quality_jobs, reads,
                              scoring_runs, snapshot_load, synthetic)
 from churnwise.streaming import logins as stream_logins
 
@@ -51,6 +56,8 @@ JOBS = {
     "alert_aging": reads.alert_aging,
     "txn_velocity_drop": reads.txn_velocity_drop,
     "retention_call_list": reads.retention_call_list,
+    "household_risk": reads.household_risk,
+    "retention_daily_build": daily_build.retention_daily_build,
     "customer_360": publish.customer_360,
     "predictions_upsert": publish.predictions_upsert,
     "alerts_after_scoring": publish.alerts_after_scoring,
@@ -87,9 +94,29 @@ def _store_jobs():
             lambda store, folder: scoring_runs.hourly_run(store).predictions,
         "customer_360": lambda store, folder: publish.publish_customer_360(store),
         "scores_normalized": lambda store, folder: publish.publish_scores_normalized(store),
+        "retention_daily_build": daily_build.daily_build,
     }
 
 
+def _score_listed(store, ids):
+    if ids.isEmpty():
+        raise SystemExit("no customer ids given; nightly_full_scoring scores everyone")
+    return scoring_runs.targeted_run(store, ids).predictions.join(
+        ids.select(ids[ids.columns[0]].alias("customer_id")), "customer_id", "left_semi")
+
+
+# Operations on given rows: each takes (store, rows) and returns what it did.
+OPERATIONS = {
+    "score_customers": _score_listed,
+    "action_alerts": publish.publish_alerts_mark_actioned,
+    "create_customers": lambda store, rows: customer_ops.onboard_customers(store, rows).outcomes,
+    "update_customers":
+        lambda store, rows: customer_ops.patch_and_rescore(store, rows).customers.join(
+            rows.select("customer_id"), "customer_id", "left_semi"),
+    "delete_customers": lambda store, rows: customer_ops.delete_customers(store, rows).deleted,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m churnwise", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -98,14 +125,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--store", help="persistent snapshot store for the stateful jobs")
+    parser.add_argument("--rows", help="Parquet rows for an everyday operation")
     parser.add_argument("--auto-size", action="store_true",
                         help="size scan and shuffle partitions from the input folder's size")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *OPERATIONS])))
         return 0
-    if args.job not in JOBS or not args.folder:
+    if args.job not in {*JOBS, *OPERATIONS} or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder")
+    if args.job in OPERATIONS and not (args.store and args.rows):
+        parser.error(f"{args.job} needs --store and --rows")
     from pyspark.sql import SparkSession
 
     from churnwise.session import configure, configure_for_input, input_bytes, local_session
@@ -116,10 +146,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.store:
         from churnwise.sources.store import SnapshotStore
         jobs = _store_jobs()
-        if args.job not in jobs:
-            parser.error(f"--store applies to {', '.join(sorted(jobs))}")
+        if args.job not in {*jobs, *OPERATIONS}:
+            parser.error(f"--store applies to {', '.join(sorted([*jobs, *OPERATIONS]))}")
         store = SnapshotStore.create(spark, args.store, args.folder)
-        result = jobs[args.job](store, args.folder)
+        if args.job in OPERATIONS:
+            result = OPERATIONS[args.job](store, spark.read.parquet(args.rows))
+        else:
+            result = jobs[args.job](store, args.folder)
     else:
         result = JOBS[args.job](spark, args.folder)
     if args.out:

@@ -169,16 +169,19 @@ def has_credit_card(tables: BankTables) -> DataFrame:
                     F.coalesce(F.col("credit_card"), F.lit(0)).alias("credit_card")))
 
 
-def loan_summary(tables: BankTables) -> DataFrame:
+def loan_summary(tables: BankTables, ids: Selection = None) -> DataFrame:
     """Active loans per customer and the outstanding amount after all payments.
 
     Payments are summed per loan first, so the join to loans is one-to-one and
-    a loan with many payments never multiplies its amount.
+    a loan with many payments never multiplies its amount.  With ``ids``, only
+    payments on the selected customers' loans are summed.
     """
-    active = (tables.loans.where(is_value("status", "active") & F.col("customer_id").isNotNull())
+    active = (restrict(tables.loans, ids).where(is_value("status", "active") & F.col("customer_id").isNotNull())
               .select("loan_id", "customer_id", "amount"))
-    paid = (tables.payments.where(F.col("loan_id").isNotNull())
-            .groupBy("loan_id").agg(F.sum("amount").alias("paid")))
+    payments = tables.payments.where(F.col("loan_id").isNotNull())
+    if ids is not None:
+        payments = payments.join(active.select("loan_id"), "loan_id", "left_semi")
+    paid = (payments.groupBy("loan_id").agg(F.sum("amount").alias("paid")))
     per_customer = (active.join(paid, "loan_id", "left")
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("total_loans"),

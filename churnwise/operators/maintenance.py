@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,10 +163,7 @@ def cascade_reports(before: BankTables, after: BankTables, ids
     anti joins.
     """
     doomed = ids_frame(before.spark, ids).distinct()
-    counts = None
-    for name in CASCADE_ORDER:
-        row = _count_row(name, before.table(name), after.table(name))
-        counts = row if counts is None else counts.unionByName(row)
+    counts = _row_counts(before, after)
     held = (before.holders.join(doomed, "customer_id", "left_semi")
             .select("account_id").distinct().withColumn("_held", F.lit(True)))
     removed = (before.accounts.select("account_id")
@@ -182,8 +180,11 @@ def cascade_reports(before: BankTables, after: BankTables, ids
     return counts, removed, dangling, deleted
 
 
-def _count_row(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """table_name, rows_before, rows_after as one row (two global counts)."""
-    b = before.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
-    a = after.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
-    return b.join(a, "table_name").select("table_name", "rows_before", "rows_after")
+def _row_counts(before: BankTables, after: BankTables) -> DataFrame:
+    """table_name, rows_before, rows_after per table, from one global count each."""
+    counts = [tables.table(name).agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit(name).alias("table_name"), F.lit(state).alias("state"), "n")
+              for name in CASCADE_ORDER for state, tables in (("before", before), ("after", after))]
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(F.sum(F.when(F.col("state") == "before", F.col("n"))).alias("rows_before"),
+                 F.sum(F.when(F.col("state") == "after", F.col("n"))).alias("rows_after")))

@@ -183,7 +183,7 @@ def customer_360(tables: BankTables, ids: Selection = None) -> DataFrame:
     """Every customer's list row plus active-card details and active-loan totals."""
     facts = customer_facts(tables, ids)
     scores = restrict(_stored_scores(tables), ids)
-    loans = restrict(loan_summary(tables), ids)
+    loans = loan_summary(tables, ids)
     joined = (facts.join(scores, "customer_id", "left")
               .join(loans, "customer_id", "left")
               .withColumn("risk_score", F.coalesce(F.col("stored_score"), F.lit(0))

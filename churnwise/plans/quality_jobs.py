@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.functions.columns import AS_OF
 from churnwise.operators import quality
 from churnwise.operators.behavior import derive_behavior
 from churnwise.plans.scoring_runs import new_store
@@ -34,9 +37,9 @@ def dq_fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fk_orphans(BankTables.from_folder(configure(spark), folder))
 
 
-def publish_behavior(store: SnapshotStore) -> DataFrame:
+def publish_behavior(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Derive behaviour from raw activity and publish it as the behaviour table."""
-    derived = store.stage(derive_behavior(store.tables()), "behavior")
+    derived = store.stage(derive_behavior(store.tables(), as_of), "behavior")
     typed = derived.select(*[derived[f.name].cast(f.dataType).alias(f.name)
                              for f in BEHAVIOR_SUMMARY.fields])
     version = store.commit({"behavior_summary": typed, "behavior_derived": derived})

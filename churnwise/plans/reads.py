@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import exposure, features, reporting, scoring, state
+from churnwise.operators import exposure, features, households, reporting, scoring, state
 from churnwise.session import configure
 from churnwise.sources.tables import BankTables
 
@@ -155,3 +155,7 @@ def txn_velocity_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_call_list(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.retention_call_list(_tables(spark, folder))
+
+
+def household_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return households.household_risk(_tables(spark, folder))

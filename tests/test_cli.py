@@ -1,12 +1,12 @@
 import os
 
-from churnwise.__main__ import JOBS, main
+from churnwise.__main__ import JOBS, OPERATIONS, main
 
 
 def test_cli_lists_and_runs_a_job(spark, sf01, capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "nightly_full_scoring" in listed and len(listed) == len(JOBS)
+    assert "nightly_full_scoring" in listed and len(listed) == len(JOBS) + len(OPERATIONS)
     out = os.path.join(spark.sparkContext.getCheckpointDir(), "cli-country-risk")
     assert main(["country_risk", sf01, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
@@ -16,7 +16,7 @@ def test_scale_settings_size_partitions_from_input():
     from churnwise.session import scale_settings
     tb = 1 << 40
     big = scale_settings(100 * tb)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * tb // (256 << 20)
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 512 << 20
     small = scale_settings(10 << 30)
     assert int(small["spark.sql.shuffle.partitions"]) == 40
@@ -57,3 +57,26 @@ def test_auto_size_measures_the_input(spark, sf01):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_cli_operations_change_the_store(spark, sf01):
+    import pytest
+
+    from churnwise.sources.store import SnapshotStore
+    shared = spark.sparkContext.getCheckpointDir()
+    root, rows = os.path.join(shared, "cli-operations"), os.path.join(shared, "cli-ids")
+    before = spark.read.parquet(f"{sf01}/bank_customers.parquet")
+    chosen = [r[0] for r in before.select("customer_id").orderBy("customer_id").take(3)]
+    spark.createDataFrame([(i,) for i in chosen], "customer_id long").write.parquet(rows)
+    given = ["--store", root, "--rows", rows, "--show", "1"]
+    with pytest.raises(SystemExit):
+        main(["delete_customers", sf01, "--rows", rows])
+    assert main(["score_customers", sf01, *given]) == 0
+    assert main(["action_alerts", sf01, *given]) == 0
+    store = SnapshotStore(spark, root)
+    alerts = store.tables().alerts.collect()
+    assert {r["alert_sent"] for r in alerts if r["customer_id"] in chosen} <= {1}
+    assert main(["delete_customers", sf01, *given]) == 0
+    left = store.tables().customers
+    assert left.where(left.customer_id.isin(chosen)).count() == 0
+    assert left.count() == before.count() - 3
