@@ -26,7 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.text import arrow_rows, stage
+from churnwise.llm.text import arrow_rows
+from churnwise.sources.staging import stage
 from churnwise.llm.tokens import blocks_of, encoder, small_batches, texts_of
 
 CAPACITY = 1024

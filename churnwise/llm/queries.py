@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import (licenses, mixing, packing, passages, quality, rules, sharding, simhash,
                            tokenfiles, vectors)
-from churnwise.llm.text import work_folder
+from churnwise.sources.staging import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 

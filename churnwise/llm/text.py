@@ -1,16 +1,13 @@
-"""Column expressions and staging shared by the text operators."""
+"""Column expressions and settings shared by the text operators."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.session import shared_folder
-
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -32,11 +29,6 @@ def run_hashes(tokens: str, length: int) -> Column:
     ).otherwise(F.array().cast("array<long>"))
 
 
-def work_folder(spark, label: str) -> str:
-    """A fresh folder name under the session's shared checkpoint folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def arrow_rows(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Send at most ``rows`` texts at a time to Python in the jobs run inside.
@@ -51,15 +43,3 @@ def arrow_rows(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
-
-
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once into the shared folder and read it back.
-
-    Several later steps then read the files instead of repeating the work, and
-    a lost executor costs only the tasks it ran.  The files live as long as the
-    checkpoint folder.
-    """
-    folder = work_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)

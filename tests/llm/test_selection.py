@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from churnwise.llm import licenses, mixing, quality, rules, sharding
-from churnwise.llm.text import work_folder
+from churnwise.sources.staging import work_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

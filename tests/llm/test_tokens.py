@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from churnwise.llm import packing, tokenfiles
-from churnwise.llm.text import work_folder
+from churnwise.sources.staging import work_folder
 from churnwise.llm.tokens import blocks_of, encoder, texts_of
 
 
