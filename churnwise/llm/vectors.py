@@ -4,19 +4,21 @@ Vectors link when their labels are equal and their cosine is at least the
 threshold.  Equal vectors of a label are one node with a count.
 
 * Centres drawn from the data split each label into cells.  A vector looks for its
-  links in its nearest cell, and is found in its ``OVERLAP`` nearest ones, so close
-  pairs on a cell border still meet.
+  links in its nearest cell, and is found in every cell that a vector linked to it can
+  have as its nearest, so no link is lost on a cell border.  Where the data has no
+  clusters this takes many copies; then fewer centres are used, at last none.
 * In a cell, overlapping shards give every node its nearest neighbours; *robust
   pruning* keeps those that lead in different directions, and the shards'
   adjacency lists are united into one flat graph.
 * A greedy search from the shards' medoids walks the graph towards each vector, then
   widens over all neighbours inside the range.
-* Some searches per cell are audited against all its nodes; if recall is below
-  ``RECALL`` the cell is searched again with a wider beam, at last completely.  Found
-  pairs are verified in double precision.
+* Some searches per cell are audited against all its nodes, which hold all links of
+  its vectors; if recall is below ``RECALL`` the cell is searched again with a wider
+  beam.  Where a search would touch more nodes than the cell has, as in small or dense
+  cells, all of them are compared instead.  Found pairs are verified in double precision.
 
-Cells above ``CELL_NODES`` are dealt into several tasks, each vector searching all of
-them, so one dense cell does not have to fit in one task.
+Nodes and searching vectors of a large cell are both dealt into parts, and every pair
+of parts is a task, so one dense cell does not have to fit in one task.
 
 Vectors that are null, zero, or hold null or non-finite components, and vectors
 without a label, link with nothing.
@@ -35,7 +37,7 @@ from churnwise.sources.staging import stage
 THRESHOLD = 0.98
 CELL_NODES = 8000       # aimed-at nodes of one search task
 MAX_CENTRES = 4096      # bounds the table of centres sent to every task
-OVERLAP = 4
+OVERLAP = 4             # most cells a vector is found in, on average
 SHARD_NODES = 512
 DEGREE, CANDIDATES, ALPHA = 24, 64, 1.2
 BEAM, RECALL, AUDITED = 32, 0.99, 64
@@ -152,70 +154,114 @@ def range_search(queries: np.ndarray, x: np.ndarray, table: np.ndarray, entries:
 
 def search_cell(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of the cell's own vectors: copies linked to, and edges that connect groups."""
-    nodes, own = rows[rows["is_node"]], rows[rows["is_query"]]
+    nodes, own = rows[rows["is_node"]], rows[~rows["is_node"]]
     empty = pd.DataFrame({"node": [], "links": [], "other": []}, dtype=np.int64)
     if not len(own) or not len(nodes):
         return empty
     x, queries = unit(nodes["vector"]), unit(own["vector"])
     node_id, weight = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
     query_id = own["node"].to_numpy()
-    table, entries = build_graph(x) if len(x) > 1 else (np.full((1, 1), -1), np.zeros(1, int))
-    near32 = threshold - 1e-9
+    loose = threshold - 1e-9
     beam, audited = BEAM, np.linspace(0, len(own) - 1, min(AUDITED, len(own))).astype(int)
-    truth = queries[audited] @ x.T >= near32
-    while beam < len(x):
-        found = range_search(queries[audited], x, table, entries, near32, beam)
+    truth = queries[audited] @ x.T >= loose
+    if truth.sum() * DEGREE >= truth.size:
+        beam = len(x)
+    width = 3 * DEGREE                                # neighbours of an opened node
+    searched = width * beam < len(x)
+    table, entries = build_graph(x) if searched else (None, None)
+    while width * beam < len(x):
+        found = range_search(queries[audited], x, table, entries, loose, beam)
         if (found & truth).sum() >= RECALL * truth.sum():
             break
         beam *= 4
+    searched = width * beam < len(x)
+    order = np.argsort(node_id)
+    itself = order[np.searchsorted(node_id[order], query_id).clip(max=len(x) - 1)]
     group = np.arange(len(x))
     out = []
     for k in range(0, len(own), QUERIES):
         block = queries[k:k + QUERIES]
-        near = (range_search(block, x, table, entries, near32, beam) if beam < len(x)
-                else block @ x.T >= near32)
-        i, j = np.nonzero(near)
-        sure = np.einsum("ij,ij->i", block[i], x[j]) >= threshold
-        i, j = i[sure], j[sure]
-        other = node_id[j] != query_id[k + i]
-        i, j = i[other], j[other]
-        links = np.bincount(i, weight[j], minlength=len(block)).astype(np.int64)
-        cuts = np.searchsorted(i, np.arange(len(block) + 1))
-        for r in range(len(block)):
-            linked = j[cuts[r]:cuts[r + 1]]
+        if searched:
+            near = range_search(block, x, table, entries, loose, beam)
+            i, j = np.nonzero(near)
+        else:
+            value = block @ x.T
+            near = value >= threshold
+            i, j = np.nonzero(np.abs(value - threshold) < 1e-9)
+        near[i, j] = np.einsum("ij,ij->i", block[i], x[j]) >= threshold
+        place, at = np.arange(len(block)), itself[k:k + QUERIES]
+        near[place, at] &= node_id[at] != query_id[k:k + QUERIES]
+        links = near @ weight
+        for r in np.flatnonzero(links).tolist():
+            linked = np.flatnonzero(near[r])
             # One link into each group so far connects as much as all of them.
-            _, first = np.unique(group[linked], return_index=True)
+            groups = group[linked]
+            first = [0] if (groups == groups[0]).all() else np.unique(groups, return_index=True)[1]
             out += [(query_id[k + r], 0, node_id[linked[f]]) for f in first]
             out.append((query_id[k + r], links[r], -1))
             if len(first) > 1:
-                group[np.isin(group, group[linked[first]])] = group[linked].min()
+                group[np.isin(group, groups[first])] = groups.min()
     return pd.DataFrame(out, columns=["node", "links", "other"], dtype=np.int64)
 
 
-def _cells(nodes: DataFrame, cell_nodes: int) -> DataFrame:
-    """Every node in its nearest cell (``home``) and the next nearest ones."""
-    counts = nodes.groupBy("label", F.size("vector").alias("width")).count()
+def cells_of(x: np.ndarray, centres: np.ndarray, threshold: float
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and a table of all cells it has to be found in.
+
+    A linked vector lies within sqrt(1 - threshold^2) of any plane it is parted by, so
+    a cell counts if the plane between its centre and the nearest one is that close.
+    """
+    reach = np.sqrt(1 - threshold ** 2) if threshold > 0 else 1.0
+    close = x @ centres.T
+    home = close.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    return home, close.max(axis=1)[:, None] - close <= reach * apart + 1e-6
+
+
+def choose_centres(drawn: np.ndarray, threshold: float) -> np.ndarray:
+    """Centres from every other drawn vector, few enough for ``OVERLAP`` by the others."""
+    centres, tried = drawn[::2], drawn[1::2]
+    # Two centres inside one group of links would only copy the group.
+    open_, kept = np.ones(len(centres), dtype=bool), []
+    for i in range(len(centres)):
+        if open_[i]:
+            kept.append(i)
+            open_ &= centres @ centres[i] < 2 * threshold ** 2 - 1
+    centres = centres[kept]
+    while len(centres) > 1 and len(tried):
+        copies = sum(cells_of(tried[k:k + QUERIES], centres, threshold)[1].sum()
+                     for k in range(0, len(tried), QUERIES))
+        if copies <= OVERLAP * len(tried):
+            break
+        centres = centres[::2]
+    return centres
+
+
+def _cells(nodes: DataFrame, cell_nodes: int, threshold: float) -> DataFrame:
+    """Every node in its nearest cell (``home``) and all others it has to be found in."""
     total = nodes.count()
     aimed = max(cell_nodes, -(-total // MAX_CENTRES))
     draw = F.pmod(F.xxhash64(F.lit("centre"), "node"), F.lit(1 << 30)) / float(1 << 30)
-    centres = (nodes.where(draw < 2.0 / aimed).select("label", "vector").collect()
-               if total > aimed else [])
+    drawn = (nodes.where(draw < 2.0 / aimed).select("label", "vector").collect()
+             if total > aimed else [])
     by_label: dict = {}
-    for r in centres:
+    for r in drawn:
         by_label.setdefault((r["label"], len(r["vector"])), []).append(r["vector"])
-    by_label = {k: unit(v) for k, v in by_label.items()}
+    by_label = {k: choose_centres(unit(v), threshold) for k, v in by_label.items()}
 
     def place(batches):
         for b in batches:
             keys = pd.Series(list(zip(b["label"], b["vector"].map(len))), index=b.index)
             for key, part in b.groupby(keys):
-                centre = by_label.get(key)
-                if centre is None or len(centre) == 1:
+                centres = by_label.get(key)
+                if centres is None or len(centres) == 1:
                     yield part.assign(cell=0, home=True)
                     continue
-                order = np.argsort(-(unit(part["vector"]) @ centre.T), axis=1)[:, :OVERLAP]
-                for k in range(order.shape[1]):
-                    yield part.assign(cell=order[:, k], home=k == 0)
+                for k in range(0, len(part), QUERIES):
+                    some = part.iloc[k:k + QUERIES]
+                    home, cells = cells_of(unit(some["vector"]), centres, threshold)
+                    i, cell = np.nonzero(cells)
+                    yield some.iloc[i].assign(cell=cell, home=cell == home[i])
 
     return nodes.mapInPandas(place, "node long, label string, vector array<double>, copies long, "
                                     "cell int, home boolean")
@@ -235,19 +281,31 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: str =
     nodes = stage(rows.where(good).groupBy("label", "vector")
                   .agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
                   .withColumn("node", F.xxhash64("label", "vector")), "vectors")
-    placed = stage(_cells(nodes.select("node", "label", "vector", "copies"), cell_nodes), "cells")
+    placed = stage(_cells(nodes.select("node", "label", "vector", "copies"), cell_nodes,
+                          threshold), "cells")
     width = F.size("vector")
-    # Cells above the aim are dealt into parts; a vector is a node of one, a query to all.
+    # Large cells are dealt into parts: nodes meet every part of the searching vectors.
+    held = 2.0 * OVERLAP * cell_nodes
     parts = placed.groupBy("label", width.alias("width"), "cell").agg(
-        F.ceil(F.count(F.lit(1)) / (2.0 * OVERLAP * cell_nodes)).cast("int").alias("parts"))
+        F.ceil(F.count(F.lit(1)) / held).cast("int").alias("parts"),
+        F.ceil(F.count_if("home") / held).cast("int").alias("searches")).where("searches > 0")
+
+    def role(is_node: bool, part: Column, search: Column) -> Column:
+        return F.struct(part.alias("part"), search.alias("search"), F.lit(is_node).alias("is_node"))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(count), "node"), F.col(count)).cast("int")
+
+    as_node = F.transform(F.sequence(F.lit(0), F.col("searches") - 1),
+                          lambda s: role(True, own("parts"), s))
+    as_query = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                           lambda p: role(False, p, own("searches")))
     dealt = (placed.withColumn("width", width).join(parts, ["label", "width", "cell"])
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-             .withColumn("part", F.explode(F.when(F.col("home"), F.sequence(
-                 F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
-             .select("label", "width", "cell", "part", "node", "vector", "copies",
-                     (F.col("part") == F.col("own")).alias("is_node"),
-                     F.col("home").alias("is_query")))
-    found = stage(dealt.groupBy("label", "width", "cell", "part").applyInPandas(
+             .withColumn("r", F.explode(F.when(F.col("home"), F.concat(as_node, as_query))
+                                        .otherwise(as_node)))
+             .select("label", "width", "cell", "r.part", "r.search", "node", "vector", "copies",
+                     "r.is_node"))
+    found = stage(dealt.groupBy("label", "width", "cell", "part", "search").applyInPandas(
         lambda pdf: search_cell(pdf, threshold), "node long, links long, other long"), "near")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other <> -1"), "node", "other").select(

@@ -150,3 +150,43 @@ def test_near_vectors(spark):
         assert 0.97 * near.sum() <= exact <= near.sum()
         assert sum(found[i].component_id == want[i] for i in range(900)) >= 0.97 * 900
     assert vectors.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_vector_links_across_cells(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 64))
+    x[:1500] = x[0] + rng.normal(size=(1500, 64)) * 0.09      # one group larger than many cells
+    x[1500:2000] = x[2000:2500] + rng.normal(size=(500, 64)) * 0.19
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    want = smallest_reachable(range(3000), zip(*np.nonzero(near)))
+    found = {r.vec_id: r for r in vectors.near_vectors(frame, cell_nodes=50).collect()}
+    assert near[:1500].sum() > 1500 * 1400 and near[1500:2000].sum() > 200
+    assert sum(found[i].n_links for i in range(1500)) >= 0.99 * near[:1500].sum()
+    assert sum(found[i].n_links for i in range(1500, 3000)) >= 0.99 * near[1500:].sum()
+    assert sum(found[i].component_id == want[i] for i in range(3000)) >= 0.995 * 3000
+
+
+def test_vectors_are_found_in_every_cell_of_their_links():
+    rng = np.random.default_rng(6)
+    middle = rng.normal(size=(40, 16))
+    x = vectors.unit(middle[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 16)) * 0.15)
+    centres = vectors.choose_centres(x[:200], 0.98)
+    home, cells = vectors.cells_of(x, centres, 0.98)
+    a, b = np.nonzero(x @ x.T >= 0.98)
+    assert len(centres) > 10 and (home[a] != home[b]).any() and cells[b, home[a]].all()
+    assert cells.sum() <= 2 * vectors.OVERLAP * len(x)
+
+
+def test_graph_search_finds_the_links_of_a_large_cell():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(3000, 16))
+    x[1500:] = x[:1500] + rng.normal(size=(1500, 16)) * 0.1
+    unit = vectors.unit(x)
+    near = unit @ unit.T >= 0.98
+    table, entries = vectors.build_graph(unit)
+    found = vectors.range_search(unit[:200], unit, table, entries, 0.98, 128)
+    assert not (found & ~near[:200]).any() and found.sum() >= 0.95 * near[:200].sum()
