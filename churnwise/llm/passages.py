@@ -14,6 +14,9 @@ equal strings always meet:
    builds Burrows-Wheeler transforms of shards of them, merges the transforms (see
    :mod:`churnwise.llm.bwt`) and reads the intervals of suffixes with equal
    beginnings: the repeated strings, with the smallest id that has each.
+   An anchor in very many documents would be too much for one task.  Its texts are
+   reduced to the distinct ones and cut into single strings, which are spread over
+   all tasks and keep their smallest id.
 4. The spans go back to their documents and are cut out.
 
 A null text is empty.  A null id counts as larger than any other.  Rows that repeat
@@ -40,6 +43,7 @@ GRAM = 24                  # bytes of an anchor's gram
 BLOCK = 1 << 20            # text bytes handled at once
 MERGE_BYTES = 1 << 18      # text bytes of one merge of transforms
 SHARDS = 2
+COMMON = 20_000            # documents with one anchor, from which its strings are spread
 LAST_ID = (1 << 63) - 1
 
 
@@ -98,8 +102,15 @@ def _arrays(column, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _anchor_lists(texts: DataFrame, buckets: int) -> DataFrame:
-    """Per document key, the anchors that other documents have too (packed)."""
+def _places(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    """An anchor's bucket and low half, by which it is counted."""
+    return ((anchor >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)
+            | anchor & np.uint64(0xFFFFFFFF))
+
+
+def _anchor_lists(texts: DataFrame, buckets: int, common: int) -> DataFrame:
+    """Per document key, the anchors that other documents have too (packed), and the
+    places of those that more than ``common`` documents have."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,32 +150,41 @@ def _anchor_lists(texts: DataFrame, buckets: int) -> DataFrame:
             ordered = anchor[order]
             same = ordered[1:] == ordered[:-1]
             shared = np.append(same, False) | np.append(False, same)
+            runs = np.diff(np.flatnonzero(np.concatenate(([True], ~same, [True]))))
+            many = np.repeat(runs > common, runs)[shared]
             key, anchor = key[order][shared], ordered[shared]
             order = np.argsort(key, kind="stable")
-            key, anchor = key[order], anchor[order]
+            key, anchor, many = key[order], anchor[order], many[order]
+            place = np.uint64(bucket << 32) | anchor.astype(np.uint64)
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else key
             ends = np.append(starts[1:], len(key))
             yield pa.RecordBatch.from_pydict(
                 {"key": key[starts], "anchors": [anchor[s:e].tobytes() for s, e in
-                                                 zip(starts.tolist(), ends.tolist())]},
+                                                 zip(starts.tolist(), ends.tolist())],
+                 "common": [place[s:e][many[s:e]].tobytes() for s, e in
+                            zip(starts.tolist(), ends.tolist())]},
                 schema=lists)
 
     packed = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
                         ("anchors", pa.binary())])
-    lists = pa.schema([("key", pa.int64()), ("anchors", pa.binary())])
+    lists = pa.schema([("key", pa.int64()), ("anchors", pa.binary()), ("common", pa.binary())])
     # All columns, so that the exchange below equals the other passes' and is reused.
     return (texts.select("key", "text", "doc_id", "rest")
             .mapInArrow(collect, "bucket int, keys binary, counts binary, anchors binary")
-            .repartition(buckets, "bucket").mapInArrow(repeated, "key long, anchors binary")
-            .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
+            .repartition(buckets, "bucket").mapInArrow(
+                repeated, "key long, anchors binary, common binary")
+            .groupBy("key").agg(F.collect_list("anchors").alias("anchors"),
+                                F.collect_list("common").alias("common")))
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The text around each shared anchor, with the documents and places that have it."""
     for batch in batches:
         keys, ids = batch["key"].to_numpy(), batch["order_id"].to_numpy()
         data, offsets = texts_of(batch["text"])
         lists = [np.frombuffer(b"".join(x), np.uint32) for x in batch["anchors"].to_pylist()]
+        common = np.unique(np.frombuffer(b"".join(
+            x for row in batch["common"].to_pylist() for x in row), np.uint64))
         for a, b in blocks_of(offsets, BLOCK):
             block = data[offsets[a]:offsets[b]]
             text, first, end, anchor = anchor_runs(block, offsets[a:b + 1] - offsets[a])
@@ -177,8 +197,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for i in np.flatnonzero(hit).tolist():
                 found.setdefault((anchor[i], raw[first[i]:end[i] + LENGTH - 1]), []).append(i)
             rows = [np.array(x) for x in found.values()]
+            own = np.array([k[0] for k in found], np.uint64)
             yield pa.RecordBatch.from_pydict({
-                "anchor": np.array([k[0] for k in found], np.uint64).view(np.int64),
+                "anchor": own.view(np.int64),
+                "common": pa.array(np.isin(_places(own, buckets), common)),
                 "part": pa.array([k[1] for k in found], pa.binary()),
                 "keys": pa.array([keys[a + text[r]].tobytes() for r in rows], pa.binary()),
                 "ids": pa.array([ids[a + text[r]].tobytes() for r in rows], pa.binary()),
@@ -225,9 +247,58 @@ def smallest_ids(parts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return lowest, offsets
 
 
+def _spans(low: np.ndarray, key: np.ndarray, order_id: np.ndarray, start: np.ndarray
+           ) -> list[np.ndarray]:
+    """Spans to cut from the documents with one part, by its strings' smallest ids."""
+    edges = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1, [len(low)]))
+    out = []
+    for s, e in zip(edges[:-1], edges[1:]):
+        cut = order_id > low[s]
+        if cut.any():
+            out.append(np.stack((key[cut], start[cut] + s, start[cut] + e + LENGTH - 1)))
+    return out
+
+
+def _common_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts around common anchors, with the smallest id of each row."""
+    for batch in batches:
+        own = batch.filter(batch["common"])
+        low = [np.frombuffer(x, np.int64).min() for x in own["ids"].to_pylist()]
+        yield pa.RecordBatch.from_pydict({"low": pa.array(low, pa.int64())} | {
+            c: own[c] for c in ("part", "keys", "ids", "starts")})
+
+
+def _common_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans to cut from parts whose strings' smallest ids are known."""
+    for batch in batches:
+        out = []
+        for lows, *packed in zip(*(batch[c].to_pylist() for c in ("lows", "keys", "ids",
+                                                                  "starts"))):
+            out += _spans(np.array(lows), *(np.frombuffer(x, np.int64) for x in packed))
+        if out:
+            key, start, stop = np.concatenate(out, axis=1)
+            yield pa.RecordBatch.from_pydict({"key": key, "start": start, "stop": stop})
+
+
+def _common_repeats(around: DataFrame) -> DataFrame:
+    """Spans to cut around common anchors, without bringing an anchor's texts together."""
+    rows = around.mapInArrow(_common_parts, "low long, part binary, keys binary, ids binary, "
+                                            "starts binary")
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("part") - LENGTH))
+    strings = (rows.groupBy("part").agg(F.min("low").alias("low"))
+               .select("part", "low", at.alias("at"))
+               .withColumn("string", F.substring("part", F.col("at") + 1, F.lit(LENGTH))))
+    lowest = strings.groupBy("string").agg(F.min("low").alias("best"))
+    lows = (strings.join(lowest, "string").groupBy("part")
+            .agg(F.sort_array(F.collect_list(F.struct("at", "best"))).alias("found")))
+    return (rows.join(lows, "part").select(F.col("found.best").alias("lows"), "keys", "ids",
+                                           "starts")
+            .mapInArrow(_common_spans, "key long, start long, stop long"))
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to cut: strings that a smaller id has as well."""
-    table = _concat(batches)
+    table = _concat(b.filter(pa.compute.invert(b["common"])) for b in batches)
     if table is None:
         return
     table = table.sort_by("anchor")
@@ -254,11 +325,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (key, order_id, start), a, b in zip(packed, offsets[:-1].tolist(),
                                                 offsets[1:].tolist()):
             low = np.minimum(lowest[a:b - LENGTH + 1], order_id.min())
-            edges = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1, [len(low)]))
-            for s, e in zip(edges[:-1], edges[1:]):
-                cut = order_id > low[s]
-                if cut.any():
-                    out.append(np.stack((key[cut], start[cut] + s, start[cut] + e + LENGTH - 1)))
+            out += _spans(low, key, order_id, start)
         if out:
             key, start, stop = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_pydict({"key": key, "start": start, "stop": stop})
@@ -292,7 +359,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "rest": batch["rest"]})
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   common: int = COMMON) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal runs cut out), the
     ``kept`` bytes, and ``rest``, a struct of the other columns of ``docs``."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -310,12 +378,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # One exchange of the texts serves all three passes over them.
     texts = rows.repartition(parts, "key").join(copies, "key", "left")
     originals = texts.where(F.col("copy").isNull())
-    around = (originals.join(_anchor_lists(originals, parts), "key")
-              .select("key", order_id.alias("order_id"), "text", "anchors", "rest")
-              .mapInArrow(_surroundings, "anchor long, part binary, keys binary, ids binary, "
-                                         "starts binary"))
-    spans = (around.repartition(parts, "anchor")
-             .mapInArrow(_repeats, "key long, start long, stop long")
+    around = (originals.join(_anchor_lists(originals, parts, common), "key")
+              .select("key", order_id.alias("order_id"), "text", "anchors", "common",
+                      "rest")
+              .mapInArrow(lambda b: _surroundings(b, parts),
+                          "anchor long, common boolean, part binary, keys binary, ids binary, "
+                          "starts binary")
+              .repartition(parts, "anchor", F.when(F.col("common"), F.xxhash64("keys"))))
+    spans = (around.mapInArrow(_repeats, "key long, start long, stop long")
+             .unionByName(_common_repeats(around))
              .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     result = (T.StructType().add("doc_id", "long").add("n_bytes", "long")
               .add("n_removed", "long").add("n_spans", "long").add("kept", "binary")

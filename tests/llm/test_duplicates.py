@@ -190,3 +190,15 @@ def test_graph_search_finds_the_links_of_a_large_cell():
     table, entries = vectors.build_graph(unit)
     found = vectors.range_search(unit[:200], unit, table, entries, 0.98, 128)
     assert not (found & ~near[:200]).any() and found.sum() >= 0.95 * near[:200].sum()
+
+
+def test_passages_of_very_many_documents(spark):
+    rng = random.Random(12)
+    shared = ["".join(rng.choices("abcdef ", k=n)) for n in (51, 90, 300)]
+    rows = [(i, "".join(rng.choices("ghijkl ", k=rng.randint(0, 70))) + rng.choice(shared)
+             + "".join(rng.choices("mnopqr ", k=rng.randint(0, 70)))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for common in (0, 60):
+        found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+                        for r in passages.remove_repeats(docs, common=common).collect())
+        assert found == brute_force_cut(rows)
