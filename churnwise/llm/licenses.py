@@ -37,11 +37,33 @@ NOTICES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free "
                 "Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free "
+                "Software Foundation, either version 2 of the License"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the "
+                 "Free Software Foundation, either version 2.1 of the License"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related "
+                "or neighboring rights to this work"),
+    *((f"CC-{short}-{version}",
+       f"licensed under a Creative Commons {name} {version} {scope} License")
+      for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                          ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for version, scope in (("4.0", "International"), ("3.0", "Unported"))),
 )
 
 

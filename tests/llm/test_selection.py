@@ -112,6 +112,23 @@ def test_licenses(spark, documents):
     assert licenses.find_licenses(documents).count() == 0
 
 
+def test_standard_notices_name_their_license_only(spark):
+    gnu = ("under the terms of the GNU {} as published by the Free Software Foundation, "
+           "either version {}")
+    texts = {"GPL-2.0": gnu.format("General Public License", "2 of the License, or later"),
+             "GPL-3.0": gnu.format("General Public License", "3 of the License, or later"),
+             "LGPL-2.1": gnu.format("Lesser General Public License", "2.1 of the License, or"),
+             "LGPL-3.0": gnu.format("Lesser General Public License", "3 of the License, or"),
+             "AGPL-3.0": gnu.format("Affero General Public License", "3 of the License, or"),
+             "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 "
+                          "International License."}
+    rows = [(k, f"some words before {v} and after") for k, v in texts.items()]
+    rows += [(k, f"some words before {v} and after") for k, v in licenses.NOTICES]
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(
+        spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {(k, k) for k, _ in rows}
+
+
 def test_classifier_orders_held_out_rows(spark, documents, no_documents):
     rows = [(i, ("plain words of the text " * (3 + i % 9) if i % 3 else "$$ ## | x " * (9 + i % 5)))
             for i in range(900)]
