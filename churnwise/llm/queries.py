@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import (licenses, mixing, packing, passages, quality, rules, sharding, simhash,
-                           tokenfiles, vectors)
+from churnwise.llm import (licenses, mixing, packing, passages, quality, rules, search, sharding,
+                           simhash, tokenfiles, vectors)
 from churnwise.sources.staging import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -87,3 +87,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document by a mix of sources with weights 1, 2, 3."""
     return mixing.mix(table(spark, folder, "documents")).drop("row_key")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(table(spark, folder, "documents"),
+                                 table(spark, folder, "benchmark"))
