@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.llm.bwt import equal_strings
+from churnwise.llm.text import bound_batches
 from churnwise.llm.tokens import blocks_of, texts_of
 
 LENGTH = 50                # bytes; even, as transforms are merged two symbols a pass
@@ -43,7 +44,7 @@ GRAM = 24                  # bytes of an anchor's gram
 BLOCK = 1 << 20            # text bytes handled at once
 MERGE_BYTES = 1 << 18      # text bytes of one merge of transforms
 SHARDS = 2
-COMMON = 20_000            # documents with one anchor, from which its strings are spread
+COMMON = 4_000             # documents with one anchor, from which its strings are spread
 LAST_ID = (1 << 63) - 1
 
 
@@ -215,7 +216,7 @@ def smallest_ids(parts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     offsets = np.cumsum([0, *map(len, parts)])
     data = np.frombuffer(b"".join(parts), np.uint8)
-    owner = np.repeat(np.arange(len(parts)), np.diff(offsets))
+    owner = np.repeat(np.arange(len(parts), dtype=np.int32), np.diff(offsets))
     whole = np.arange(len(data)) + LENGTH <= offsets[1:][owner]
     lowest = np.full(len(data), LAST_ID)
     # A string whose hash is unique has no equal, so it needs no place in a transform.
@@ -363,6 +364,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    common: int = COMMON) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal runs cut out), the
     ``kept`` bytes, and ``rest``, a struct of the other columns of ``docs``."""
+    bound_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),

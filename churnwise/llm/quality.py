@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.text import bound_batches
 from churnwise.sources.staging import stage
 
 FEATURES = 256       # random Fourier features
@@ -102,6 +103,7 @@ def isotonic(score: np.ndarray, good: np.ndarray, weight: np.ndarray
 
 def with_statistics(docs: DataFrame, text: str = "text", name: str = "stats") -> DataFrame:
     """``docs`` with a column of text statistics."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:

@@ -186,7 +186,9 @@ def _search(counts: DataFrame, weights: np.ndarray, queries: dict[int, np.ndarra
                     "item_id": pa.array([item] * len(best.ids), pa.int64()),
                     "doc_id": best.ids, "score": best.scores})
 
-    return counts.where("size(terms) > 0").mapInArrow(
+    # Counts are small to read but slow to search: more tasks than their files give.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.where("size(terms) > 0").repartition(parts).mapInArrow(
         search, "item_id long, doc_id long, score long")
 
 

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.text import bound_batches
 from churnwise.operators.components import connected_components
 from churnwise.sources.staging import stage
 
@@ -59,6 +60,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE, seed: int = SEED) -> i
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  shingle: int = SHINGLE) -> DataFrame:
     """doc_id and its fingerprint as a signed 64-bit integer."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def signed(texts: pd.Series) -> pd.Series:

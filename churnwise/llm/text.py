@@ -29,6 +29,18 @@ def run_hashes(tokens: str, length: int) -> Column:
     ).otherwise(F.array().cast("array<long>"))
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> None:
+    """From now on, send at most ``rows`` rows or ``size`` bytes at a time to Python.
+
+    For operators that return before their texts are read.  Smaller settings stay.
+    """
+    for key, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        key = f"spark.sql.execution.arrow.{key}"
+        now = int(spark.conf.get(key).rstrip("b"))
+        if now <= 0 or now > most:
+            spark.conf.set(key, str(most))
+
+
 @contextmanager
 def arrow_rows(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Send at most ``rows`` texts at a time to Python in the jobs run inside.
