@@ -154,6 +154,24 @@ def cascade_delete(tables: BankTables, ids) -> CascadeResult:
     return CascadeResult(after_tables, *reports)
 
 
+REMOVED_ROWS = "removed_rows"
+
+
+def removed_rows(before: BankTables, ids, earlier: DataFrame | None = None) -> DataFrame:
+    """table_name, id of deleted customers and of the transactions that went with them.
+
+    Loads leave these out when the core systems deliver them again.  ``earlier`` holds
+    the rows of former deletions.
+    """
+    doomed = ids_frame(before.spark, ids).distinct()
+    held = before.holders.join(doomed, "customer_id", "left_semi").select("account_id").distinct()
+    txns = before.txns.join(held, "account_id", "left_semi").select("txn_id").distinct()
+    rows = (doomed.select(F.lit("bank_customers").alias("table_name"), F.col("customer_id").alias("id"))
+            .unionByName(txns.select(F.lit("account_txns").alias("table_name"),
+                                     F.col("txn_id").alias("id"))))
+    return rows if earlier is None else earlier.unionByName(rows)
+
+
 def cascade_reports(before: BankTables, after: BankTables, ids
                     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """counts, removed accounts, dangling cards and per-id outcome of a cascade.

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
 from churnwise.operators.features import ids_frame
-from churnwise.operators.maintenance import (CASCADE_ORDER, CascadeResult, cascade_delete,
-                                             cascade_reports, insert_customers, patch_customers,
-                                             seed_behavior, validate_requests)
+from churnwise.operators.maintenance import (CASCADE_ORDER, REMOVED_ROWS, CascadeResult,
+                                             cascade_delete, cascade_reports, insert_customers,
+                                             patch_customers, removed_rows, seed_behavior,
+                                             validate_requests)
 from churnwise.plans.scoring_runs import RunResult, score_and_publish
 from churnwise.sources.schemas import BANK_CUSTOMERS
 from churnwise.sources.store import SnapshotStore
@@ -71,21 +72,19 @@ class PatchRescoreResult:
 def patch_and_rescore(store: SnapshotStore, patches: DataFrame,
                       as_of: dt.datetime = AS_OF) -> PatchRescoreResult:
     """Publish the patched customers, then rescore exactly the updated ids."""
-    try:
-        base = store.latest()
+    def patch(base: int) -> int:
         result = patch_customers(store.tables(base).customers, patches)
-        updated = store.stage(result.updated_ids, "updated_ids")
-        version = store.run(lambda now: store.commit({"bank_customers": patch_customers(
-            store.tables(now).customers, patches).customers}, since=now))
-        run = None
-        try:
-            if not updated.isEmpty():
-                run = score_and_publish(store, updated, as_of)
-        except Exception:
-            # The update stands even when the rescore fails; the next run picks it up.
-            log.exception("rescoring after customer update failed")
-    finally:
-        store.release_staged()
+        return store.commit({"bank_customers": result.customers,
+                             "updated_customers": result.updated_ids}, since=base)
+
+    version = store.run(patch)
+    updated, run = store.read_any("updated_customers", version), None
+    try:
+        if not updated.isEmpty():
+            run = score_and_publish(store, updated, as_of)
+    except Exception:
+        # The update stands even when the rescore fails; the next run picks it up.
+        log.exception("rescoring after customer update failed")
     return PatchRescoreResult(version, run, store.read("bank_customers", version),
                               store.read("churn_predictions"))
 
@@ -114,7 +113,9 @@ def delete_customers(store: SnapshotStore, ids) -> CascadeOutcome:
         after = BankTables.from_frames(store.spark, {
             name: store.read_folder(name, folder) for name, folder in written.items()})
         counts, removed, dangling, deleted = cascade_reports(before, after, doomed)
-        return store.commit({"cascade_counts": counts, "cascade_removed_accounts": removed,
+        removals = removed_rows(before, doomed, store.read_any(REMOVED_ROWS, base))
+        return store.commit({REMOVED_ROWS: removals,
+                             "cascade_counts": counts, "cascade_removed_accounts": removed,
                              "cascade_dangling_cards": dangling, "cascade_deleted": deleted},
                             written=written, since=base)
 

@@ -2,8 +2,9 @@
 
 It loads and cleans the raw tables, derives behaviour from raw activity, scores
 every customer, merges scores and maintains alerts.  Each step publishes a
-version of the store and reads only what the steps before published.  The load
-replaces every table, so a run repeated after a stop gives the same tables.
+version of the store and reads only what the steps before published, so a run repeated
+after a stop gives the same tables.  From the second build of a store on, the load only
+takes in new activity; customers, scores and alerts are the store's own.
 """
 
 from __future__ import annotations

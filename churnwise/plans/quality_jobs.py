@@ -39,12 +39,14 @@ def dq_fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_behavior(store: SnapshotStore, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Derive behaviour from raw activity and publish it as the behaviour table."""
-    derived = store.stage(derive_behavior(store.tables(), as_of), "behavior")
-    typed = derived.select(*[derived[f.name].cast(f.dataType).alias(f.name)
-                             for f in BEHAVIOR_SUMMARY.fields])
-    version = store.commit({"behavior_summary": typed, "behavior_derived": derived})
-    store.release_staged()
-    return store.read_any("behavior_derived", version)
+    def publish(base: int) -> int:
+        derived = store.stage(derive_behavior(store.tables(base), as_of), "behavior")
+        typed = derived.select(*[derived[f.name].cast(f.dataType).alias(f.name)
+                                 for f in BEHAVIOR_SUMMARY.fields])
+        return store.commit({"behavior_summary": typed, "behavior_derived": derived}, since=base,
+                            reads=["bank_customers"])
+
+    return store.read_any("behavior_derived", store.run(publish))
 
 
 def behavior_derived(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,11 @@ with their table and failing columns named.  The grouped rows are staged once
 in the shared folder, so the counts, the loaded table and the quarantine all
 read the same files.  All twelve tables are published together as one
 version; a stopped load publishes nothing and a rerun gives the same result.
+
+A store that has tables of its own keeps them: customers created or deleted, alerts
+actioned and scores written since are not undone by the next delivery.  Only activity
+(transactions, logins, tickets) is loaded anew, without what was deleted together with
+its customer.
 """
 
 from __future__ import annotations
@@ -19,11 +24,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.operators.maintenance import REMOVED_ROWS
 from churnwise.plans.scoring_runs import new_store
 from churnwise.sources.schemas import ENUM_DOMAINS, SCHEMAS, TABLE_NAMES
 from churnwise.sources.store import SnapshotStore
 from churnwise.sources.tables import read_table
 
+#: Tables that every delivery replaces, and by which column deleted rows are known.
+ACTIVITY = {"account_txns": ("account_txns", "txn_id"),
+            "login_activity": ("bank_customers", "customer_id"),
+            "support_tickets": ("bank_customers", "customer_id")}
+
 
 def _domains(table: str) -> list[tuple[str, tuple[str, ...]]]:
     return [(col, domain) for t, col, domain in ENUM_DOMAINS if t == table]
@@ -40,7 +51,7 @@ def _canonical(col: str, domain: tuple[str, ...]) -> Column:
 
 
 def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
-    """Clean and publish every raw table; return the per-table load counts.
+    """Clean and publish the raw tables; return the load counts of each table loaded.
 
     Each table is grouped on all columns once and written once, partitioned
     by a quarantine flag: the clean partition is published as the table
@@ -48,10 +59,22 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
     columns behind), the other partition feeds the quarantine table, and the
     counts come from the same files.
     """
+    version = store.run(lambda base: _load(store, raw_folder, base))
+    return store.read_any("load_counts", version)
+
+
+def _load(store: SnapshotStore, raw_folder: str, base: int) -> int:
     spark = store.spark
+    own = {t for t, path in store.manifest(base)["tables"].items() if path.startswith(store.root)}
+    loaded = [t for t in TABLE_NAMES if t not in own or t in ACTIVITY]
+    removed = store.read_any(REMOVED_ROWS, base)
 
     def prepare(table: str) -> tuple[str, str, DataFrame, DataFrame]:
         raw = read_table(spark, raw_folder, table)
+        if removed is not None and table in ACTIVITY:
+            of, key = ACTIVITY[table]
+            gone = removed.where(F.col("table_name") == of).select(F.col("id").alias(key))
+            raw = raw.join(gone, key, "left_anti").select(raw.columns)
         columns = raw.columns
         grouped = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
         failing = []
@@ -89,13 +112,12 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
         return table, clean, quarantine, counts
 
     # Tables are independent: load them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
-        prepared = list(pool.map(prepare, TABLE_NAMES))
+    with ThreadPoolExecutor(max_workers=len(loaded)) as pool:
+        prepared = list(pool.map(prepare, loaded))
     written = {table: clean for table, clean, _, _ in prepared}
     frames = {"load_quarantine": reduce(DataFrame.unionByName, [q for *_, q, _ in prepared]),
               "load_counts": reduce(DataFrame.unionByName, [c for *_, c in prepared])}
-    version = store.commit(frames, written=written)
-    return store.read_any("load_counts", version)
+    return store.commit(frames, written=written, since=base)
 
 
 def bank_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,15 +163,17 @@ class SnapshotStore:
         frames = {name: self.read(name, manifest["version"]) for name in TABLE_NAMES}
         return BankTables.from_frames(self.spark, frames)
 
-    def stage(self, frame: DataFrame, name: str) -> DataFrame:
+    def stage(self, frame: DataFrame, name: str, by: str | None = None) -> DataFrame:
         """Write an intermediate result under the store and read it back.
 
+        ``by`` names a text column with few values that later steps select rows by.
+
         Cuts the lineage in the shared folder: later steps (and retries after a
         lost executor) read the written files instead of recomputing them.
         """
         folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         self._staged.append(folder)
-        frame.write.mode("errorifexists").parquet(folder)
+        frame.write.mode("errorifexists").parquet(folder, partitionBy=by)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
     def release_staged(self, earlier: int = 0) -> None:

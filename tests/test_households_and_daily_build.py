@@ -6,8 +6,9 @@ from builders import customer, tables
 from oracle import assert_same
 
 from churnwise.operators.households import HOUSEHOLD_RISK_SQL, household_risk
-from churnwise.plans import reads
+from churnwise.plans import customer_ops, reads
 from churnwise.plans.daily_build import daily_build
+from churnwise.plans.publish import publish_alerts_mark_actioned
 from churnwise.plans.scoring_runs import new_store
 from churnwise.sources.schemas import SCHEMAS
 
@@ -52,5 +53,31 @@ def test_daily_build_covers_loaded_customers_and_repeats(spark, odd):
     open_ = {r["customer_id"] for r in loaded.alerts.where("alert_sent = 0").collect()}
     assert {r[0] for r in first if r[9].startswith("raise")} <= open_
     assert not {r[0] for r in first if r[9] == "clear"} & open_
-    again = {tuple(r) for r in daily_build(store, odd).collect()}
-    assert again == first and {tuple(r) for r in store.tables().predictions.collect()} == scores
+    # The next build compares with the scores of this one, so nothing changes.
+    again = daily_build(store, odd).collect()
+    assert {tuple(r)[:6] + tuple(r)[7:9] for r in again} == {r[:6] + r[7:9] for r in first}
+    assert all(r["old_score"] == r["risk_score"] and r["action"] == "none" for r in again)
+    assert {tuple(r) for r in store.tables().predictions.collect()} == scores
+
+
+def test_daily_build_keeps_what_happened_between_two_builds(spark, odd):
+    store = new_store(spark, odd, "daily-twice")
+    daily_build(store, odd)
+    before = store.tables()
+    open_ = [r[0] for r in before.alerts.where("alert_sent = 0").select("customer_id").take(4)]
+    gone = [r[0] for r in before.tickets.join(before.customers, "customer_id", "left_semi")
+            .select("customer_id").distinct().take(3) if r[0] not in open_]
+    publish_alerts_mark_actioned(store, open_)
+    request = spark.createDataFrame(      # a made-up customer
+        [(1, "New Person", 40, "female", "India", D("1000.00"), 1, 1, 700, None)],
+        "request_id long, name string, age int, gender string, country string, "
+        "salary decimal(12,2), tenure int, prd_number int, credit_score int, created_at date")
+    new = customer_ops.onboard_customers(store, request).outcomes.first()["new_customer_id"]
+    customer_ops.delete_customers(store, gone)
+    built = {r["customer_id"] for r in daily_build(store, odd).collect()}
+    after = store.tables()
+    assert new in built and not set(gone) & built
+    assert {r["customer_id"] for r in after.alerts.where("alert_sent = 1").collect()} >= set(open_)
+    for table in (after.tickets, after.logins, after.predictions, after.alerts, after.behavior):
+        assert table.where(table.customer_id.isin(gone)).count() == 0
+    assert after.tickets.count() > 0
