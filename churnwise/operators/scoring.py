@@ -30,8 +30,11 @@ def _code(col: str, codes: dict[str, int]) -> Column:
     return expr.otherwise(F.lit(-1))
 
 
-def encode_features(features: DataFrame) -> DataFrame:
-    """Model-ready numeric features: codes, nulls to zero, flags to integers."""
+def encode_features(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model-ready numeric features: codes, nulls to zero, flags to integers.
+
+    Columns named in ``keep`` stay beside them as they are.
+    """
     zero_int = F.lit(0)
     return features.select(
         "customer_id",
@@ -45,6 +48,7 @@ def encode_features(features: DataFrame) -> DataFrame:
         F.coalesce(F.col("credit_card"), zero_int).cast(T.IntegerType()).alias("credit_card"),
         F.coalesce(F.col("active_member"), zero_int).cast(T.IntegerType()).alias("active_member"),
         F.coalesce(F.col("estimated_salary").cast(T.DoubleType()), F.lit(0.0)).alias("estimated_salary"),
+        *keep,
     )
 
 

@@ -65,6 +65,27 @@ def _message_update(name: Column, cid: Column, old: Column, new: Column, band: C
                     F.lit("% ("), band, F.lit(")"))
 
 
+def alert_decision(has_old: Column, old: Column, new: Column, has_open: Column) -> Column:
+    """What a new score does to the customer's alert (see the module docstring)."""
+    differs = F.coalesce(old != new, F.lit(False))
+    return (F.when(~has_old & (new >= MEDIUM_RISK), F.lit("raise_new"))
+            .when(has_old & differs & (new >= MEDIUM_RISK), F.lit("raise_update"))
+            .when(differs & (new < MEDIUM_RISK) & has_open, F.lit("clear"))
+            .otherwise(F.lit("none")))
+
+
+def raised_band(new: Column) -> Column:
+    return F.when(new >= HIGH_RISK, F.lit("High")).otherwise(F.lit("Medium"))
+
+
+def alert_message(action: Column, cid: Column, name: Column, country: Column, old: Column,
+                  new: Column) -> Column:
+    """The text of a raised or updated alert; null for other actions."""
+    band = raised_band(new)
+    return (F.when(action == "raise_new", _message_new(name, cid, country, new, band))
+            .when(action == "raise_update", _message_update(name, cid, old, new, band)))
+
+
 def alert_actions(predictions: DataFrame, alerts: DataFrame, customers: DataFrame,
                   scores: DataFrame) -> DataFrame:
     """One alert decision per scored customer (see the module docstring)."""
@@ -77,24 +98,12 @@ def alert_actions(predictions: DataFrame, alerts: DataFrame, customers: DataFram
     j = (new.join(old, "customer_id", "left")
          .join(open_alerts, "customer_id", "left")
          .join(people, "customer_id", "left"))
-    has_old = F.coalesce(F.col("_has_old"), F.lit(False))
-    has_open = F.coalesce(F.col("_open"), F.lit(False))
-    old_s, new_s = F.col("old_score"), F.col("new_score")
-    differs = F.coalesce(old_s != new_s, F.lit(False))
-    action = (F.when(~has_old & (new_s >= MEDIUM_RISK), F.lit("raise_new"))
-              .when(has_old & differs & (new_s >= MEDIUM_RISK), F.lit("raise_update"))
-              .when(differs & (new_s < MEDIUM_RISK) & has_open, F.lit("clear"))
-              .otherwise(F.lit("none")))
-    j = j.withColumn("action", action)
-    raised = F.col("action").isin(*RAISES)
-    band = F.when(raised, F.when(new_s >= HIGH_RISK, F.lit("High")).otherwise(F.lit("Medium")))
-    j = j.withColumn("risk_band", band)
-    cid, band_c = F.col("customer_id"), F.col("risk_band")
-    message = (F.when(F.col("action") == "raise_new",
-                      _message_new(F.col("name"), cid, F.col("country"), new_s, band_c))
-               .when(F.col("action") == "raise_update",
-                     _message_update(F.col("name"), cid, old_s, new_s, band_c)))
-    return j.select("customer_id", "old_score", "new_score", "action", "risk_band",
+    old_s, new_s, action = F.col("old_score"), F.col("new_score"), F.col("action")
+    j = j.withColumn("action", alert_decision(F.coalesce("_has_old", F.lit(False)), old_s, new_s,
+                                              F.coalesce("_open", F.lit(False))))
+    message = alert_message(action, F.col("customer_id"), F.col("name"), F.col("country"), old_s, new_s)
+    return j.select("customer_id", "old_score", "new_score", "action",
+                    F.when(action.isin(*RAISES), raised_band(new_s)).alias("risk_band"),
                     message.alias("alert_message"))
 
 

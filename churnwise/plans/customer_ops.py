@@ -6,7 +6,8 @@
   customers (a failed rescore never undoes the update);
 * cascade delete: remove customers and everything that depends on them in one
   published version, sweep holderless accounts, report per-table counts and
-  cards left pointing at removed accounts.
+  cards left pointing at removed accounts;
+* a mixed log of such operations: apply it in order, report each request's outcome.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import AS_OF
+from churnwise.operators import changes
 from churnwise.operators.features import ids_frame
 from churnwise.operators.maintenance import (CASCADE_ORDER, REMOVED_ROWS, CascadeResult,
                                              cascade_delete, cascade_reports, insert_customers,
                                              patch_customers, removed_rows, seed_behavior,
                                              validate_requests)
-from churnwise.plans.scoring_runs import RunResult, score_and_publish
-from churnwise.sources.schemas import BANK_CUSTOMERS
+from churnwise.operators.state import merge_predictions
+from churnwise.plans.scoring_runs import RunResult, ensure_alert_table, score_and_publish
+from churnwise.sources.schemas import BANK_CUSTOMERS, TABLE_NAMES
 from churnwise.sources.store import SnapshotStore
 from churnwise.sources.tables import BankTables
 
@@ -124,3 +127,48 @@ def delete_customers(store: SnapshotStore, ids) -> CascadeOutcome:
                           store.read_any("cascade_counts", version),
                           store.read_any("cascade_removed_accounts", version),
                           store.read_any("cascade_dangling_cards", version))
+
+
+CHANGES = "customer_changes"
+
+
+def apply_changes(store: SnapshotStore, requests: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Apply a mixed log of operations in order; one row with the outcome per request.
+
+    All tables it changes are published as one version, together with the outcomes.
+    Requests that the store has an outcome for are not applied again.
+    """
+
+    def replay(base: int) -> int:
+        tables, earlier = store.tables(base), store.read_any(CHANGES, base)
+        new = requests if earlier is None else requests.join(
+            earlier.select("request_id"), "request_id", "left_anti")
+        log = store.stage(changes.outcomes(tables.customers, new), "changes")
+        doomed = store.stage(log.where("operation = 'delete' AND outcome = 'done'")
+                             .select("customer_id"), "doomed")
+        kept = log.join(doomed, "customer_id", "left_anti")
+        scores = store.stage(changes.new_scores(tables, kept), "change-scores")
+        last = scores.groupBy("customer_id").agg(F.max_by("new_score", "place").alias("risk_score"))
+        alerts = changes.replay_alerts(tables, kept, scores, as_of)
+        alerts.alerts = store.stage(alerts.alerts, "change-alerts")
+        values = [c for c in BANK_CUSTOMERS.fieldNames() if c not in ("customer_id", "created_at")]
+        updated = (kept.where("exists AND operation = 'update' AND outcome = 'done'")
+                   .groupBy("customer_id").agg(F.max_by(F.struct(*values), "place").alias("new")))
+        customers = tables.customers.join(updated, "customer_id", "left").select(*(
+            F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c)
+            if c in values else F.col(c) for c in BANK_CUSTOMERS.fieldNames()))
+        frames = {"bank_customers": customers,
+                  "churn_predictions": merge_predictions(tables.predictions, last, as_of),
+                  "churn_alerts": changes.with_replayed_alerts(tables.alerts, alerts)}
+        if not doomed.isEmpty():   # a deletion also sweeps accounts that nobody holds
+            after = cascade_delete(tables.replace(**frames), doomed).tables
+            frames = {name: after.table(name) for name in CASCADE_ORDER} | {
+                REMOVED_ROWS: removed_rows(tables, doomed, store.read_any(REMOVED_ROWS, base))}
+        outcome = log.select("request_id", "customer_id", "operation", "outcome",
+                             F.when(F.col("left"), F.col("credit_score")).alias("credit_score"))
+        frames[CHANGES] = outcome if earlier is None else earlier.unionByName(outcome)
+        return store.commit(frames, since=base, reads=TABLE_NAMES)
+
+    ensure_alert_table(store)
+    done = store.read_any(CHANGES, store.run(replay))
+    return done.join(requests.select("request_id").distinct(), "request_id", "left_semi")
