@@ -72,7 +72,8 @@ def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime
     def score(base: int) -> int:
         tables = store.tables(base)
         selected = id_frame(tables, ids)
-        scores = store.stage(scorer(encode_features(model_features(tables, selected))), "scores")
+        encoded = encode_features(model_features(tables, selected), keep=("country",))
+        scores = store.stage(scorer(encoded), "scores")
         actions = stage_actions(store, tables, scores)
         # Only a full run sorts the stored scores anew.
         return store.commit(
