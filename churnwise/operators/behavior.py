@@ -27,9 +27,9 @@ from churnwise.sources.tables import BankTables
 WINDOW_DAYS = 30
 
 
-def derive_behavior(tables: BankTables, as_of: dt.datetime = AS_OF,
-                    window_days: int = WINDOW_DAYS) -> DataFrame:
-    """One behaviour row per customer as of ``as_of`` over [as_of - 30 days, as_of)."""
+def activity_counts(tables: BankTables, as_of: dt.datetime = AS_OF,
+                    window_days: int = WINDOW_DAYS) -> list[DataFrame]:
+    """txn_count_30d, complaint_count and login_frequency per customer, one table each."""
     end = as_timestamp(as_of)
     start = as_timestamp(as_of - dt.timedelta(days=window_days))
 
@@ -40,6 +40,21 @@ def derive_behavior(tables: BankTables, as_of: dt.datetime = AS_OF,
             .groupBy("account_id").agg(F.countDistinct("txn_id").alias("_n")))
     txn_count = (per_primary_link(tables, txns).groupBy("customer_id")
                  .agg(F.sum("_n").alias("txn_count_30d")))
+    complaints = (tables.tickets
+                  .where(is_value("sentiment", "negative") & (F.col("created_at") < end))
+                  .groupBy("customer_id")
+                  .agg(F.countDistinct("ticket_id").alias("complaint_count")))
+    logins = (tables.logins.where(in_window("login_time"))
+              .groupBy("customer_id").agg(F.countDistinct("login_id").alias("login_frequency")))
+    return [txn_count, complaints, logins]
+
+
+def derive_behavior(tables: BankTables, as_of: dt.datetime = AS_OF, window_days: int = WINDOW_DAYS,
+                    counts: list[DataFrame] | None = None) -> DataFrame:
+    """One behaviour row per customer as of ``as_of`` over [as_of - 30 days, as_of).
+
+    ``counts`` takes the place of :func:`activity_counts`, for callers that keep them.
+    """
     active = (tables.accounts.where(is_value("status", "active"))
               .select("account_id", "balance"))
     balances = (per_primary_link(tables, active)
@@ -47,21 +62,12 @@ def derive_behavior(tables: BankTables, as_of: dt.datetime = AS_OF,
                 .agg(cents_total("balance").alias("_cents"), F.count("balance").alias("_nb"))
                 .select("customer_id",
                         mean_half_up(F.col("_cents"), F.col("_nb"), 12).alias("avg_balance")))
-    complaints = (tables.tickets
-                  .where(is_value("sentiment", "negative") & (F.col("created_at") < end))
-                  .groupBy("customer_id")
-                  .agg(F.countDistinct("ticket_id").alias("complaint_count")))
-    logins = (tables.logins.where(in_window("login_time"))
-              .groupBy("customer_id").agg(F.countDistinct("login_id").alias("login_frequency")))
     kept = tables.behavior.select("customer_id", "balance_drop_rate", "churn_label")
     zero = F.lit(0).cast(T.LongType())
-    return (tables.customers.select("customer_id")
-            .join(txn_count, "customer_id", "left")
-            .join(balances, "customer_id", "left")
-            .join(complaints, "customer_id", "left")
-            .join(logins, "customer_id", "left")
-            .join(kept, "customer_id", "left")
-            .select("customer_id",
+    rows = tables.customers.select("customer_id")
+    for part in (*(counts or activity_counts(tables, as_of, window_days)), balances, kept):
+        rows = rows.join(part, "customer_id", "left")
+    return (rows.select("customer_id",
                     F.coalesce(F.col("txn_count_30d").cast(T.LongType()), zero)
                     .alias("txn_count_30d"),
                     "avg_balance", "balance_drop_rate",

@@ -52,18 +52,26 @@ def encode_features(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def churn_probability(encoded: DataFrame) -> Column:
-    """Unrounded heuristic churn probability over encoded feature columns."""
-    rules = (
-        (F.col("credit_score") < 500, 0.25),
-        (F.col("age") > 45, 0.15),
-        (F.col("balance") == 0.0, 0.15),
-        (F.col("products_number") > 3, 0.2),
-        (F.col("active_member") == 0, 0.15),
-        (F.col("tenure") < 2, 0.1),
-    )
+def risk_rules() -> dict[str, tuple[Column, float]]:
+    """What adds to a customer's churn probability: feature -> (condition, weight)."""
+    return {
+        "credit_score": (F.col("credit_score") < 500, 0.25),
+        "age": (F.col("age") > 45, 0.15),
+        "balance": (F.col("balance") == 0.0, 0.15),
+        "products_number": (F.col("products_number") > 3, 0.2),
+        "active_member": (F.col("active_member") == 0, 0.15),
+        "tenure": (F.col("tenure") < 2, 0.1),
+    }
+
+
+def churn_probability(encoded: DataFrame, without: str | None = None) -> Column:
+    """Unrounded heuristic churn probability over encoded feature columns.
+
+    The rule named by ``without`` adds nothing.
+    """
     p = F.lit(0.0)
-    for condition, weight in rules:
+    for name, (condition, weight) in risk_rules().items():
+        weight = 0.0 if name == without else weight
         p = p + F.when(condition, F.lit(weight)).otherwise(F.lit(0.0))
     jitter = F.pmod(F.col("credit_score").cast(T.LongType()) * 7
                     + F.col("age").cast(T.LongType()) * 13, F.lit(100)).cast(T.DoubleType())

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import exposure, features, households, reporting, scoring, state
+from churnwise.operators import (exposure, features, households, reporting, retention, scoring,
+                                 state)
 from churnwise.session import configure
 from churnwise.sources.tables import BankTables
 
@@ -159,3 +160,13 @@ def retention_call_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def household_risk(spark: SparkSession, folder: str) -> DataFrame:
     return households.household_risk(_tables(spark, folder))
+
+
+def churn_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule that adds to a customer's score, for the agent who calls."""
+    return retention.churn_reasons(features_encoded(spark, folder))
+
+
+def retention_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with an actioned alert beside similar ones with an open alert."""
+    return retention.retention_effect(_tables(spark, folder)).drop("risk_band")
