@@ -147,11 +147,11 @@ def _page(candidates: DataFrame, limit: int, offset: int) -> DataFrame:
                        & (F.col("_before") + F.col("_n") > offset)).drop("_n"))
 
     ranged = candidates.withColumn("_range", F.floor(F.col("customer_id") / PAGE_RANGE))
-    scores = touched(ranged.groupBy("risk_score").agg(F.count(F.lit(1)).alias("_n")), F.lit(0),
+    # Counted once: both steps below read the same exchange.
+    counts = ranged.groupBy("risk_score", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    scores = touched(counts.groupBy("risk_score").agg(F.sum("_n").alias("_n")), F.lit(0),
                      Window.orderBy(F.col("risk_score").desc()))
-    inside = ranged.join(F.broadcast(scores), "risk_score")
-    ranges = touched(inside.groupBy("risk_score", "_range", "_before")
-                     .agg(F.count(F.lit(1)).alias("_n")), F.col("_before"),
+    ranges = touched(counts.join(F.broadcast(scores), "risk_score"), F.col("_before"),
                      Window.partitionBy("risk_score").orderBy("_range"))
     rank = F.col("_before") + F.row_number().over(
         Window.partitionBy("risk_score", "_range").orderBy("customer_id"))

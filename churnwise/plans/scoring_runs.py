@@ -26,7 +26,7 @@ from churnwise.operators.scoring import churn_scores, encode_features, run_summa
 from churnwise.operators.state import alert_actions, apply_alert_actions, merge_predictions
 from churnwise.session import configure, shared_folder
 from churnwise.sources.schemas import SCHEMAS
-from churnwise.sources.store import SnapshotStore
+from churnwise.sources.store import RECENT, SnapshotStore
 from churnwise.sources.tables import BankTables
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -60,6 +60,13 @@ def stage_actions(store: SnapshotStore, tables: BankTables, scores: DataFrame) -
     return store.stage(actions.where(F.col("action") != "none"), "actions")
 
 
+def recent_scores(store: SnapshotStore, base: int, scores: DataFrame,
+                  as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
+    """What a small run writes: its scores beside the stored ones, which stay untouched."""
+    return {RECENT["churn_predictions"]: merge_predictions(
+        store.recent("churn_predictions", base), scores, as_of)}
+
+
 def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime = AS_OF,
                       marks: list[str] | None = None, scorer: Scorer = churn_scores) -> RunResult:
     """Score the selected customers (all when ``ids`` is absent or empty) and publish.
@@ -75,13 +82,14 @@ def score_and_publish(store: SnapshotStore, ids: Ids = None, as_of: dt.datetime
         encoded = encode_features(model_features(tables, selected), keep=("country",))
         scores = store.stage(scorer(encoded), "scores")
         actions = stage_actions(store, tables, scores)
-        # Only a full run sorts the stored scores anew.
-        return store.commit(
-            {"churn_predictions": merge_predictions(tables.predictions, scores, as_of),
-             "churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
-             "run_summary": run_summary(scores)}, marks=marks,
-            sort_by={"churn_predictions": "customer_id"} if selected is None else None,
-            since=base, reads=["bank_customers"])
+        frames = {"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
+                  "run_summary": run_summary(scores)}
+        if selected is None:
+            frames["churn_predictions"] = merge_predictions(tables.predictions, scores, as_of)
+        else:
+            frames |= recent_scores(store, base, scores, as_of)
+        return store.commit(frames, marks=marks, sort_by={"churn_predictions": "customer_id"},
+                            since=base, reads=["bank_customers"])
 
     version = store.run(score)
     return RunResult(version, store.read("churn_predictions", version),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.maintenance import REMOVED_ROWS
 from churnwise.plans.scoring_runs import new_store
 from churnwise.sources.schemas import ENUM_DOMAINS, SCHEMAS, TABLE_NAMES
-from churnwise.sources.store import SnapshotStore
+from churnwise.sources.store import RECENT, SnapshotStore
 from churnwise.sources.tables import read_table
 
 #: Tables that every delivery replaces, and by which column deleted rows are known.
@@ -65,7 +65,9 @@ def load_snapshot(store: SnapshotStore, raw_folder: str) -> DataFrame:
 
 def _load(store: SnapshotStore, raw_folder: str, base: int) -> int:
     spark = store.spark
-    own = {t for t, path in store.manifest(base)["tables"].items() if path.startswith(store.root)}
+    stored = store.manifest(base)["tables"]
+    own = {t for t, path in stored.items() if path.startswith(store.root)}
+    own |= {t for t, recent in RECENT.items() if recent in own}
     loaded = [t for t in TABLE_NAMES if t not in own or t in ACTIVITY]
     removed = store.read_any(REMOVED_ROWS, base)
 

@@ -38,6 +38,10 @@ from churnwise.sources.tables import BankTables
 
 T = TypeVar("T")
 
+#: Tables whose few changed rows a small run writes beside them: readers lay these over the
+#: main table, and the next full write takes them in.
+RECENT = {"churn_predictions": "recent_predictions"}
+
 
 class StaleRead(RuntimeError):
     """A table that a job read was changed by another job before it published."""
@@ -147,7 +151,19 @@ class SnapshotStore:
 
     # -- reading and writing tables -------------------------------------------
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        path = self.manifest(version)["tables"].get(name)
+        tables = self.manifest(version)["tables"]
+        if name not in tables:
+            rows = self.spark.createDataFrame([], SCHEMAS[name])
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(tables[name])
+        if RECENT.get(name) not in tables:
+            return rows
+        recent, key = self.recent(name, version), SCHEMAS[name].fieldNames()[0]
+        return rows.join(recent.select(key), key, "left_anti").unionByName(recent)
+
+    def recent(self, name: str, version: int | None = None) -> DataFrame:
+        """The rows that small runs have written beside the table."""
+        path = self.manifest(version)["tables"].get(RECENT[name])
         if path is None:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -262,10 +278,13 @@ class SnapshotStore:
             version, tables = (base["version"] or 0) + 1, dict(base["tables"])
             if since is not None:
                 old = self.manifest(since)["tables"]
-                changed = {n for n in {*planned, *(written or {}), *reads}
-                           if old.get(n) != tables.get(n)}
+                used = {*planned, *(written or {}), *reads}
+                used |= {x for pair in RECENT.items() if used & {*pair} for x in pair}
+                changed = {n for n in used if old.get(n) != tables.get(n)}
                 if changed:
                     raise StaleRead(f"changed after version {since}: {sorted(changed)}")
+            for name in {*planned, *(written or {})} & {*RECENT}:
+                tables.pop(RECENT[name], None)
             tables.update(planned)
             tables.update(dict(written or {}))
             streams = dict(base.get("streams", {}))

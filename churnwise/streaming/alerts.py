@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import AS_OF
-from churnwise.operators.state import apply_alert_actions, merge_predictions
-from churnwise.plans.scoring_runs import ensure_alert_table, stage_actions
+from churnwise.operators.state import apply_alert_actions
+from churnwise.plans.scoring_runs import ensure_alert_table, recent_scores, stage_actions
 from churnwise.sources.store import SnapshotStore
 
 SCORE_ROW = T.StructType([
@@ -49,8 +49,8 @@ def run_alert_maintenance(store: SnapshotStore, scores: DataFrame, checkpoint: s
             staged = store.stage(batch, f"scores-{batch_id}")
             actions = stage_actions(store, tables, staged)
             return store.commit(
-                {"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of),
-                 "churn_predictions": merge_predictions(tables.predictions, staged, as_of)},
+                {"churn_alerts": apply_alert_actions(tables.alerts, actions, as_of)}
+                | recent_scores(store, base, staged, as_of),
                 marks=[mark], since=base)
 
         store.run(apply)

@@ -1,12 +1,11 @@
 """Streaming jobs over the login feed.
 
 ``hourly_active_customers`` keeps a count of distinct customers per UTC hour
-current as logins arrive.  Every login counts however late it arrives, so the
-query uses no watermark: the de-duplication state keeps each (hour,
-customer) pair once (RocksDB-backed, in the checkpoint), and the counts are
-re-emitted in update mode for the hours a micro-batch touched.  The sink
-merges them into a versioned table and skips a micro-batch it has already
-published, so a restart neither loses nor double counts rows.
+current as logins arrive.  Every login counts however late it arrives, and yet the
+stream keeps no state: each (hour, customer) pair goes to a table partitioned by day, and
+a micro-batch counts the hours it touched again from the days they lie in.  A pair
+written twice counts once, so a replayed micro-batch does no harm.  The sink merges the
+counts into a versioned table and skips a micro-batch it has already published.
 
 ``login_rescore`` treats each login as a request to rescore its customer:
 every micro-batch scores the distinct known customers in it against the
@@ -50,10 +49,9 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def hourly_counts(logins: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Streaming count of distinct customers per one-hour window (update mode).
 
-    Without ``max_lateness`` every login counts however late it arrives and
-    the (hour, customer) state is kept for good.  With a horizon such as
-    ``"3 days"`` the state of hours older than the watermark is dropped, which
-    bounds it, and logins arriving later than that are no longer counted.
+    The (hour, customer) pairs are kept as stream state.  With a horizon such as ``"3 days"``
+    the state of hours older than the watermark is dropped, and logins arriving later than
+    that are no longer counted.
     """
     rows = logins.where(F.col("login_time").isNotNull())
     if max_lateness:
@@ -79,15 +77,47 @@ def _merge_hourly(store: SnapshotStore, label: str):
     return sink
 
 
+def _count_hours(store: SnapshotStore, label: str):
+    """A sink that keeps the pairs by day and merges the counts of the hours it touched."""
+    pairs_folder, merge = f"{store.root}/_streams/{label}-pairs", _merge_hourly(store, label)
+    columns = "window_start timestamp, customer_id long, day date"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if store.has_mark(store.stream_mark(label, batch_id)):
+            return
+        hour = F.date_trunc("hour", "login_time")
+        pairs = store.stage(batch.where("login_time IS NOT NULL").select(
+            hour.alias("window_start"), "customer_id", F.to_date("login_time").alias("day"))
+            .distinct(), f"pairs-{batch_id}")
+        try:
+            days = [r[0] for r in pairs.select("day").distinct().collect()]
+            pairs.repartition("day").write.partitionBy("day").mode("append").parquet(pairs_folder)
+            known = (batch.sparkSession.read.schema(columns).parquet(pairs_folder)
+                     .where(F.col("day").isin(days)))
+            counts = (known.join(pairs.select("window_start").distinct(), "window_start", "left_semi")
+                      .groupBy("window_start")
+                      .agg(F.countDistinct("customer_id").alias("active_customers")))
+            merge(counts, batch_id)
+        finally:
+            store.release_staged()
+    return sink
+
+
 def start_hourly_active(store: SnapshotStore, logins: DataFrame, checkpoint: str,
                         label: str = "hourly-active", max_lateness: str | None = None,
                         every: str | None = "1 minute") -> StreamingQuery:
     """Start the hourly count as a long-running query (micro-batch ``every``);
-    ``every=None`` processes what is available now and stops."""
-    _use_rocksdb(store.spark)
-    writer = (hourly_counts(logins, max_lateness).writeStream.outputMode("update")
-              .foreachBatch(_merge_hourly(store, label))
-              .option("checkpointLocation", checkpoint))
+    ``every=None`` processes what is available now and stops.
+
+    With ``max_lateness`` the pairs are kept as stream state instead of a table, and later
+    logins are dropped (see :func:`hourly_counts`)."""
+    if max_lateness:
+        _use_rocksdb(store.spark)
+        writer = (hourly_counts(logins, max_lateness).writeStream.outputMode("update")
+                  .foreachBatch(_merge_hourly(store, label)))
+    else:
+        writer = logins.writeStream.foreachBatch(_count_hours(store, label))
+    writer = writer.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
 

@@ -1,13 +1,16 @@
+import datetime as dt
 import uuid
 
+import pytest
 from oracle import assert_same
 
+from churnwise.functions.columns import AS_OF
 from churnwise.operators import features as fe
 from churnwise.operators import scoring as sc
 from churnwise.operators import state as st
 from churnwise.plans import scoring_runs as sr
 from churnwise.plans.customer_ops import delete_customers
-from churnwise.sources.store import SnapshotStore
+from churnwise.sources.store import SnapshotStore, StaleRead
 
 
 def _store(spark, folder):
@@ -142,3 +145,25 @@ def test_score_version_drift_accounts_for_every_scored_customer(spark, sf01):
     after = store.read("churn_predictions", run.version).join(customers, "customer_id").count()
     assert (totals[0], totals[1]) == (before, after)
     assert drift.where("change <> customers_after - customers_before").count() == 0
+
+
+def test_a_small_run_leaves_the_stored_scores_alone(spark, sf01):
+    store = _store(spark, sf01)
+    sr.nightly_run(store)
+    stored = store.manifest()["tables"]["churn_predictions"]
+    later = AS_OF + dt.timedelta(hours=1)
+    some = [r[0] for r in store.tables().customers.select("customer_id").take(3)]
+    run = sr.targeted_run(store, some, later)
+    now = store.manifest()["tables"]
+    assert now["churn_predictions"] == stored and "recent_predictions" in now
+    assert run.predictions.count() == run.predictions.select("customer_id").distinct().count()
+    assert {r["customer_id"] for r in run.predictions.where("last_updated > '2024-01-31'").collect()
+            } == set(some)
+    sr.nightly_run(store, later)      # takes the recent scores in
+    assert "recent_predictions" not in store.manifest()["tables"]
+    # A run that did not see the recent scores must not overwrite them.
+    base = store.latest()
+    old = store.tables(base).predictions
+    sr.targeted_run(store, some, later)
+    with pytest.raises(StaleRead):
+        store.commit({"churn_predictions": old}, since=base)

@@ -108,3 +108,10 @@ def test_long_running_hourly_query_processes_and_stops(spark, sf01, duck01):
     finally:
         query.stop()
     assert assert_same(sl.hourly_active_table(store), duck01, sl.HOURLY_ACTIVE_SQL) > 0
+
+
+def test_hourly_counts_keep_no_stream_state(spark, sf01):
+    store = _store(spark, sf01)
+    query = sl.start_hourly_active(store, sl.login_stream(spark, sf01), f"{store.root}/_ck", every=None)
+    query.awaitTermination()
+    assert query.lastProgress is not None and not query.lastProgress.stateOperators
