@@ -90,6 +90,19 @@ class SlotMap:
         return cls(rows[0]["shards"], {r["virtual_slot"]: r["shard"] for r in rows}, version)
 
 
+def latest_map(spark, folder: str) -> SlotMap | None:
+    """The newest map kept in ``folder``; none before the first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    names = [f.getPath().getName() for f in files.listStatus(path)]
+    versions = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")
+                and files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    f"{folder}/{n}/_SUCCESS"))]
+    return SlotMap.load(spark, folder, max(versions)) if versions else None
+
+
 def sized_records(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   slots: int = SLOTS) -> DataFrame:
     """doc_id, size (UTF-8 bytes plus 1), text_crc32 and virtual slot per record.
@@ -135,10 +148,14 @@ def shard(docs: DataFrame, shards: int = 8, map_folder: str | None = None,
           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Put every document into one of ``shards`` shards of near-equal bytes.
 
-    ``map_folder`` keeps the slot map as version 1 for later rebalancing.
+    ``map_folder`` keeps the slot maps.  If it has one, that map is rebalanced for the new
+    sizes (and for more shards, if more are asked for) and saved as the next version, so
+    most records stay where an earlier run put them.
     """
     records = stage(sized_records(docs, doc_id, text), "shard-records")
-    slot_map = SlotMap.plan(slot_bytes(records), shards)
+    sizes = slot_bytes(records)
+    before = latest_map(docs.sparkSession, map_folder) if map_folder else None
+    slot_map = before.rebalanced(sizes, shards) if before else SlotMap.plan(sizes, shards)
     if map_folder:
         slot_map.save(docs.sparkSession, map_folder)
     return assign(records, slot_map)

@@ -41,6 +41,7 @@ OVERLAP = 4             # most cells a vector is found in, on average
 SHARD_NODES = 512
 DEGREE, CANDIDATES, ALPHA = 24, 64, 1.2
 BEAM, RECALL, AUDITED = 32, 0.99, 64
+AUDITED_LINKS = 200      # real links that a recall is measured by, if the cell has as many
 QUERIES = 256
 
 
@@ -152,6 +153,21 @@ def range_search(queries: np.ndarray, x: np.ndarray, table: np.ndarray, entries:
     return near
 
 
+def audit(queries: np.ndarray, x: np.ndarray, query_id: np.ndarray, node_id: np.ndarray,
+          threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Queries to measure recall by, and all their real links to other nodes.
+
+    ``AUDITED`` queries, and as many again until ``AUDITED_LINKS`` links are among them.
+    """
+    order = np.random.default_rng(len(x)).permutation(len(queries))
+    end, found = 0, []
+    while end < len(order) and sum(map(np.count_nonzero, found)) < AUDITED_LINKS:
+        some = order[end:end + AUDITED]
+        found.append((queries[some] @ x.T >= threshold) & (query_id[some][:, None] != node_id))
+        end += AUDITED
+    return order[:end], np.concatenate(found)
+
+
 def search_cell(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of the cell's own vectors: copies linked to, and edges that connect groups."""
     nodes, own = rows[rows["is_node"]], rows[~rows["is_node"]]
@@ -162,16 +178,17 @@ def search_cell(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     node_id, weight = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
     query_id = own["node"].to_numpy()
     loose = threshold - 1e-9
-    beam, audited = BEAM, np.linspace(0, len(own) - 1, min(AUDITED, len(own))).astype(int)
-    truth = queries[audited] @ x.T >= loose
+    beam = BEAM
+    audited, truth = audit(queries, x, query_id, node_id, loose)
     if truth.sum() * DEGREE >= truth.size:
         beam = len(x)
     width = 3 * DEGREE                                # neighbours of an opened node
     searched = width * beam < len(x)
     table, entries = build_graph(x) if searched else (None, None)
     while width * beam < len(x):
-        found = range_search(queries[audited], x, table, entries, loose, beam)
-        if (found & truth).sum() >= RECALL * truth.sum():
+        found = sum(int((range_search(queries[audited[k:k + QUERIES]], x, table, entries, loose, beam)
+                         & truth[k:k + QUERIES]).sum()) for k in range(0, len(audited), QUERIES))
+        if found >= RECALL * truth.sum():
             break
         beam *= 4
     searched = width * beam < len(x)

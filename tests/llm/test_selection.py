@@ -87,6 +87,29 @@ def test_shards_are_even_and_gapless(spark, documents):
     assert sharding.SlotMap.load(spark, folder, 1).shards == 4
 
 
+def test_a_later_run_moves_few_records(spark):
+    def bytes_of(rows):
+        total = Counter()
+        for r in rows:
+            total[r.shard] += r["size"]
+        return [total[s] for s in range(max(total) + 1)]
+
+    texts = [(i, "w" * (50 + i * 37 % 200)) for i in range(6000)]
+    first_docs, docs = (spark.createDataFrame(t, "doc_id long, text string") for t in (texts[:5000], texts))
+    folder = work_folder(spark, "test-map")
+    rows = sharding.shard(first_docs, 4, folder).collect()
+    first = {r.doc_id: r.shard for r in rows}
+    assert max(bytes_of(rows)) - min(bytes_of(rows)) <= 500
+    later = sharding.shard(docs, 4, folder).collect()
+    assert max(bytes_of(later)) - min(bytes_of(later)) <= 500
+    assert sum(first[r.doc_id] != r.shard for r in later if r.doc_id in first) < 250
+    grown = sharding.shard(docs, 5, folder).collect()
+    before = {r.doc_id: r.shard for r in later}
+    moved = [r for r in grown if before[r.doc_id] != r.shard]
+    assert sum(r.shard == 4 for r in moved) > 0.95 * len(moved) and 1000 < len(moved) < 1400
+    assert sharding.latest_map(spark, folder).version == 3
+
+
 def test_new_shards_take_few_slots():
     sizes = {s: 100 + s % 7 for s in range(1000)}
     before = sharding.SlotMap.plan(sizes, 4)
