@@ -71,9 +71,10 @@ def restored(text: str) -> str:
 
 
 def render(messages: DataFrame, part: int = PART) -> DataFrame:
-    """conv_id, part, text, loss: template text with the spans of the assistant's texts.
+    """conv_id, part, whole, text, loss: template text with the spans of the assistant's texts.
 
-    Spans count characters from the part's beginning.
+    Spans count characters from the part's beginning.  ``whole`` is true where the
+    conversation has only this part.
     """
     head = F.concat(F.lit("### "), escaped(F.col("role"), "|:(?= )"), F.lit(": "))
     pieces = messages.select(
@@ -84,11 +85,13 @@ def render(messages: DataFrame, part: int = PART) -> DataFrame:
         F.char_length("body").alias("body"), F.concat("head", "body", F.lit(ENDS)).alias("piece"))
     before = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     placed = pieces.withColumn("at", F.coalesce(F.sum(F.char_length("piece")).over(before), F.lit(0)))
-    rows = placed.groupBy("conv_id", F.floor(F.col("at") / part).alias("part")).agg(
+    last = F.max("at").over(Window.partitionBy("conv_id"))
+    rows = placed.withColumn("whole", last < part).groupBy(
+        "conv_id", F.floor(F.col("at") / part).alias("part"), "whole").agg(
         F.sort_array(F.collect_list(F.struct("at", "learn", "head", "body", "piece"))).alias("rows"))
     begin = F.col("rows")[0]["at"]
     return rows.select(
-        "conv_id", "part", F.array_join("rows.piece", "").alias("text"),
+        "conv_id", "part", "whole", F.array_join("rows.piece", "").alias("text"),
         F.transform(F.filter("rows", lambda r: r["learn"]), lambda r: F.struct(
             (r["at"] - begin + r["head"]).alias("start"),
             (r["at"] - begin + r["head"] + r["body"]).alias("stop"))).alias("loss"))
@@ -137,7 +140,9 @@ def read_back(rendered: DataFrame) -> DataFrame:
     shape = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()),
                        ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
                        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
-    return (rendered.select(F.col("conv_id").cast("long").alias("conv_id"), "part", "text", "loss")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "part")
-            .mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                              "loss_sha256 string, formatted_chars long"))
+    rows = rendered.select(F.col("conv_id").cast("long").alias("conv_id"), "part", "whole", "text", "loss")
+    # Only the parts of long conversations have to be brought together.
+    parts = rows.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    result = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+              "formatted_chars long")
+    return rows.where("whole").mapInArrow(read, result).unionByName(parts.mapInArrow(read, result))
