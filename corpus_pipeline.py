@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import mixing, packing, passages, quality, simhash
 from churnwise.llm.queries import table, tokenizer_definition
-from churnwise.sources.staging import stage
+from churnwise.sources.staging import discard_staged, stage, staged_folders
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = table(spark, folder, "documents")
+    """Apply all stages to the folder's documents; only the result stays on disk."""
+    docs, begin = table(spark, folder, "documents"), staged_folders()
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, folder), name.replace(" ", "-"))
+        discard_staged(spark, begin)
     return docs
