@@ -2,8 +2,8 @@
 
 ``hourly_active_customers`` keeps a count of distinct customers per UTC hour
 current as logins arrive.  Every login counts however late it arrives, and yet the
-stream keeps no state: each (hour, customer) pair goes to a table partitioned by day, and
-a micro-batch counts the hours it touched again from the days they lie in.  A pair
+stream keeps no state: each (hour, customer) pair goes to a table partitioned by week, and
+a micro-batch counts the hours it touched again from the weeks they lie in.  A pair
 written twice counts once, so a replayed micro-batch does no harm.  The sink merges the
 counts into a versioned table and skips a micro-batch it has already published.
 
@@ -78,22 +78,22 @@ def _merge_hourly(store: SnapshotStore, label: str):
 
 
 def _count_hours(store: SnapshotStore, label: str):
-    """A sink that keeps the pairs by day and merges the counts of the hours it touched."""
+    """A sink that keeps the pairs by week and merges the counts of the hours it touched."""
     pairs_folder, merge = f"{store.root}/_streams/{label}-pairs", _merge_hourly(store, label)
-    columns = "window_start timestamp, customer_id long, day date"
+    columns = "window_start timestamp, customer_id long, week date"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store.has_mark(store.stream_mark(label, batch_id)):
             return
         hour = F.date_trunc("hour", "login_time")
         pairs = store.stage(batch.where("login_time IS NOT NULL").select(
-            hour.alias("window_start"), "customer_id", F.to_date("login_time").alias("day"))
+            hour.alias("window_start"), "customer_id", F.to_date(F.date_trunc("week", "login_time")).alias("week"))
             .distinct(), f"pairs-{batch_id}")
         try:
-            days = [r[0] for r in pairs.select("day").distinct().collect()]
-            pairs.repartition("day").write.partitionBy("day").mode("append").parquet(pairs_folder)
+            weeks = [r[0] for r in pairs.select("week").distinct().collect()]
+            pairs.repartition("week").write.partitionBy("week").mode("append").parquet(pairs_folder)
             known = (batch.sparkSession.read.schema(columns).parquet(pairs_folder)
-                     .where(F.col("day").isin(days)))
+                     .where(F.col("week").isin(weeks)))
             counts = (known.join(pairs.select("window_start").distinct(), "window_start", "left_semi")
                       .groupBy("window_start")
                       .agg(F.countDistinct("customer_id").alias("active_customers")))
