@@ -5,13 +5,13 @@ session (or the session of ``spark-submit``) and either writes the result as
 Parquet or prints its first rows.  ``python -m churnwise --list`` lists jobs.
 
 With ``--store PATH`` the stateful jobs (load, behaviour, nightly, hourly,
-customer 360, legacy rescale, daily build) run against a persistent snapshot store whose
+customer 360, legacy rescale, retraining, daily build) run against a persistent snapshot store whose
 first version is the raw folder, so scheduled runs build on each other.
 
 Everyday operations need ``--store`` and ``--rows PATH``, a Parquet folder with
-the customer ids (first column), creation requests or partial updates:
-score_customers, action_alerts, create_customers, update_customers and
-delete_customers.
+the customer ids (first column), creation requests, partial updates, a log of mixed
+requests or SQL seed statements: score_customers, action_alerts, create_customers,
+update_customers, delete_customers, apply_changes, load_seeds and take_over.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from churnwise.plans import (customer_ops, daily_build, learning, publish, quality_jobs, reads,
-                             scoring_runs, snapshot_load, synthetic)
+from churnwise.plans import (customer_ops, daily_build, history_reports, learning, model_register,
+                             publish, quality_jobs, reads, scoring_runs, snapshot_load, synthetic,
+                             takeover)
 from churnwise.streaming import logins as stream_logins
 
 JOBS = {
@@ -57,6 +58,18 @@ JOBS = {
     "txn_velocity_drop": reads.txn_velocity_drop,
     "retention_call_list": reads.retention_call_list,
     "household_risk": reads.household_risk,
+    "churn_reasons": reads.churn_reasons,
+    "retention_effect": reads.retention_effect,
+    "score_drift": history_reports.score_drift,
+    "score_version_quality": history_reports.score_version_quality,
+    "customer_balance_history": history_reports.customer_balance_history,
+    "customer_activity_daily": history_reports.customer_activity_daily,
+    "alert_episodes": history_reports.alert_episodes,
+    "churn_training_set": history_reports.churn_training_set,
+    "churn_model_retrain": model_register.churn_model_retrain,
+    "deposits_at_risk": model_register.deposits_at_risk_report,
+    "seed_sql_load": takeover.seed_sql_load,
+    "takeover_load": takeover.takeover_load,
     "retention_daily_build": daily_build.retention_daily_build,
     "customer_360": publish.customer_360,
     "predictions_upsert": publish.predictions_upsert,
@@ -89,7 +102,9 @@ def _store_jobs():
     return {
         "bank_snapshot_load": lambda store, folder: load_snapshot(store, folder),
         "behavior_derived": lambda store, folder: publish_behavior(store),
-        "nightly_full_scoring": lambda store, folder: scoring_runs.nightly_run(store).predictions,
+        "nightly_full_scoring": lambda store, folder: scoring_runs.nightly_run(
+            store, scorer=model_register.scorer_in_use(store)).predictions,
+        "churn_model_retrain": lambda store, folder: model_register.retrain(store),
         "hourly_incremental_scoring":
             lambda store, folder: scoring_runs.hourly_run(store).predictions,
         "customer_360": lambda store, folder: publish.publish_customer_360(store),
@@ -114,6 +129,9 @@ OPERATIONS = {
         lambda store, rows: customer_ops.patch_and_rescore(store, rows).customers.join(
             rows.select("customer_id"), "customer_id", "left_semi"),
     "delete_customers": lambda store, rows: customer_ops.delete_customers(store, rows).deleted,
+    "apply_changes": customer_ops.apply_changes,
+    "load_seeds": takeover.load_seeds,
+    "take_over": takeover.take_over,
 }
 
 

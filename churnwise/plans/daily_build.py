@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import AS_OF, risk_band
 from churnwise.operators.features import model_features
 from churnwise.operators.state import alert_actions
+from churnwise.plans.model_register import scorer_in_use
 from churnwise.plans.quality_jobs import publish_behavior
 from churnwise.plans.scoring_runs import new_store, nightly_run
 from churnwise.plans.snapshot_load import load_snapshot
@@ -32,7 +33,7 @@ def daily_build(store: SnapshotStore, raw_folder: str, as_of: dt.datetime = AS_O
     load_snapshot(store, raw_folder)
     behavior = publish_behavior(store, as_of)
     before = store.tables(store.latest())
-    run = nightly_run(store, as_of)
+    run = nightly_run(store, as_of, scorer_in_use(store))
     scores = run.predictions.join(before.customers.select("customer_id"), "customer_id",
                                   "left_semi")
     actions = alert_actions(before.predictions, before.alerts, before.customers, scores)
