@@ -173,3 +173,32 @@ def test_no_documents(spark, no_documents):
     assert mixing.mix(no_documents).count() == 0
     assert sharding.shard(no_documents).count() == 0
     assert licenses.find_licenses(no_documents).count() == 0
+
+
+def test_licenses_equal_comparing_every_window(spark):
+    """Notices with some words replaced, against a scan of every window of every text."""
+    import random
+
+    rng = random.Random(9)
+    texts = []
+    for k in range(60):
+        tokens = re.findall("[a-z0-9]+", licenses.NOTICES[k % len(licenses.NOTICES)][1].lower())
+        for i in rng.sample(range(len(tokens)), k=min(len(tokens), rng.choice((0, 1, 1, 2, 4)))):
+            tokens[i] = "word"
+        texts.append(" ".join(["before"] * rng.randint(0, 9) + tokens + ["after"] * rng.randint(0, 9)))
+
+    def shingles(tokens):
+        return [tuple(tokens[i:i + licenses.SHINGLE]) for i in range(len(tokens) - licenses.SHINGLE + 1)]
+
+    expected = {}
+    for doc, text in enumerate(texts):
+        own = shingles(text.split())
+        for name, notice in licenses.NOTICES:
+            wanted = shingles(re.findall("[a-z0-9]+", notice.lower()))
+            best = max((len(set(wanted) & set(own[i:i + len(wanted)])) / len(set(wanted))
+                        for i in range(len(own))), default=0)
+            if best >= licenses.CONTAINMENT:
+                expected[doc, name] = max(best, expected.get((doc, name), 0))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.containment for r in licenses.find_licenses(frame).collect()}
+    assert found == pytest.approx(expected) and 20 < len(found) < 120
