@@ -103,7 +103,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """doc_id, license, containment, word position and words of the best match.
 
     One row per document and license found; rows that share an id count as one
-    document.
+    document, and so do all rows without an id.
     """
     # The notices are a constant of the library: a few rows per notice.
     minima = docs.sparkSession.createDataFrame(

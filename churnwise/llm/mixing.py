@@ -165,9 +165,9 @@ def apply_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               source: str = "source", weights=WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
     """``docs`` with each document as often as the mix takes it (0 to ``most`` times)."""
     taken = (mix(docs, doc_id, text, source, weights, most).where("copies > 0")
-             .select(F.col("row_key").alias("_row"), F.col("copies").alias("_copies"))
-             .dropDuplicates(["_row"]))
-    row = F.xxhash64(F.col(doc_id), F.col(source), F.col(text))
-    return (docs.withColumn("_row", row).join(taken, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+             .select("row_key", "copies").dropDuplicates(["row_key"]))
+    # The document's columns stay together, so that none can clash with those of the mix.
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.xxhash64(F.col(doc_id), F.col(source), F.col(text)).alias("row_key"))
+    return (rows.join(taken, "row_key")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))

@@ -177,13 +177,16 @@ def held_out(doc_id: Column) -> Column:
 def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
                    text: str = "text", label: str = "quality",
                    max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """doc_id, held_out, score (likelihood of a good label) and predicted per document."""
+    """doc_id, held_out, score (likelihood of a good label) and predicted per document.
+
+    An id with both labels counts as 0.  Empty tables give no rows.
+    """
     measured = stage(with_statistics(docs.select(F.col(doc_id).alias("doc_id"),
                                                  F.col(text).alias("text")))
                      .select("doc_id", "stats"), "statistics")
     known = (labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id")))
-             .dropDuplicates(["doc_id"]))
+             .groupBy("doc_id").agg(F.min("label").alias("label")))
     model = train(measured.join(known, "doc_id"), max_rows)
 
     @F.pandas_udf("double")

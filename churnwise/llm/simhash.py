@@ -158,7 +158,8 @@ def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the smallest id.
 
-    Rows without an id cannot be told apart from their copies and stay.
+    Rows without an id cannot be told apart from their copies and stay.  Rows that share an id
+    stay or go together.
     """
     found = near_duplicates(docs, doc_id, text, shingle, max_bits)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select(

@@ -63,6 +63,10 @@ def test_mix_meets_targets_with_whole_documents(documents):
     again = mixing.mix(documents.repartition(3)).collect()
     assert Counter(r.asDict()["taken"] for r in rows) == Counter(r.taken for r in again)
     assert mixing.apply_mix(documents).columns == documents.columns
+    clashing = documents.selectExpr("*", "7 AS copies", "8 AS row_key", "9 AS copy", "doc_id AS doc")
+    mixed = mixing.apply_mix(clashing)
+    assert mixed.columns == clashing.columns and mixed.count() == sum(r.copies for r in rows)
+    assert {tuple(r) for r in mixed.select("copies", "row_key", "copy").distinct().collect()} == {(7, 8, 9)}
 
 
 def test_shares_keep_the_words_of_a_source(spark):
