@@ -16,7 +16,10 @@ from churnwise.sources.staging import discard_staged, stage, staged_folders
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents the trained classifier accepts."""
+    """Documents the trained classifier accepts.
+
+    Rows that share an id go together if one of them is rejected; rows without an id stay.
+    """
     found = quality.quality_scores(docs, table(spark, folder, "labels"))
     return docs.join(found.where("predicted = 0").select("doc_id").distinct(), "doc_id",
                      "left_anti")
