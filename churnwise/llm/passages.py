@@ -41,7 +41,7 @@ from churnwise.llm.tokens import blocks_of, texts_of
 
 LENGTH = 50                # bytes; even, as transforms are merged two symbols a pass
 GRAM = 24                  # bytes of an anchor's gram
-BLOCK = 1 << 20            # text bytes handled at once
+BLOCK = 1 << 18            # text bytes handled at once
 MERGE_BYTES = 1 << 18      # text bytes of one merge of transforms
 SHARDS = 2
 COMMON = 4_000             # documents with one anchor, from which its strings are spread
@@ -180,6 +180,7 @@ def _anchor_lists(texts: DataFrame, buckets: int, common: int) -> DataFrame:
 
 def _surroundings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The text around each shared anchor, with the documents and places that have it."""
+    pa.default_memory_pool().release_unused()   # what earlier tasks of this worker left
     for batch in batches:
         keys, ids = batch["key"].to_numpy(), batch["order_id"].to_numpy()
         data, offsets = texts_of(batch["text"])

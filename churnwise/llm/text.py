@@ -29,7 +29,7 @@ def run_hashes(tokens: str, length: int) -> Column:
     ).otherwise(F.array().cast("array<long>"))
 
 
-def bound_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, rows: int = 500, size: int = 2 << 20) -> None:
     """From now on, send at most ``rows`` rows or ``size`` bytes at a time to Python.
 
     For operators that return before their texts are read.  Smaller settings stay.
