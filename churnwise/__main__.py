@@ -5,8 +5,9 @@ session (or the session of ``spark-submit``) and either writes the result as
 Parquet or prints its first rows.  ``python -m churnwise --list`` lists jobs.
 
 With ``--store PATH`` the stateful jobs (load, behaviour, nightly, hourly,
-customer 360, legacy rescale, retraining, daily build) run against a persistent snapshot store whose
-first version is the raw folder, so scheduled runs build on each other.
+customer 360, ranking, legacy rescale, retraining, daily build) run against a persistent snapshot
+store whose first version is the raw folder, so scheduled runs build on each other.  The customer
+lists then read the ranking that ``customer_ranking`` published.
 
 Everyday operations need ``--store`` and ``--rows PATH``, a Parquet folder with
 the customer ids (first column), creation requests, partial updates, a log of mixed
@@ -19,9 +20,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from churnwise.plans import (customer_ops, daily_build, history_reports, learning, model_register,
-                             publish, quality_jobs, reads, scoring_runs, snapshot_load, synthetic,
-                             takeover)
+from churnwise.plans import (customer_ops, customer_pages, daily_build, history_reports, learning,
+                             model_register, publish, quality_jobs, reads, scoring_runs,
+                             snapshot_load, synthetic, takeover)
 from churnwise.streaming import logins as stream_logins
 
 JOBS = {
@@ -42,6 +43,7 @@ JOBS = {
     "customer_list_high": reads.customer_list_high,
     "customer_list_medium": reads.customer_list_medium,
     "customer_list_low": reads.customer_list_low,
+    "customer_ranking": customer_pages.customer_ranking,
     "customer_card": reads.customer_card,
     "dashboard_json_rows": reads.dashboard_json_rows,
     "alert_queue": reads.alert_queue,
@@ -108,6 +110,11 @@ def _store_jobs():
         "hourly_incremental_scoring":
             lambda store, folder: scoring_runs.hourly_run(store).predictions,
         "customer_360": lambda store, folder: publish.publish_customer_360(store),
+        "customer_ranking": lambda store, folder: customer_pages.publish_ranking(store),
+        "customer_list": lambda store, folder: customer_pages.customer_page(store),
+        "customer_list_high": lambda store, folder: customer_pages.customer_page(store, "High"),
+        "customer_list_medium": lambda store, folder: customer_pages.customer_page(store, "Medium"),
+        "customer_list_low": lambda store, folder: customer_pages.customer_page(store, "Low"),
         "scores_normalized": lambda store, folder: publish.publish_scores_normalized(store),
         "retention_daily_build": daily_build.daily_build,
     }
