@@ -23,6 +23,7 @@ from churnwise.functions.columns import AS_OF, as_timestamp, is_value
 from churnwise.operators.behavior import WINDOW_DAYS, derive_behavior
 from churnwise.operators.features import per_primary_link
 from churnwise.operators.history import balance_history
+from churnwise.session import small_tasks
 from churnwise.sources.tables import BankTables
 
 MONEY = T.DecimalType(22, 2)
@@ -92,12 +93,15 @@ class DailyActivity:
         """
         new = f"{self.folder}/events"
         delivered = activity_events(tables)
-        delivered.repartition("day").write.partitionBy("day").mode("append").parquet(new)
+        with small_tasks(self.spark):
+            delivered.repartition("day").write.partitionBy("day").mode("append").parquet(new)
         days = delivered.select("day").distinct()
         touched = [r["day"] for r in days.collect()]     # one row per day
         events = self.spark.read.schema(EVENTS).parquet(new).where(F.col("day").isin(touched))
-        (daily_activity(tables, events).repartition("day").write.partitionBy("day")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.folder}/daily"))
+        with small_tasks(self.spark, events.count()):
+            (daily_activity(tables, events).repartition("day").write.partitionBy("day")
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+             .parquet(f"{self.folder}/daily"))
         return days
 
 

@@ -9,6 +9,8 @@ execution with skew-join splitting) to whatever session it is given.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +61,32 @@ def scale_settings(input_bytes: int, target_partition_mb: int = 256,
     }
 
 
+TASK_ROWS = 250_000
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 0, size_mb: int = 4) -> Iterator[None]:
+    """Give each task of the jobs run inside few rows; ``rows`` is how many there are in all.
+
+    Spark sizes tasks by their compressed bytes.  Rows of a few numbers each compress so
+    well that a task of the usual size would sort or count many millions of them in memory.
+    """
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{size_mb}m",
+                "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(count)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def input_bytes(spark: SparkSession, folder: str) -> int:
     """Total size of the files under ``folder`` (any Hadoop-compatible file system)."""
     jvm = spark.sparkContext._jvm

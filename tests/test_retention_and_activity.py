@@ -8,6 +8,7 @@ from builders import customer, tables
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from churnwise import session
 from churnwise.operators import activity, retention
 from churnwise.operators.behavior import BEHAVIOR_DERIVED_SQL
 from churnwise.operators.history import month_starts
@@ -84,6 +85,21 @@ def test_a_daily_delivery_reads_only_its_own_day(spark, sf01):
     assert new and all("day=2023-12-05" in f for f in new)
 
 
+def test_days_are_summed_in_small_tasks(spark, monkeypatch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    count = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before, seen = (spark.conf.get(size, None), spark.conf.get(count, None)), []
+    plain = activity.daily_activity
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    monkeypatch.setattr(activity, "daily_activity", lambda *a: seen.append(
+        (spark.conf.get(size), spark.conf.get(count))) or plain(*a))
+    logins = [(i, 1, dt.datetime(2023, 6, 1, i % 24)) for i in range(60)]
+    table = activity.DailyActivity(spark, folder(spark))
+    table.add(tables(spark, bank_customers=[customer(1)], login_activity=logins))
+    assert seen == [("4m", "30")] and table.read().first()["login_count"] == 60
+    assert (spark.conf.get(size, None), spark.conf.get(count, None)) == before
+
+
 def test_snapshots_know_nothing_of_the_future(spark):
     day = dt.datetime(2023, 6, 1)
 
