@@ -15,6 +15,7 @@ aggregations over the partitioned rows); scoring is a map-only transform.
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import partial
 
@@ -39,6 +40,8 @@ FEATURES = ("credit_score", "country_code", "gender_code", "age", "tenure", "bal
 GBT_SETTINGS = dict(maxIter=250, maxDepth=5, stepSize=0.05, featureSubsetStrategy="0.8",
                     seed=42)
 HOLDOUT_BUCKETS = 5  # one hash bucket in five is held out
+# Rows of one partition while trees grow: at least, and at most once every core has one.
+LEAST_ROWS, MOST_ROWS = 20_000, 200_000
 
 
 def labelled_rows(tables: BankTables) -> DataFrame:
@@ -52,6 +55,15 @@ def labelled_rows(tables: BankTables) -> DataFrame:
             .withColumn("held_out", bucket == 0))
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """How many partitions to grow trees over.
+
+    A tree takes about ten short stages, and every partition answers the driver in each of
+    them.  So small banks get few partitions, and large ones no more than their rows need.
+    """
+    return max(1, min(math.ceil(rows / LEAST_ROWS), max(cores, math.ceil(rows / MOST_ROWS))))
+
+
 def train_model(rows: DataFrame, settings: dict | None = None) -> PipelineModel:
     """Fit assembler + GBT on the training rows (class-weighted)."""
     train = rows.where(~F.col("held_out"))
@@ -61,7 +73,9 @@ def train_model(rows: DataFrame, settings: dict | None = None) -> PipelineModel:
     # Persisted once: the fit makes several passes (label metadata, instance
     # extraction), which would otherwise each re-run the feature joins.
     weighted = train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(ratio))
-                                .otherwise(F.lit(1.0))).persist(StorageLevel.MEMORY_AND_DISK)
+                                .otherwise(F.lit(1.0)))
+    parts = training_partitions(int(n), rows.sparkSession.sparkContext.defaultParallelism)
+    weighted = weighted.repartition(parts, "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",

@@ -97,3 +97,21 @@ def test_compare_scorers_lines_up_both_scores(spark, sf01):
     assert both.where("bands_agree <> (rule_band = model_band)").count() == 0
     joined = both.join(rules, "customer_id").where("rule_score <> risk_score")
     assert joined.count() == 0
+
+
+def test_trees_grow_over_few_partitions(spark, monkeypatch):
+    assert [learning.training_partitions(n, 12) for n in (0, 6_000, 60_000, 10**6, 10**7)] == \
+        [1, 1, 3, 12, 50]
+    seen = []
+
+    class Recorder:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(learning, "Pipeline", Recorder)
+    learning.train_model(spark.range(0, 300, 1, 40).selectExpr(
+        "id AS customer_id", "CAST(id % 2 AS double) AS label", "id % 3 = 0 AS held_out"))
+    assert seen == [(1, 200)]
