@@ -29,13 +29,14 @@ def id_frame(tables: BankTables, ids: Ids) -> Selection:
     """Normalise an id selection: None for "all", a tuple of ids, or a DataFrame.
 
     An absent or empty selection means every customer.  A DataFrame selection
-    is tested for emptiness with a one-row probe, never collected.
+    is tested for emptiness with a one-row probe, never collected.  Its repeats are
+    dropped before they are shuffled, so an id named very often fills no task.
     """
     if ids is None:
         return None
     if isinstance(ids, DataFrame):
         frame = ids.select(F.col(ids.columns[0]).cast(T.LongType()).alias("customer_id"))
-        return None if frame.isEmpty() else frame
+        return None if frame.isEmpty() else frame.distinct()
     values = tuple(sorted({int(i) for i in ids}))
     return values or None
 

@@ -26,9 +26,17 @@ JOB_SETTINGS = {
 }
 
 
+# Tasks are sized by compressed bytes, and rows of ids and flags take about five each.  At
+# Spark's usual 64 MB a task would sort over ten million of them for every table it joins.
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the job settings; a session that has its own task size keeps it."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    if spark.conf.get(TASK_SIZE, None) is None:
+        spark.conf.set(TASK_SIZE, "8m")
     return spark
 
 
@@ -72,7 +80,7 @@ def small_tasks(spark: SparkSession, rows: int = 0, size_mb: int = 4) -> Iterato
     well that a task of the usual size would sort or count many millions of them in memory.
     """
     count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
-    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{size_mb}m",
+    settings = {TASK_SIZE: f"{size_mb}m",
                 "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(count)}
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():

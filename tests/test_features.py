@@ -5,6 +5,7 @@ from builders import customer, tables
 from oracle import assert_same
 
 from churnwise.operators import features as fe
+from churnwise.session import TASK_SIZE, configure
 from churnwise.sources.tables import BankTables
 
 
@@ -96,3 +97,21 @@ def test_feature_view_answers_sql(spark, sf01):
                         f"({', '.join(map(str, ids))})")
     direct = fe.model_features(t, ids)
     assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_repeated_ids_are_dropped_before_the_joins(spark):
+    t = tables(spark, bank_customers=[customer(1), customer(2), customer(3)])
+    ids = spark.createDataFrame([(1,)] * 50 + [(3,), (9,), (None,)], "customer_id long")
+    assert fe.id_frame(t, ids).count() == 4
+    assert sorted(r[0] for r in fe.model_features(t, ids).select("customer_id").collect()) == [1, 3]
+
+
+def test_tasks_are_small_unless_the_session_says_otherwise(spark):
+    before = spark.conf.get(TASK_SIZE, None)
+    try:
+        spark.conf.unset(TASK_SIZE)
+        assert configure(spark).conf.get(TASK_SIZE) == "8m"
+        spark.conf.set(TASK_SIZE, "256m")
+        assert configure(spark).conf.get(TASK_SIZE) == "256m"
+    finally:
+        spark.conf.unset(TASK_SIZE) if before is None else spark.conf.set(TASK_SIZE, before)
