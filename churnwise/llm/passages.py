@@ -44,6 +44,7 @@ GRAM = 24                  # bytes of an anchor's gram
 BLOCK = 1 << 18            # text bytes handled at once
 MERGE_BYTES = 1 << 18      # text bytes of one merge of transforms
 SHARDS = 2
+DEAL_BYTES = 1 << 24       # rows held by a task before they are dealt out
 COMMON = 4_000             # documents with one anchor, from which its strings are spread
 LAST_ID = (1 << 63) - 1
 
@@ -103,41 +104,100 @@ def _arrays(column, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def _packed(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column of packed arrays of 64-bit numbers, cut at ``ends``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(numbers.tobytes())])
+
+
 def _places(anchor: np.ndarray, buckets: int) -> np.ndarray:
     """An anchor's bucket and low half, by which it is counted."""
     return ((anchor >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)
             | anchor & np.uint64(0xFFFFFFFF))
 
 
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each bucket as one compressed piece.
+
+    Text and small numbers take half the room that they need as single shuffled rows.
+    """
+    def deal() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        bucket = rows["bucket"].to_numpy()
+        order = np.argsort(bucket, kind="stable")
+        rows, bucket = rows.drop_columns("bucket").take(order).combine_chunks(), bucket[order]
+        firsts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        pieces = []
+        for first, end in zip(firsts.tolist(), [*firsts[1:].tolist(), len(bucket)]):
+            sink = pa.BufferOutputStream()
+            with (pa.CompressedOutputStream(sink, "zstd") as out,
+                  pa.ipc.new_stream(out, rows.schema) as writer):
+                writer.write_table(rows.slice(first, end - first))
+            pieces.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_pydict({"bucket": bucket[firsts],
+                                           "rows": pa.array(pieces, pa.binary())})
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+        if size >= DEAL_BYTES:
+            yield deal()
+            held, size = [], 0
+    if held:
+        yield deal()
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that :func:`_dealt` packed."""
+    for batch in batches:
+        for piece in batch["rows"]:
+            packed = pa.CompressedInputStream(pa.BufferReader(piece.as_buffer()), "zstd")
+            with pa.ipc.open_stream(packed) as rows:
+                yield from rows
+
+
+PACKED = pa.schema([("bucket", pa.int32()), ("codes", pa.binary()), ("firsts", pa.binary()),
+                    ("anchors", pa.binary())])
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of all documents by bucket, packed with the codes of their documents."""
+    for batch in batches:
+        codes = batch["code"].to_numpy()
+        data, offsets = texts_of(batch["text"])
+        found = []
+        for a, b in blocks_of(offsets, BLOCK):
+            text, _, _, anchor = anchor_runs(data[offsets[a]:offsets[b]],
+                                             offsets[a:b + 1] - offsets[a])
+            found.append(np.stack((a + text.astype(np.uint64), anchor)))
+        text, anchor = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.uint64)
+        bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((anchor, text, bucket))
+        text, anchor, bucket = text[order], anchor[order], bucket[order]
+        new = np.ones(len(text), dtype=bool)  # an anchor counts once a document
+        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+        text, anchor, bucket = text[new], anchor[new], bucket[new]
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        rows = {"bucket": [], "codes": [], "firsts": [], "anchors": []}
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            own = text[cuts[k]:cuts[k + 1]].astype(np.int64)
+            first = np.append(True, own[1:] != own[:-1])
+            rows["bucket"].append(k)
+            rows["codes"].append(codes[own[first]].tobytes())
+            rows["firsts"].append(np.packbits(first).tobytes())
+            rows["anchors"].append(anchor[cuts[k]:cuts[k + 1]].astype(np.uint32).tobytes())
+        yield pa.RecordBatch.from_pydict(rows, schema=PACKED)
+
+
 def _anchor_lists(texts: DataFrame, buckets: int, common: int) -> DataFrame:
-    """Per document key, the anchors that other documents have too (packed), and the
-    places of those that more than ``common`` documents have."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            data, offsets = texts_of(batch.column(1))
-            found = []
-            for a, b in blocks_of(offsets, BLOCK):
-                text, _, _, anchor = anchor_runs(data[offsets[a]:offsets[b]],
-                                                 offsets[a:b + 1] - offsets[a])
-                found.append(np.stack((a + text.astype(np.uint64), anchor)))
-            text, anchor = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.uint64)
-            bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
-            order = np.lexsort((anchor, text, bucket))
-            text, anchor, bucket = text[order], anchor[order], bucket[order]
-            new = np.ones(len(text), dtype=bool)  # an anchor counts once a document
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            text, anchor, bucket = text[new], anchor[new], bucket[new]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            rows = {"bucket": [], "keys": [], "counts": [], "anchors": []}
-            for k in np.flatnonzero(np.diff(cuts)).tolist():
-                own, n = np.unique(text[cuts[k]:cuts[k + 1]], return_counts=True)
-                rows["bucket"].append(k)
-                rows["keys"].append(keys[own.astype(np.int64)].tobytes())
-                rows["counts"].append(n.astype(np.uint32).tobytes())
-                rows["anchors"].append(anchor[cuts[k]:cuts[k + 1]].astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_pydict(rows, schema=packed)
+    """Per document code, the anchors that other documents have too (packed), and the
+    places of those that more than ``common`` documents have.
+
+    Documents that happen to have one code get each other's anchors as well.  That does no
+    harm: an anchor of theirs in the list is one that several documents have.
+    """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _concat(batches)
@@ -145,36 +205,39 @@ def _anchor_lists(texts: DataFrame, buckets: int, common: int) -> DataFrame:
             return
         for bucket in np.unique(table["bucket"].to_numpy()).tolist():
             own = table.filter(pa.compute.equal(table["bucket"], bucket))
-            key = np.repeat(_arrays(own["keys"], np.int64), _arrays(own["counts"], np.uint32))
             anchor = _arrays(own["anchors"], np.uint32)
+            # One bit an anchor says where the next document's anchors begin.
+            first = np.concatenate([
+                np.unpackbits(np.frombuffer(bits, np.uint8), count=len(packed) // 4)
+                for bits, packed in zip(own["firsts"].to_pylist(), own["anchors"].to_pylist())])
+            code = _arrays(own["codes"], np.int32)[np.cumsum(first, dtype=np.int64) - 1]
             order = np.argsort(anchor, kind="stable")
             ordered = anchor[order]
             same = ordered[1:] == ordered[:-1]
             shared = np.append(same, False) | np.append(False, same)
             runs = np.diff(np.flatnonzero(np.concatenate(([True], ~same, [True]))))
             many = np.repeat(runs > common, runs)[shared]
-            key, anchor = key[order][shared], ordered[shared]
-            order = np.argsort(key, kind="stable")
-            key, anchor, many = key[order], anchor[order], many[order]
+            code, anchor = code[order][shared], ordered[shared]
+            order = np.argsort(code, kind="stable")
+            code, anchor, many = code[order], anchor[order], many[order]
             place = np.uint64(bucket << 32) | anchor.astype(np.uint64)
-            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else key
-            ends = np.append(starts[1:], len(key))
+            starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else code
+            ends = np.append(starts[1:], len(code))
             yield pa.RecordBatch.from_pydict(
-                {"key": key[starts], "anchors": [anchor[s:e].tobytes() for s, e in
+                {"code": code[starts], "anchors": [anchor[s:e].tobytes() for s, e in
                                                  zip(starts.tolist(), ends.tolist())],
                  "common": [place[s:e][many[s:e]].tobytes() for s, e in
                             zip(starts.tolist(), ends.tolist())]},
                 schema=lists)
 
-    packed = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
-                        ("anchors", pa.binary())])
-    lists = pa.schema([("key", pa.int64()), ("anchors", pa.binary()), ("common", pa.binary())])
+    lists = pa.schema([("code", pa.int32()), ("anchors", pa.binary()), ("common", pa.binary())])
     # All columns, so that the exchange below equals the other passes' and is reused.
-    return (texts.select("key", "text", "doc_id", "rest")
-            .mapInArrow(collect, "bucket int, keys binary, counts binary, anchors binary")
+    return (texts.select("code", "key", "text", "doc_id", "rest")
+            .mapInArrow(lambda b: _anchor_rows(b, buckets),
+                        "bucket int, codes binary, firsts binary, anchors binary")
             .repartition(buckets, "bucket").mapInArrow(
-                repeated, "key long, anchors binary, common binary")
-            .groupBy("key").agg(F.collect_list("anchors").alias("anchors"),
+                repeated, "code int, anchors binary, common binary")
+            .groupBy("code").agg(F.collect_list("anchors").alias("anchors"),
                                 F.collect_list("common").alias("common")))
 
 
@@ -196,17 +259,24 @@ def _surroundings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
             hit = np.isin(text.astype(np.uint64) << np.uint64(32) | low, wanted)
             raw, found = block.tobytes(), {}
             start = first - (offsets[a:b] - offsets[a])[text]
-            for i in np.flatnonzero(hit).tolist():
-                found.setdefault((anchor[i], raw[first[i]:end[i] + LENGTH - 1]), []).append(i)
-            rows = [np.array(x) for x in found.values()]
+            for i, h, s, e in zip(np.flatnonzero(hit).tolist(), anchor[hit].tolist(),
+                                  first[hit].tolist(), (end[hit] + LENGTH - 1).tolist()):
+                found.setdefault((h, raw[s:e]), []).append(i)
+            rows = np.array([i for x in found.values() for i in x], np.int64)
+            ends = np.cumsum([0, *map(len, found.values())])
             own = np.array([k[0] for k in found], np.uint64)
+            key = keys[a + text[rows]]
+            many = np.isin(_places(own, buckets), common)
+            # Equal strings meet by anchor; rows of a common one are spread.
+            spread = key[ends[:-1]].astype(np.uint64)
+            bucket = _mix(np.where(many, own ^ spread, own)) % np.uint64(buckets)
             yield pa.RecordBatch.from_pydict({
-                "anchor": own.view(np.int64),
-                "common": pa.array(np.isin(_places(own, buckets), common)),
+                "bucket": bucket.astype(np.int32),
+                "anchor": own.astype(np.uint32),
+                "common": pa.array(many),
                 "part": pa.array([k[1] for k in found], pa.binary()),
-                "keys": pa.array([keys[a + text[r]].tobytes() for r in rows], pa.binary()),
-                "ids": pa.array([ids[a + text[r]].tobytes() for r in rows], pa.binary()),
-                "starts": pa.array([start[r].tobytes() for r in rows], pa.binary())})
+                "keys": _packed(key, ends), "ids": _packed(ids[a + text[rows]], ends),
+                "starts": _packed(start[rows], ends)})
 
 
 def smallest_ids(parts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -263,7 +333,7 @@ def _spans(low: np.ndarray, key: np.ndarray, order_id: np.ndarray, start: np.nda
 
 def _common_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts around common anchors, with the smallest id of each row."""
-    for batch in batches:
+    for batch in _received(batches):
         own = batch.filter(batch["common"])
         low = [np.frombuffer(x, np.int64).min() for x in own["ids"].to_pylist()]
         yield pa.RecordBatch.from_pydict({"low": pa.array(low, pa.int64())} | {
@@ -300,7 +370,7 @@ def _common_repeats(around: DataFrame) -> DataFrame:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to cut: strings that a smaller id has as well."""
-    table = _concat(b.filter(pa.compute.invert(b["common"])) for b in batches)
+    table = _concat(b.filter(pa.compute.invert(b["common"])) for b in _received(batches))
     if table is None:
         return
     table = table.sort_by("anchor")
@@ -315,19 +385,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                   int(group_ends[np.searchsorted(group_ends, first, side="right")]))
         own = table.slice(first, end - first)
         first = end
-        parts: dict[bytes, list[int]] = {}
-        for i, part in enumerate(own["part"].to_pylist()):
-            parts.setdefault(part, []).append(i)
-        keys, ids, starts = (own[c].to_pylist() for c in ("keys", "ids", "starts"))
-        packed = [[np.frombuffer(b"".join(x[i] for i in rows), np.int64)
-                   for x in (keys, ids, starts)] for rows in parts.values()]
-        lowest, offsets = smallest_ids(list(parts), np.array([p[1].min() for p in packed]))
+        part = own["part"].combine_chunks().dictionary_encode()
+        number = part.indices.to_numpy()
+        order = np.argsort(number, kind="stable")
+        own, number = own.take(order), number[order]
+        key, order_id, start = (_arrays(own[c], np.int64) for c in ("keys", "ids", "starts"))
+        member = np.repeat(number, pa.compute.binary_length(own["ids"]).to_numpy() // 8)
+        ends = np.searchsorted(member, np.arange(len(part.dictionary) + 1))
+        smallest = np.minimum.reduceat(order_id, ends[:-1])
+        lowest, offsets = smallest_ids(part.dictionary.to_pylist(), smallest)
         # One part can still be in several documents: its own smallest id counts too.
+        least = np.minimum(np.minimum.reduceat(lowest, offsets[:-1]), smallest)
         out = []
-        for (key, order_id, start), a, b in zip(packed, offsets[:-1].tolist(),
-                                                offsets[1:].tolist()):
-            low = np.minimum(lowest[a:b - LENGTH + 1], order_id.min())
-            out += _spans(low, key, order_id, start)
+        for i in np.flatnonzero(np.maximum.reduceat(order_id, ends[:-1]) > least).tolist():
+            low = np.minimum(lowest[offsets[i]:offsets[i + 1] - LENGTH + 1], smallest[i])
+            mine = slice(ends[i], ends[i + 1])
+            out += _spans(low, key[mine], order_id[mine], start[mine])
         if out:
             key, start, stop = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_pydict({"key": key, "start": start, "stop": stop})
@@ -371,31 +444,35 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
         F.xxhash64(F.col(doc_id).cast("long"), F.coalesce(text, F.lit(""))).alias("key"),
         F.struct(*(c for c in docs.columns if c != text)).alias("rest"))
+    # Texts lie by a short code of their key, which every list of anchors repeats.
+    code = F.hash("key").alias("code")
     order_id = F.coalesce("doc_id", F.lit(LAST_ID))
     digests = rows.select("key", order_id.alias("order_id"),
                           F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("order_id").alias("first_id"),
                                           F.count(F.lit(1)).alias("n"))
     copies = (digests.join(first.where("n > 1"), "digest").where("order_id > first_id")
-              .select("key", F.lit(True).alias("copy")).distinct())
+              .groupBy(code).agg(F.collect_set("key").alias("copies")))
     # One exchange of the texts serves all three passes over them.
-    texts = rows.repartition(parts, "key").join(copies, "key", "left")
-    originals = texts.where(F.col("copy").isNull())
-    around = (originals.join(_anchor_lists(originals, parts, common), "key")
+    copy = F.coalesce(F.array_contains("copies", F.col("key")), F.lit(False))
+    texts = (rows.select(code, "*").repartition(parts, "code").join(copies, "code", "left")
+             .withColumn("copy", copy).drop("copies"))
+    originals = texts.where(~F.col("copy"))
+    around = (originals.join(_anchor_lists(originals, parts, common), "code")
               .select("key", order_id.alias("order_id"), "text", "anchors", "common",
                       "rest")
-              .mapInArrow(lambda b: _surroundings(b, parts),
-                          "anchor long, common boolean, part binary, keys binary, ids binary, "
-                          "starts binary")
-              .repartition(parts, "anchor", F.when(F.col("common"), F.xxhash64("keys"))))
+              .mapInArrow(lambda b: _dealt(_surroundings(b, parts)), "bucket int, rows binary")
+              .repartitionById(parts, "bucket"))
     spans = (around.mapInArrow(_repeats, "key long, start long, stop long")
              .unionByName(_common_repeats(around))
-             .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+             .groupBy(code).agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans")))
+    own_spans = F.filter("spans", lambda s: s["key"] == F.col("key"))
     result = (T.StructType().add("doc_id", "long").add("n_bytes", "long")
               .add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
               .add(rows.schema["rest"]))
-    return (texts.join(spans, "key", "left")
-            .select("doc_id", "text", "copy", "spans", "rest").mapInArrow(_cut, result))
+    return (texts.join(spans, "code", "left")
+            .select("doc_id", "text", "copy", own_spans.alias("spans"), "rest")
+            .mapInArrow(_cut, result))
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from churnwise.llm import bwt, passages, simhash, vectors
 from churnwise.operators.components import connected_components
@@ -202,3 +203,16 @@ def test_passages_of_very_many_documents(spark):
         found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
                         for r in passages.remove_repeats(docs, common=common).collect())
         assert found == brute_force_cut(rows)
+
+
+def test_anchor_lists_stay_small_over_many_buckets(spark):
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=2000))) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").select(
+        F.hash("doc_id").alias("code"), F.xxhash64("doc_id").alias("key"), "text", "doc_id",
+        F.struct("doc_id").alias("rest"))
+    sent = []
+    for batch in passages._anchor_rows(iter(texts.toArrow().to_batches()), 600):
+        sent += [len(x) for c in ("codes", "firsts", "anchors") for x in batch[c].to_pylist()]
+    # Four bytes an anchor, four for its document in each bucket, and the bits between them.
+    assert sum(sent) < 0.65 * sum(len(t) for _, t in rows)
